@@ -1,0 +1,49 @@
+"""Where model parameters are kept between passes over the points, and how they reach the points."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from spikewatch.operators.joins import broadcast_if_small, join_null_safe
+from spikewatch.scratch import checkpointed
+
+
+class Overall:
+    """Models over all points. Their number is set by the caller, so they can travel in the plan."""
+
+    keys: Sequence[str] = ()
+
+    def hold(self, parameters: DataFrame) -> DataFrame:
+        """Compute ``parameters`` now and cut their lineage."""
+        return parameters.sparkSession.createDataFrame(parameters.toArrow(), parameters.schema)
+
+    def attach(self, points: DataFrame, parameters: DataFrame) -> DataFrame:
+        """Each point once for every row of held ``parameters`` that applies to it."""
+        documents = ",".join(row[0] for row in parameters.select(F.to_json(F.struct("*"))).collect())
+        return points.select("*", F.inline(F.from_json(F.lit(f"[{documents}]"), ArrayType(parameters.schema))))
+
+    def gather(self, clusters: DataFrame) -> DataFrame:
+        """Bring the few cluster rows of each model together."""
+        return clusters.coalesce(1)
+
+
+class PerGroup:
+    """Models of their own for each group. Groups come from the data, so they stay a distributed table."""
+
+    def __init__(self, *keys: str):
+        self.keys = keys
+
+    def hold(self, parameters: DataFrame) -> DataFrame:
+        return checkpointed(parameters)
+
+    def attach(self, points: DataFrame, parameters: DataFrame) -> DataFrame:
+        return join_null_safe(points, broadcast_if_small(parameters), self.keys)
+
+    def gather(self, clusters: DataFrame) -> DataFrame:
+        return clusters.repartition(*self.keys)
+
+
+Scope = Overall | PerGroup
+OVERALL = Overall()

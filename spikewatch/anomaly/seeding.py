@@ -1,0 +1,93 @@
+"""Starting centres for k-means, chosen on a coarse grid that Spark counts from all points.
+
+As in k-means|| (Bahmani et al., VLDB 2012), a small weighted summary is clustered in one task and
+the result starts the passes over the full data. The summary here is a grid rather than a sample, so
+it does not depend on row order or file layout, and it cannot miss a small far-off group.
+"""
+
+import sys
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spikewatch.anomaly.features import FEATURES, SCALING, z_score
+from spikewatch.operators.tally import tallied_count, tallied_mean
+
+CENTRES_TYPE = "array<struct<ms: double, status: double>>"
+
+# Cells are 1/16 of a deviation wide near the mean and widen logarithmically. No z-score of n rows
+# exceeds sqrt(n), so even 10**15 rows fill fewer than 600 cells per feature.
+_CELLS_PER_DEVIATION = 16
+_GRID_ITERATIONS = 100
+
+# Executors get this module's functions with the task, and need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def seeded_models(scaled_points: DataFrame, keys: Sequence[str], ks: Sequence[int], starts: int, seed: int) -> DataFrame:
+    """Per group and ``k``, a row of ``centres`` for each of ``starts`` tries that differs from the rest."""
+    carried = [*keys, "n", *SCALING]
+    cell = [F.rint(F.asinh(z_score(F.col(name), name)) * _CELLS_PER_DEVIATION).alias(f"cell_{name}") for name in FEATURES]
+    cells = (
+        scaled_points.groupBy(*carried, *cell)
+        .agg(*[tallied_mean(F.col(name)).alias(name) for name in FEATURES], tallied_count().alias("copies"))
+        .withColumn("k", F.explode(F.lit(list(ks))))
+    )
+
+    def seed_group(grid: pd.DataFrame) -> pd.DataFrame:
+        tries = _distinct_tries(grid.sort_values(["cell_ms", "cell_status"]), starts, seed)
+        models = grid.iloc[[0] * len(tries)][[*carried, "k"]]
+        return models.assign(start=range(len(tries)), centres=tries)
+
+    schema = f"{cells.select(*carried, 'k').schema.toDDL()}, start int, centres {CENTRES_TYPE}"
+    return cells.groupBy(*keys, "k").applyInPandas(seed_group, schema)
+
+
+def _distinct_tries(grid: pd.DataFrame, starts: int, seed: int) -> list[list[dict[str, float]]]:
+    """Centres in original units, fastest first, so that cluster numbers are comparable between fits."""
+    first = grid.iloc[0]
+    mean = np.array([first["mean_ms"], first["mean_status"]])
+    weight = np.array([first["weight_ms"], first["weight_status"]])
+    # Rounding removes the noise that the order of summation leaves in the means.
+    cells = ((grid[list(FEATURES)].to_numpy() - mean) * weight).round(9)
+    copies = grid["copies"].to_numpy(float)
+    tries = {}
+    for start in range(starts):
+        centres = _spread_out(cells, copies, int(first["k"]), np.random.default_rng([seed, start]))
+        centres = _settle(cells, copies, centres)
+        centres = centres[np.lexsort(centres.T[::-1])]
+        original = mean + np.divide(centres, weight, out=np.zeros_like(centres), where=weight > 0)
+        tries.setdefault(centres.tobytes(), [dict(zip(FEATURES, centre)) for centre in original.tolist()])
+    return list(tries.values())
+
+
+def _squared_distances(cells: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return (cells[:, :1] - centres[:, 0]) ** 2 + (cells[:, 1:] - centres[:, 1]) ** 2
+
+
+def _spread_out(cells: np.ndarray, copies: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++ (Arthur and Vassilvitskii, SODA 2007). Centres repeat if cells run out."""
+    centres = cells[[random.choice(len(cells), p=copies / copies.sum())]]
+    while len(centres) < k:
+        nearest = _squared_distances(cells, centres).min(axis=1)
+        pull = copies * nearest if nearest.any() else copies
+        candidates = cells[random.choice(len(cells), size=2 + int(np.log(k)), p=pull / pull.sum())]
+        costs = copies @ np.minimum(nearest[:, None], _squared_distances(cells, candidates))
+        centres = np.vstack([centres, candidates[costs.argmin()]])
+    return centres
+
+
+def _settle(cells: np.ndarray, copies: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Move the centres to a local optimum of the grid, which leaves few passes for the full data."""
+    for _ in range(_GRID_ITERATIONS):
+        shares = np.eye(len(centres))[_squared_distances(cells, centres).argmin(axis=1)].T * copies
+        sizes = shares.sum(axis=1, keepdims=True)
+        moved = np.divide(shares @ cells, sizes, out=centres.copy(), where=sizes > 0)
+        if np.array_equal(moved, centres):
+            break
+        centres = moved
+    return centres
