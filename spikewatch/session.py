@@ -1,14 +1,24 @@
 """The Spark session that the command line uses. The library itself works in any session."""
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
-# Applied only where the deployment has not set a value of its own.
 DEFAULTS = {
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # The legacy INT96 encoding has no usable statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A day of one service's minutes should be aggregated by hashing, not by sorting every event.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # The monitor runs the same plans every few seconds; they should be compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line of every expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A small cached tally should take a few partitions, not one per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Hot join keys should be split even where that costs a later shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 CLUSTER_DEFAULTS = {
@@ -19,30 +29,28 @@ CLUSTER_DEFAULTS = {
 }
 
 SINGLE_MACHINE_DEFAULTS = {
-    # Listing a local disk is quicker than scheduling a job to list it.
+    # Local files are cheap to open and list: split even small ones, and list them without a job.
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     # The default manager starts a shell process for every rename on a local disk.
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
+    # With a class loader of its own, each stream would compile all of its code again.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
 def build_session(app_name: str = "spikewatch", settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session. ``settings`` and ``spark-submit --conf`` both win over the defaults.
-
-    Spark's web page is served only if ``settings`` ask for it.
-    """
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-    spark = builder.config(map=settings or {}).getOrCreate()
-    context = spark.sparkContext
-    if context.master.split("[")[0] == "local":
-        cores = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
-        defaults = DEFAULTS | SINGLE_MACHINE_DEFAULTS | cores
-    else:
-        defaults = DEFAULTS | CLUSTER_DEFAULTS
-    chosen = spark.conf.getAll
-    for key, value in defaults.items():
-        if key not in chosen:
-            spark.conf.set(key, value)
+    """Start a session. ``settings`` and ``spark-submit --conf`` both win over the defaults above."""
+    given = list((settings or {}).items())
+    # A SparkConf sees what spark-submit passed only once the JVM is attached.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(given))
+    conf = SparkConf().setAppName(app_name).setAll(given)
+    single_machine = conf.get("spark.master", "local").split("[")[0] == "local"
+    for key, value in (DEFAULTS | (SINGLE_MACHINE_DEFAULTS if single_machine else CLUSTER_DEFAULTS)).items():
+        conf.setIfMissing(key, value)
+    spark = SparkSession.builder.config(conf=conf).getOrCreate()
+    if single_machine and not conf.contains("spark.sql.shuffle.partitions"):
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
     return spark

@@ -32,8 +32,9 @@ class Archive:
 
     def record_stream(self) -> DataFrame:
         """``log_records`` as a stream that delivers them all at once, without copying them."""
-        # The braces make this a pattern; a plain path would have to be a folder.
-        return self.spark.readStream.schema(RECORD_SCHEMA).parquet(self.path("{log_records}"))
+        # The braces make a pattern, since a plain path would have to be a folder. A pattern that
+        # matches nothing is no error, so the batch reader is asked first.
+        return self.spark.readStream.schema(self.records().schema).parquet(self.path("{log_records}"))
 
     def lines(self) -> DataFrame:
         """``log_lines``: a watched folder's files, one row per line."""
