@@ -1,9 +1,11 @@
-"""Judging the model by the only labels that logs carry: their level."""
+"""Judging the model: by the log levels, which are the only labels there are, and by fresh traffic."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spikewatch.anomaly.model import AnomalyModel, cluster_table
 from spikewatch.functions.measures import event_counts
+from spikewatch.scratch import checkpointed
 
 
 def error_agreement(scored_events: DataFrame) -> DataFrame:
@@ -23,3 +25,34 @@ def error_agreement(scored_events: DataFrame) -> DataFrame:
             }
         )
     )
+
+
+def model_drift(model: AnomalyModel, fresh_rows: DataFrame) -> DataFrame:
+    """Per cluster, its share and spread among the training rows and among ``fresh_rows``.
+
+    Spread is the root mean square distance to the centre, in deviations. A changed share means that
+    the traffic has changed; a wider spread means that the centres no longer describe it.
+    """
+    distance = F.col("distance")
+    fresh = checkpointed(
+        model.score(fresh_rows)
+        .groupBy("cluster")
+        .agg(F.count("*").alias("fresh_rows"), F.sqrt(F.avg(distance * distance)).alias("fresh_spread"))
+    )
+    trained_total = sum(cluster.row_count for cluster in model.clusters)
+    fresh_total = fresh.agg(F.sum("fresh_rows")).first()[0] or 0
+    return (
+        cluster_table(fresh_rows.sparkSession, [model])
+        .join(fresh, "cluster", "left")
+        .fillna(0, ["fresh_rows"])
+        .select(
+            "cluster",
+            "is_outlier",
+            F.col("row_count").alias("trained_rows"),
+            F.try_divide("row_count", F.lit(trained_total)).alias("trained_share"),
+            F.sqrt(F.try_divide("cost", "row_count")).alias("trained_spread"),
+            "fresh_rows",
+            F.try_divide("fresh_rows", F.lit(fresh_total)).alias("fresh_share"),
+            "fresh_spread",
+        )
+    )

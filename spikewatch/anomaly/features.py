@@ -1,18 +1,36 @@
 """The model's two features, latency (``ms``) and status code (``status``), and their scaling."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spikewatch.anomaly.scopes import OVERALL, Scope
 from spikewatch.functions.numeric import is_finite
 from spikewatch.operators.tally import tallied_count, tallied_mean, tally
 
 FEATURES = ("ms", "status")
 
-# A feature's z-score is (value - mean) * weight. The weight is 1 / deviation, or 0 if it is constant.
-SCALING = ("mean_ms", "mean_status", "weight_ms", "weight_status")
+
+class Scaling(NamedTuple):
+    """A z-score is ``(value - mean) * weight``; a weight is 1 / sample deviation, or 0 for a constant."""
+
+    mean_ms: float = 0.0
+    mean_status: float = 0.0
+    weight_ms: float = 1.0
+    weight_status: float = 1.0
+
+    @property
+    def mean(self) -> tuple[float, float]:
+        return self.mean_ms, self.mean_status
+
+    @property
+    def weight(self) -> tuple[float, float]:
+        return self.weight_ms, self.weight_status
+
+    def columns(self) -> dict[str, Column]:
+        """The four values as constant columns, which :func:`z_score` and distances read."""
+        return {name: F.lit(value).cast("double") for name, value in self._asdict().items()}
 
 
 def measured_rows(rows: DataFrame) -> DataFrame:
@@ -25,55 +43,69 @@ def complete_rows(events: DataFrame) -> DataFrame:
     return measured_rows(events).dropna(subset=["event_time", "service_name", "log_level", "host"])
 
 
-def distinct_points(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def with_features(rows: DataFrame) -> DataFrame:
+    """Add :data:`FEATURES` as doubles."""
+    return rows.withColumns({"ms": F.col("response_time_ms"), "status": F.col("status_code").cast("double")})
+
+
+def distinct_points(rows: DataFrame, *keys: str) -> DataFrame:
     """A tally of the features. Latencies repeat so much that it is tiny beside a large history."""
-    return tally(
-        rows, *keys, F.col("response_time_ms").alias("ms"), F.col("status_code").cast("double").alias("status")
-    )
+    return tally(with_features(rows), *keys, *FEATURES)
+
+
+def tallied_means() -> list[Column]:
+    """Aggregates over points: the row count ``n`` and the means of a :class:`Scaling`."""
+    return [tallied_count().alias("n"), *[tallied_mean(F.col(name)).alias(f"mean_{name}") for name in FEATURES]]
 
 
-def scaling_of(points: DataFrame, scope: Scope) -> DataFrame:
-    """Row count ``n`` and :data:`SCALING` per group, by sample standard deviation.
+def tallied_weights() -> list[Column]:
+    """Aggregates over points that carry their means: the weights of a :class:`Scaling`.
 
-    It takes two passes, because sums of raw squares cancel for a feature that hardly varies.
+    They take a pass of their own, because sums of raw squares cancel for a feature that hardly varies.
     """
-    means = points.groupBy(*scope.keys).agg(
-        tallied_count().alias("n"), *[tallied_mean(F.col(name)).alias(f"mean_{name}") for name in FEATURES]
-    )
 
     def weight(name: str) -> Column:
         offset = F.col(name) - F.col(f"mean_{name}")
-        precision = F.try_divide(F.col("n") - 1, F.sum(offset * offset * F.col("copies")))
-        return F.zeroifnull(F.when(F.min(name) < F.max(name), F.sqrt(precision))).alias(f"weight_{name}")
+        precision = F.try_divide(F.sum("copies") - 1, F.sum(offset * offset * F.col("copies")))
+        return F.coalesce(F.when(F.min(name) < F.max(name), F.sqrt(precision)), F.lit(0.0)).alias(f"weight_{name}")
 
-    return scope.hold(scope.attach(points, scope.hold(means)).groupBy(*means.columns).agg(*map(weight, FEATURES)))
+    return [weight(name) for name in FEATURES]
 
 
 def z_score(value: Column, feature: str) -> Column:
-    """``value`` standardized by the :data:`SCALING` columns of its row. Adding zero avoids -0.0."""
+    """``value`` standardized by the scaling columns of its row. Adding zero avoids -0.0."""
     return (value - F.col(f"mean_{feature}")) * F.col(f"weight_{feature}") + 0.0
 
 
+def with_nearest_centre(points: DataFrame, centres: Sequence[Column]) -> DataFrame:
+    """Add ``cluster`` and ``squared_distance`` to rows with features and weights.
+
+    Each centre is a struct of the features in their own units, or null if the row's model has fewer.
+    Scaling after subtracting keeps a point midway between two centres an exact tie; the first wins.
+    """
+
+    def squared_distance(centre: Column) -> Column:
+        across, along = ((F.col(name) - centre[name]) * F.col(f"weight_{name}") for name in FEATURES)
+        return across * across + along * along
+
+    distances = {f"_distance_{number}": squared_distance(centre) for number, centre in enumerate(centres)}
+    least = F.least(*distances, F.lit(None))
+    nearest = F.coalesce(*[F.when(F.col(name) == least, number) for number, name in enumerate(distances)])
+    return points.withColumns(distances).withColumns({"cluster": nearest, "squared_distance": least}).drop(*distances)
+
+
 def scaled_features(events: DataFrame) -> DataFrame:
     """Each complete event with its latency and status code as z-scores over all such events."""
-    rows = complete_rows(events).select(
+    rows = with_features(complete_rows(events))
+    weights = [F.coalesce(F.try_divide(F.lit(1.0), F.stddev_samp(name)), F.lit(0.0)) for name in FEATURES]
+    scaling = Scaling(*rows.agg(*map(F.avg, FEATURES), *weights).first())
+    return rows.withColumns(scaling.columns()).select(
         "event_time",
         "service_name",
         "log_level",
         "host",
         "response_time_ms",
-        F.col("status_code").cast("double").alias("status_code_d"),
-    )
-    values = dict(zip(FEATURES, (F.col("response_time_ms"), F.col("status_code_d"))))
-    scaling = rows.agg(
-        *[F.avg(value).alias(f"mean_{name}") for name, value in values.items()],
-        *[
-            F.zeroifnull(F.try_divide(F.lit(1.0), F.stddev_samp(value))).alias(f"weight_{name}")
-            for name, value in values.items()
-        ],
-    )
-    return OVERALL.attach(rows, scaling).select(
-        *rows.columns,
-        z_score(values["ms"], "ms").alias("z_latency"),
-        z_score(values["status"], "status").alias("z_status"),
+        F.col("status").alias("status_code_d"),
+        z_score(F.col("ms"), "ms").alias("z_latency"),
+        z_score(F.col("status"), "status").alias("z_status"),
     )

@@ -17,10 +17,9 @@ def parse_timestamp(text: Column) -> Column:
 
     Spark's cast alone is too lenient: it would read "2025" or "23:04" as instants too.
     """
-    zoned = F.when(text.rlike(rf"{_DATE_AND_TIME}{_ZONE}\z"), text).when(
-        text.rlike(rf"{_DATE_AND_TIME}\z"), F.concat(text, F.lit("Z"))
-    )
-    return zoned.try_cast("timestamp")
+    # Most producers write +00:00, and Spark reads the equivalent Z much faster.
+    with_zone = F.when(text.rlike(rf"{_DATE_AND_TIME}{_ZONE}\z"), F.replace(text, F.lit("+00:00"), F.lit("Z")))
+    return with_zone.when(text.rlike(rf"{_DATE_AND_TIME}\z"), F.concat(text, F.lit("Z"))).try_cast("timestamp")
 
 
 def floor_time(instant: Column | str, seconds: int) -> Column:

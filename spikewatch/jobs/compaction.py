@@ -5,9 +5,10 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spikewatch.operators.joins import broadcast_if_small
-from spikewatch.schemas import EVENT_COLUMNS, EVENT_PARTITIONS, EVENT_SCHEMA
+from spikewatch.operators.joins import join_lookup
+from spikewatch.schemas import EVENT_PARTITIONS, columns_of
 from spikewatch.scratch import checkpointed
+from spikewatch.sources.event_table import STORED_SCHEMA, WRITE_OPTIONS
 from spikewatch.sources.file_swap import FileSwap
 from spikewatch.sources.files import Files
 from spikewatch.sources.tables import read_table, require_plain_table
@@ -29,8 +30,8 @@ def compact_event_table(spark: SparkSession, table: str, target_bytes: int = TAR
     swap.settle()
 
     small = (
-        read_table(spark, table, EVENT_SCHEMA)
-        .select("*", "_metadata.file_path", "_metadata.file_size")
+        read_table(spark, table, STORED_SCHEMA)
+        .select("*", "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
         .where(F.col("file_size") < target_bytes // 2)
     )
     plan = checkpointed(_bundles(small, target_bytes))
@@ -42,17 +43,17 @@ def compact_event_table(spark: SparkSession, table: str, target_bytes: int = TAR
 
     # Bundles of one partition get successive tasks, so each becomes a file of its own.
     task = F.pmod(F.hash(*EVENT_PARTITIONS) + F.col("bundle"), F.lit(bundle_count)).cast("int")
-    tasks = broadcast_if_small(plan.select("file_path", task.alias("task")))
+    on_those_dates = small.where(F.col("date").isin(dates) | F.col("date").isNull())
     (
-        small.where(F.col("date").isin(dates) | F.col("date").isNull())
-        .join(tasks, "file_path")
+        join_lookup(on_those_dates, plan.select("file_path", task.alias("task")), ["file_path"])
         .repartitionById(bundle_count, "task")
-        .select(*EVENT_COLUMNS)
+        .select(*columns_of(STORED_SCHEMA))
         .sortWithinPartitions(*EVENT_PARTITIONS, "event_time")
-        .write.partitionBy(*EVENT_PARTITIONS)
+        .write.options(**WRITE_OPTIONS)
+        .partitionBy(*EVENT_PARTITIONS)
         .parquet(swap.incoming)
     )
-    _check_row_counts(plan, read_table(spark, swap.incoming, EVENT_SCHEMA))
+    _check_row_counts(plan, read_table(spark, swap.incoming, STORED_SCHEMA))
     names = plan.select(F.substring_index("file_path", "/", -len(EVENT_PARTITIONS) - 1))
     swap.commit(unquote(name) for (name,) in names.toLocalIterator())
     return file_count
@@ -60,12 +61,12 @@ def compact_event_table(spark: SparkSession, table: str, target_bytes: int = TAR
 
 def _bundles(small: DataFrame, target_bytes: int) -> DataFrame:
     """One row per file to merge, with its ``bundle``: files of one partition that are close in time."""
-    by_time = Window.partitionBy(*EVENT_PARTITIONS).orderBy("first_event", "file_path")
+    by_time = Window.partitionBy(*EVENT_PARTITIONS).orderBy("file_modification_time", "file_path")
     bytes_before = F.sum("file_size").over(by_time) - F.col("file_size")
     bundle = Window.partitionBy(*EVENT_PARTITIONS, "bundle")
     return (
-        small.groupBy(*EVENT_PARTITIONS, "file_path", "file_size")
-        .agg(F.count("*").alias("rows"), F.min("event_time").alias("first_event"))
+        small.groupBy(*EVENT_PARTITIONS, "file_path", "file_size", "file_modification_time")
+        .agg(F.count("*").alias("rows"))
         .withColumn("bundle", F.floor(bytes_before / target_bytes))
         .withColumns(
             {

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spikewatch.anomaly import kmeans
 from spikewatch.anomaly.features import measured_rows
-from spikewatch.anomaly.kmeans import CLUSTERS
-from spikewatch.anomaly.model import AnomalyModel
+from spikewatch.anomaly.model import cluster_table
+from spikewatch.anomaly.reports import cluster_profile, slowest_anomalies
 from spikewatch.jobs.parallel import side_by_side
 from spikewatch.operators.alert_history import newest_first
 from spikewatch.operators.hosts import noisiest_first, noisy_hosts
@@ -29,18 +30,16 @@ def refresh_dashboard(
     alert_table: str,
     output_dir: str,
     services: Sequence[str] | None = None,
-    k: int = CLUSTERS,
+    k: int = kmeans.CLUSTERS,
 ) -> None:
     """Replace the dashboard's tables under ``output_dir``, for the picked ``services`` or all named ones.
 
-    ``service_list`` and ``alerts`` always cover every service. ``clusters`` and ``anomalies`` are
-    left without rows when there are too few events for a model.
+    ``service_list`` and ``alerts`` always cover every service. ``clusters``, ``anomalies`` and
+    ``density``, the scatter plot's grid, have no rows when there are too few events for a model.
     """
     if k not in OFFERED_KS:
         raise ValueError(f"k must be from {OFFERED_KS[0]} to {OFFERED_KS[-1]}, not {k}")
-    events = read_events(spark, event_table)
-    name = F.col("service_name")
-    picked = events.where(name.isNotNull() if services is None else name.isin(list(services)))
+    picked = read_events(spark, event_table, services).where(F.col("service_name").isNotNull())
 
     def write_summary(table: str, rows: DataFrame, *order) -> None:
         replace_with_one_file(rows, f"{output_dir}/{table}", order)
@@ -49,12 +48,17 @@ def refresh_dashboard(
         replace_table(rows, f"{output_dir}/{table}")
 
     # One scan serves the KPIs, the service summary, the density grid and the model.
-    with cached(tally(picked, name, "response_time_ms", "status_code", "is_error")) as counts:
+    with cached(tally(picked, "service_name", "response_time_ms", "status_code", "is_error")) as counts:
 
         def write_anomalies() -> None:
-            model = AnomalyModel.fit(measured_rows(counts), k, KMEANS_STARTS)
-            write_summary("clusters", model.sizes(), "row_count", "cluster")
-            write_summary("anomalies", model.slowest_anomalies(measured_rows(picked)), "position")
+            model = kmeans.fit(measured_rows(counts), k, KMEANS_STARTS)
+            clusters = cluster_profile(cluster_table(spark, [model]))
+            side_by_side(
+                spark,
+                lambda: write_summary("clusters", clusters, "row_count", "cluster"),
+                lambda: write_summary("anomalies", slowest_anomalies(model, measured_rows(picked)), "position"),
+                lambda: write("density", status_density(model.score(measured_rows(counts)), "cluster")),
+            )
 
         side_by_side(
             spark,
@@ -63,7 +67,6 @@ def refresh_dashboard(
             lambda: write_summary("services", exact_service_summary(counts), *worst_service_first()),
             lambda: write_summary("hosts", noisy_hosts(picked.dropna(subset=["host"])), *noisiest_first()),
             lambda: write("minutes", minute_trend(picked)),
-            lambda: write("density", status_density(counts)),
-            lambda: write("service_list", service_list(events)),
+            lambda: write("service_list", service_list(read_events(spark, event_table))),
             lambda: write("alerts", read_alerts(spark, alert_table).orderBy(*newest_first())),
         )

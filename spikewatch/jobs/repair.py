@@ -5,14 +5,12 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spikewatch.functions.time import MINUTE, floor_time
-from spikewatch.operators.enrich import accepted, rejected, restore_events, screen_records
-from spikewatch.operators.joins import broadcast_if_small
+from spikewatch.operators.enrich import accepted, rejected, screen_records
 from spikewatch.operators.json_lines import rejected_lines
-from spikewatch.operators.spikes import ERROR_THRESHOLD, error_spikes
+from spikewatch.operators.repeats import unseen_events
+from spikewatch.operators.spikes import ERROR_THRESHOLD, error_spikes, events_in_spikes
 from spikewatch.operators.trends import window_metrics
-from spikewatch.schemas import EVENT_IDENTITY, EVENT_PARTITIONS, METRICS_KEY
-from spikewatch.scratch import checkpointed
+from spikewatch.schemas import METRICS_KEY
 from spikewatch.sources.event_table import append_events, read_events
 from spikewatch.sources.tables import append_missing, read_alerts
 
@@ -28,35 +26,10 @@ def merge_records(records: DataFrame, event_table: str, quarantine: str) -> None
     Records that are not events go to ``quarantine`` as they came, with the reason.
     """
     screened = screen_records(records)
-    append_events(_unseen(accepted(screened), read_events(records.sparkSession, event_table)), event_table)
+    append_events(unseen_events(accepted(screened), read_events(records.sparkSession, event_table)), event_table)
     append_missing(rejected(screened).select(*records.columns, "reason"), quarantine, records.columns)
 
 
-def _unseen(fresh: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct ``fresh`` events that are not ``stored``.
-
-    Only the partitions of the feed are read, and only stored events of its minutes are shuffled.
-    One aggregation then drops repeats and known events together; unlike a join it shrinks a flood
-    of copies before the shuffle, and it takes null to equal null.
-    """
-    minute = floor_time("event_time", MINUTE).alias("minute")
-    touched = checkpointed(fresh.select(*EVENT_PARTITIONS, minute).distinct())
-    dates = touched.agg(F.collect_set("date")).first()[0]
-    nearby = (
-        stored.where(F.col("date").isin(dates))
-        .select("*", minute)
-        .join(broadcast_if_small(touched), touched.columns, "left_semi")
-    )
-    unseen = (
-        fresh.select(*EVENT_IDENTITY, F.lit(False).alias("known"))
-        .union(nearby.select(*EVENT_IDENTITY, F.lit(True)))
-        .groupBy(*EVENT_IDENTITY)
-        .agg(F.max("known").alias("known"))
-        .where(~F.col("known"))
-    )
-    return restore_events(unseen)
-
-
 def backfill_alerts(
     events: DataFrame, alert_table: str, threshold: float = ERROR_THRESHOLD, until: datetime | None = None
 ) -> DataFrame:
@@ -65,7 +38,8 @@ def backfill_alerts(
     While the monitor runs, set ``until`` before the minutes that it still holds open.
     """
     now = datetime.now(timezone.utc)
-    spikes = error_spikes(window_metrics(events), threshold).withColumn("detected_at", F.lit(now))
+    metrics = window_metrics(events_in_spikes(events, threshold))
+    spikes = error_spikes(metrics, threshold).withColumn("detected_at", F.lit(now))
     if until:
         spikes = spikes.where(F.col("window_end") <= until)
     append_missing(spikes, alert_table, METRICS_KEY)

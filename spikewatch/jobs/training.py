@@ -1,38 +1,42 @@
 """Fitting the anomaly model on the history and saving it for streams and later runs."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spikewatch.anomaly import kmeans
-from spikewatch.anomaly.features import FEATURES, complete_rows
-from spikewatch.anomaly.model import AnomalyModel
+from spikewatch.anomaly.centres import Cluster, Pair
+from spikewatch.anomaly.features import complete_rows
+from spikewatch.anomaly.model import AnomalyModel, load_model, save_model
 
 # (latency, status) of quick successes, quick client errors and slow server errors.
 FIRST_CENTRES = ((80, 200), (80, 400), (900, 500))
 
 
-def train_model(events: DataFrame, model_path: str, k: int = kmeans.CLUSTERS) -> AnomalyModel:
-    """Fit a model afresh and save it. With too few events, any saved model is left as it is."""
-    model = AnomalyModel.fit(complete_rows(events), k)
+def train_model(events: DataFrame, model_dir: str, k: int = kmeans.CLUSTERS) -> AnomalyModel:
+    """Fit a model afresh and save it. With too few events, any saved model stays current."""
+    model = kmeans.fit(complete_rows(events), k)
     if model:
-        model.save(model_path)
+        save_model(events.sparkSession, model, model_dir)
     return model
 
 
-def retrain_model(
-    events: DataFrame, model_path: str, first_centres: Sequence[tuple[float, float]] = FIRST_CENTRES
-) -> DataFrame:
+def retrain_model(events: DataFrame, model_dir: str, first_centres: Sequence[Pair] = FIRST_CENTRES) -> AnomalyModel:
     """Refit from the saved centres, or ``first_centres`` if there are none, and save the new ones.
 
-    Cluster numbers so keep their meaning from run to run. Returns one row per cluster with its
-    rows' mean latency and status, which are null for an empty cluster.
+    Cluster numbers so keep their meaning from run to run.
     """
-    saved = AnomalyModel.load(events.sparkSession, model_path)
-    clusters = kmeans.refit(complete_rows(events), saved.centres() or first_centres)
-    moved = {f"centre_{name}": F.coalesce(f"member_{name}", f"centre_{name}") for name in FEATURES}
-    if model := AnomalyModel.of(clusters.withColumns(moved)):
-        model.save(model_path)
-    means = [F.col(f"member_{name}").alias(f"centre_{name}") for name in FEATURES]
-    return clusters.select("cluster", *means, "row_count", "is_outlier")
+    spark = events.sparkSession
+    model = kmeans.refit(complete_rows(events), load_model(spark, model_dir).centres or first_centres)
+    if model:
+        model = replace(model, clusters=tuple(map(_centred_on_members, model.clusters)))
+        save_model(spark, model, model_dir)
+    return model
+
+
+def _centred_on_members(cluster: Cluster) -> Cluster:
+    """Make the move that a fit which ran out of rounds has left undone."""
+    if not cluster.row_count:
+        return cluster
+    return cluster._replace(centre_ms=cluster.member_ms, centre_status=cluster.member_status)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from spikewatch.functions.time import seconds_between
 from spikewatch.operators.joins import join_null_safe
 from spikewatch.operators.ordering import with_sum_before
-from spikewatch.operators.tally import aggregate_with_percentile, tallied_count, tallied_mean, tally
+from spikewatch.operators.percentiles import describe_groups, interpolated
+from spikewatch.operators.tally import tally
 from spikewatch.schemas import ALERT_COLUMNS, METRICS_KEY
 
 
@@ -87,13 +88,11 @@ def detection_delay(alerts: DataFrame) -> DataFrame:
         F.min(seconds_between("window_end", "detected_at")).alias("delay"),
         (F.count("*") - 1).alias("again"),
     )
-    aggregates = [
-        tallied_count().alias("windows"),
-        F.sum(F.col("again") * F.col("copies")).alias("repeats"),
-        tallied_mean(F.col("delay")).alias("avg_delay_s"),
-        F.max("delay").alias("max_delay_s"),
-    ]
-    delays = tally(windows, "service_name", "delay", "again")
-    return aggregate_with_percentile(delays, ["service_name"], aggregates, "delay", 0.99, "p99_delay_s").select(
-        "service_name", "windows", "repeats", "avg_delay_s", "p99_delay_s", "max_delay_s"
+    counts = {"windows": F.lit(1), "repeats": F.col("again")}
+    return describe_groups(windows, ["service_name"], F.col("delay"), interpolated(99), counts).select(
+        "service_name",
+        *counts,
+        F.col("mean").alias("avg_delay_s"),
+        F.col("percentile").alias("p99_delay_s"),
+        F.col("maximum").alias("max_delay_s"),
     )

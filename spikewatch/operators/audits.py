@@ -74,25 +74,19 @@ def _file_contents(lines: DataFrame) -> DataFrame:
     with_holes = files.where(~F.col("consecutive"))
     if with_holes.isEmpty():
         return files.select(*columns)
-    ranked = with_position(lines.join(with_holes, "file_name", "left_semi"), ["file_name", "line_no"])
-    offsets = ranked.groupBy("file_name").agg((F.min("position") - 1).alias("offset"))
-    renumbered = ranked.join(offsets, "file_name").withColumn("line_no", F.col("position") - F.col("offset"))
+    ranked = with_position(lines.join(with_holes, "file_name", "left_semi"), ["line_no"], per=["file_name"])
+    renumbered = ranked.withColumn("line_no", F.col("position"))
     return files.where("consecutive").unionByName(_digests(renumbered)).select(*columns)
 
 
 def _digests(lines: DataFrame) -> DataFrame:
-    """Fold each file into 120 bits of the SHA-256 hashes of its numbered lines.
+    """Fold each file into a 128-bit digest of its numbered lines.
 
     The fold takes lines in any order, so a huge file is digested by all the tasks that read it.
     """
-    line_hash = F.sha2(F.concat_ws(":", "line_no", "line"), 256)
-    parts = [F.bit_xor(F.conv(F.substring("hash", start, 15), 16, 10).cast("long")) for start in (1, 16)]
-    return (
-        lines.withColumn("hash", line_hash)
-        .groupBy("file_name")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.array(*parts).alias("digest"),
-            ((F.min("line_no") == 1) & (F.max("line_no") == F.count("*"))).alias("consecutive"),
-        )
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "line_no", "line")) for seed in (1, 2)]
+    return lines.groupBy("file_name").agg(
+        F.count("*").alias("line_count"),
+        F.array(*halves).alias("digest"),
+        ((F.min("line_no") == 1) & (F.max("line_no") == F.count("*"))).alias("consecutive"),
     )

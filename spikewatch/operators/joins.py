@@ -1,4 +1,4 @@
-"""Joins for grouped data, where null is a key like any other."""
+"""Joins with grouped data, where null is a key like any other and sizes are measured, not guessed."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
+_FIELD_BYTES = 8
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` with null matching null. The key columns of the result are those of ``left``."""
@@ -15,12 +17,18 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Measure ``lookup`` and mark it for broadcast if it fits; it should be computed already.
+def fits_broadcast(lookup: DataFrame, further_fields: int = 0) -> bool:
+    """Measure a computed table of strings and scalars, leaving room for ``further_fields`` per row."""
+    fixed = F.lit(_FIELD_BYTES * (1 + len(lookup.columns) + further_fields))
+    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in lookup.dtypes if kind == "string"]
+    return (lookup.agg(F.sum(sum(texts, fixed))).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a computed ``lookup`` with one row per key to many ``rows``, by broadcast if it fits.
 
-    Spark takes an aggregate to be about as large as its input, and would shuffle all events before
+    Spark takes an aggregate to be about as large as its input, and would shuffle all rows before
     finding out otherwise. A lookup over the limit is left to a shuffle join, whose hot keys adaptive
     execution splits.
     """
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(lookup) if size <= limit_bytes else lookup
+    return join_null_safe(rows, F.broadcast(lookup) if fits_broadcast(lookup) else lookup, keys, how)

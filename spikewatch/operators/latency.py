@@ -5,13 +5,17 @@ from pyspark.sql import functions as F
 
 from spikewatch.functions.numeric import is_finite, log_band
 from spikewatch.functions.time import DAY, HOUR, floor_time
-from spikewatch.operators.joins import broadcast_if_small
-from spikewatch.operators.tally import tallied_count, tally
+from spikewatch.operators.joins import join_lookup
+from spikewatch.operators.tally import as_tally, tallied_count, tally
 from spikewatch.scratch import checkpointed
 
 SUMMARY_SCHEMA = "service_name string, hour_start timestamp, bands array<struct<band_ms: double, copies: bigint>>"
 PERCENTILES = (50, 95, 99)
 
+# The scatter plot's latency axis. The last bucket also holds everything slower.
+BUCKET_MS = 50
+LAST_BUCKET_MS = 10_000
+
 # Bands of this relative width put every latency within 0.81% of its band's middle.
 _SUMMARY_BAND = 0.016
 
@@ -74,20 +78,19 @@ def zscore_outliers(events: DataFrame, deviations: float = 3.0) -> DataFrame:
         .where(F.col("deviation") > 0)
     )
     return (
-        timed.join(broadcast_if_small(usual), "service_name")
+        join_lookup(timed, usual, ["service_name"])
         .withColumn("z_latency", (value - F.col("mean")) / F.col("deviation"))
         .where(is_finite(F.col("z_latency")) & (F.col("z_latency") > deviations))
         .select("event_time", "service_name", "host", "log_level", "status_code", value, "z_latency")
     )
 
 
-def status_density(events: DataFrame, bucket_ms: int = 50, last_bucket_ms: int = 10_000) -> DataFrame:
-    """Events per service on a grid of status code and latency, from events or a tally of them."""
-    clamped = F.least(F.greatest("response_time_ms", F.lit(0)), F.lit(last_bucket_ms))
-    bucket = (F.floor(clamped / bucket_ms) * bucket_ms).cast("int").alias("bucket_ms")
-    plotted = _timed(events).where(F.col("status_code").isNotNull())
+def status_density(events: DataFrame, *further_keys: str) -> DataFrame:
+    """Events per service and ``further_keys`` on a grid of status code and latency; takes a tally too."""
+    clamped = F.least(F.greatest("response_time_ms", F.lit(0)), F.lit(LAST_BUCKET_MS))
+    bucket = (F.floor(clamped / BUCKET_MS) * BUCKET_MS).cast("int").alias("bucket_ms")
     return (
-        tally(plotted, "service_name", "status_code", bucket, "is_error")
-        .groupBy("service_name", "status_code", "bucket_ms")
+        as_tally(_timed(events).where(F.col("status_code").isNotNull()))
+        .groupBy("service_name", *further_keys, "status_code", bucket)
         .agg(tallied_count().alias("events"), tallied_count(F.col("is_error") == 1).alias("errors"))
     )

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from spikewatch.functions.measures import event_counts, sums
 from spikewatch.functions.time import HOUR, MINUTE, add_seconds, floor_time, seconds_between
 from spikewatch.operators.ordering import with_max_before
+from spikewatch.operators.percentiles import describe_groups, interpolated
 from spikewatch.operators.spikes import ERROR_THRESHOLD, is_spike
-from spikewatch.operators.tally import aggregate_with_percentile, tallied_count, tallied_mean, tally
 from spikewatch.schemas import METRICS_KEY
 from spikewatch.scratch import checkpointed
 
@@ -19,17 +19,14 @@ ALLOWANCE_SECONDS = 60
 
 def arrival_lag(events: DataFrame, allowance_seconds: int = ALLOWANCE_SECONDS) -> DataFrame:
     """Per service, the seconds from event to arrival. A clock that runs ahead gives negative lags."""
-    lag = F.col("lag")
-    lags = tally(events, "service_name", seconds_between("event_time", "received_at").alias("lag"))
-    aggregates = [
-        tallied_count().alias("events"),
-        tallied_count(lag < 0).alias("early_events"),
-        tallied_count(lag > allowance_seconds).alias("slow_events"),
-        tallied_mean(lag).alias("avg_lag_s"),
-        F.max(lag).alias("max_lag_s"),
-    ]
-    return aggregate_with_percentile(lags, ["service_name"], aggregates, "lag", 0.99, "p99_lag_s").select(
-        "service_name", "events", "early_events", "slow_events", "avg_lag_s", "p99_lag_s", "max_lag_s"
+    lag = seconds_between("event_time", "received_at")
+    counts = {"events": F.lit(1), "early_events": lag < 0, "slow_events": lag > allowance_seconds}
+    return describe_groups(events, ["service_name"], lag, interpolated(99), counts).select(
+        "service_name",
+        *counts,
+        F.col("mean").alias("avg_lag_s"),
+        F.col("percentile").alias("p99_lag_s"),
+        F.col("maximum").alias("max_lag_s"),
     )
 
 

@@ -1,8 +1,9 @@
-"""Positions and running totals over a whole table, without sorting it in one task.
+"""Positions and running totals over a table or a group of any size, without sorting it in one task.
 
-A window without partitions moves every row to one task. Here the rows are split into ranges of the
-sort order, each range is scanned on its own, and only one total per range is carried across.
+A window moves all rows of a partition to one task. Here the rows are split into ranges of the sort
+order, each range is scanned on its own, and only one total per range is carried across.
 These functions compute their input when called, because the ranges must not change afterwards.
+In all of them, ``order`` must leave no ties.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -11,40 +12,46 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spikewatch.operators.joins import join_null_safe
 from spikewatch.scratch import checkpointed
 
 Order = Sequence[Column | str]
 
 
-def with_sum_before(rows: DataFrame, order: Order, value: Column, name: str) -> DataFrame:
-    """Add the sum of the integer ``value`` over earlier rows. ``order`` must leave no ties."""
-    ranged, across, within = _scan_ranges(rows, order, F.sum(value), sum)
-    return ranged.select(*rows.columns, (F.zeroifnull(across) + F.zeroifnull(within)).alias(name))
+def with_sum_before(rows: DataFrame, order: Order, value: Column, name: str, per: Sequence[str] = ()) -> DataFrame:
+    """Add the sum of the count ``value`` over the earlier rows that agree in the columns ``per``."""
+    ranged, across, within = _scan_ranges(rows, [*per, *order], F.sum(value), sum)
+    summed = ranged.select(*rows.columns, (F.zeroifnull(across) + F.zeroifnull(within)).alias(name))
+    if not per:
+        return summed
+    starts = summed.groupBy(*per).agg(F.min(name).alias("_start"))
+    return join_null_safe(summed, starts, per).withColumn(name, F.col(name) - F.col("_start")).drop("_start")
+
+
+def with_position(rows: DataFrame, order: Order, per: Sequence[str] = ()) -> DataFrame:
+    """Add ``position``, which numbers from 1 the rows that agree in the columns ``per``."""
+    return with_sum_before(rows, order, F.lit(1), "position", per).withColumn("position", F.col("position") + 1)
 
 
 def with_max_before(rows: DataFrame, order: Order, value: Column, name: str) -> DataFrame:
-    """Add the greatest integer ``value`` of earlier rows, or null. ``order`` must leave no ties."""
+    """Add the greatest integer ``value`` of earlier rows, or null."""
     ranged, across, within = _scan_ranges(rows, order, F.max(value), max)
     return ranged.select(*rows.columns, F.greatest(across, within).alias(name))
 
 
-def with_position(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
-    """Number the rows from 1. ``order`` must leave no ties."""
-    return with_sum_before(rows, order, F.lit(1), name).withColumn(name, F.col(name) + 1)
-
-
 def _scan_ranges(
     rows: DataFrame, order: Order, aggregate: Column, fold: Callable[[Iterable[int]], int]
 ) -> tuple[DataFrame, Column, Column]:
     """The ranged rows, ``aggregate`` over earlier ranges, and over earlier rows of the same range."""
     ranged = checkpointed(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    totals = dict(ranged.groupBy("_range").agg(aggregate).collect())
+    all_but_last = range(ranged.rdd.getNumPartitions() - 1)
+    totals = dict(ranged.groupBy("_range").agg(aggregate).collect()) if all_but_last else {}
 
     def carry(so_far: int | None, total: int | None) -> int | None:
         known = [value for value in (so_far, total) if value is not None]
         return fold(known) if known else None
 
-    carried = accumulate([None, *map(totals.get, range(max(totals, default=0)))], carry)
+    carried = accumulate([None, *map(totals.get, all_but_last)], carry)
     across = F.get(F.lit(list(carried)).cast("array<bigint>"), "_range")
     earlier = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return ranged, across, aggregate.over(earlier)

@@ -1,0 +1,43 @@
+"""Events that were delivered more than once. They carry no id, so they are told apart by content."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spikewatch.operators.enrich import restore_events
+from spikewatch.operators.joins import fits_broadcast
+from spikewatch.schemas import EVENT_IDENTITY
+from spikewatch.scratch import checkpointed
+
+
+def unseen_events(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct ``fresh`` events that are not ``stored``, with ``timestamp`` written in UTC.
+
+    One aggregation drops repeats and known events together. Unlike a join it shrinks a flood of
+    copies before the shuffle, and it takes null to equal null.
+    """
+    sightings = fresh.select(*EVENT_IDENTITY, F.lit(False).alias("known"))
+    if not stored.isEmpty():
+        sightings = sightings.union(_possible_matches(stored, fresh).select(*EVENT_IDENTITY, F.lit(True)))
+    return restore_events(sightings.groupBy(*EVENT_IDENTITY).agg(F.max("known").alias("known")).where("NOT known"))
+
+
+def _possible_matches(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """A small superset of the ``stored`` events that are also ``fresh``.
+
+    The dates and the time range of the fresh events skip partitions and row groups. Of what is read,
+    only the seconds in which the same service has a fresh event go on to be shuffled, unless those
+    are too many to broadcast.
+    """
+    instant = F.col("event_time")
+    slot = F.xxhash64("service_name", F.unix_seconds(instant)).alias("slot")
+    touched = checkpointed(fresh.select("date", F.unix_seconds(instant).alias("second"), slot).distinct())
+    dates, first, last = touched.agg(F.collect_set("date"), F.min("second"), F.max("second") + 1).first()
+    if not dates:
+        return stored.limit(0)
+    in_range = stored.where(
+        F.col("date").isin(dates) & instant.between(F.timestamp_seconds(F.lit(first)), F.timestamp_seconds(F.lit(last)))
+    )
+    slots = touched.select("slot")
+    if not fits_broadcast(slots):
+        return in_range
+    return in_range.select("*", slot).join(F.broadcast(slots), "slot", "left_semi")

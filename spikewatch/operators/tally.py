@@ -1,24 +1,20 @@
-"""Tallies: distinct rows with the number of ``copies`` of each, and exact percentiles over them."""
+"""Tallies: distinct rows with the number of ``copies`` of each.
 
-from collections.abc import Sequence
+An operator that accepts a tally in place of plain rows can share one scan with others like it.
+"""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spikewatch.functions.numeric import log_band
-from spikewatch.operators.joins import join_null_safe
 
-# Relative width of the bands that narrow the search for a percentile.
-_SEARCH_BAND = 0.002
+def as_tally(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``copies``: their own if they are a tally already, else one each."""
+    return rows if "copies" in rows.columns else rows.withColumn("copies", F.lit(1))
 
 
 def tally(rows: DataFrame, *columns: Column | str) -> DataFrame:
-    """Count rows per distinct ``columns``. Rows that are a tally already count by their copies.
-
-    Operators that start with a tally can therefore share one finer tally, and so one scan.
-    """
-    copies = F.sum("copies") if "copies" in rows.columns else F.count("*")
-    return rows.groupBy(*columns).agg(copies.alias("copies"))
+    """Count plain or tallied rows per distinct ``columns``."""
+    return as_tally(rows).groupBy(*columns).agg(F.sum("copies").alias("copies"))
 
 
 def tallied_count(condition: Column | None = None) -> Column:
@@ -28,51 +24,5 @@ def tallied_count(condition: Column | None = None) -> Column:
 
 
 def tallied_mean(value: Column) -> Column:
-    """Aggregate: the mean of the non-null ``value`` over the rows a tally stands for."""
-    return F.try_divide(F.sum(value * F.col("copies")), tallied_count(value.isNotNull()))
-
-
-def aggregate_with_percentile(
-    counts: DataFrame,
-    keys: Sequence[str],
-    aggregates: Sequence[Column],
-    value: str,
-    fraction: float,
-    name: str,
-) -> DataFrame:
-    """Group a tally by ``keys``: ``aggregates``, and the exact interpolated percentile of ``value``.
-
-    Spark's exact ``percentile`` holds all values of a group in the memory of one task. This counts
-    them per narrow band instead, and sorts only the one or two bands around the wanted rank.
-    ``value`` must be finite or null, and ``aggregates`` must skip nulls, as ``sum`` and ``max`` do.
-    """
-    banded = counts.select(*keys, value, "copies", log_band(F.col(value), _SEARCH_BAND).alias("_band"))
-    band = [*keys, "_band"]
-    group = Window.partitionBy(*keys)
-    size, below, rank = F.col("_size"), F.col("_below"), F.col("_rank")
-    wanted_bands = (
-        banded.groupBy(*band)
-        .agg(tallied_count(F.col(value).isNotNull()).alias("_size"))
-        .where(size > 0)
-        .withColumns(
-            {
-                "_below": F.sum(size).over(group.orderBy("_band")) - size,
-                "_rank": fraction * (F.sum(size).over(group) - 1),
-            }
-        )
-        .where((below <= F.ceil(rank)) & (below + size > F.floor(rank)))
-    )
-
-    through = below + F.sum("copies").over(Window.partitionBy(*band).orderBy(value))
-    neighbours = join_null_safe(banded, wanted_bands, band).select(
-        *keys,
-        F.when(through > F.floor(rank), F.col(value)).alias("_low"),
-        F.when(through > F.ceil(rank), F.col(value)).alias("_high"),
-        (rank - F.floor(rank)).alias("_weight"),
-    )
-    percentile = F.min("_low") + (F.min("_high") - F.min("_low")) * F.max("_weight")
-    return (
-        counts.unionByName(neighbours, allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(*aggregates, percentile.alias(name))
-    )
+    """Aggregate: the mean of ``value``, which must not be null, over the rows a tally stands for."""
+    return F.try_divide(F.sum(value * F.col("copies")), F.sum("copies"))

@@ -3,22 +3,16 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spikewatch.functions.measures import (
-    approximate_p99,
-    error_rate,
-    event_counts,
-    latency,
-    mean_latency,
-)
+from spikewatch.functions.measures import approximate_p99, error_rate, event_counts, latency, mean_latency
 from spikewatch.functions.time import DAY, HOUR, MINUTE, add_seconds, floor_time, hour_label, seconds_between
 from spikewatch.operators.ordering import with_sum_before
 from spikewatch.scratch import checkpointed
 
 
-def _window_figures() -> list[Column | str]:
+def _window_figures(start: str, seconds: int) -> list[Column | str]:
     return [
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
+        F.col(start).alias("window_start"),
+        add_seconds(start, seconds).alias("window_end"),
         "service_name",
         "events",
         "errors",
@@ -27,33 +21,39 @@ def _window_figures() -> list[Column | str]:
     ]
 
 
-def window_metrics(events: DataFrame, length: str = "1 minute") -> DataFrame:
+def window_metrics(events: DataFrame, seconds: int = MINUTE) -> DataFrame:
     """The monitor's metrics per service and tumbling window, for a table or a watermarked stream."""
+    # Only a window column follows a watermark, but a plain instant is the faster key to group by.
+    if events.isStreaming:
+        window, start = F.window("event_time", f"{seconds} seconds"), "window.start"
+    else:
+        window, start = floor_time("event_time", seconds).alias("start"), "start"
     return (
-        events.groupBy(F.window("event_time", length), "service_name")
+        events.where(F.col("event_time").isNotNull())
+        .groupBy(window, "service_name")
         .agg(*event_counts(), mean_latency(), approximate_p99())
-        .select(*_window_figures(), "p99_resp_ms")
+        .select(*_window_figures(start, seconds), "p99_resp_ms")
     )
 
 
-def rolling_metrics(events: DataFrame, length: str = "5 minutes", step: str = "1 minute") -> DataFrame:
+def rolling_metrics(events: DataFrame, seconds: int = 5 * MINUTE, step_seconds: int = MINUTE) -> DataFrame:
     """Error rate and mean latency per service and sliding window, for a table or a stream."""
     return (
-        events.groupBy(F.window("event_time", length, step), "service_name")
+        events.groupBy(F.window("event_time", f"{seconds} seconds", f"{step_seconds} seconds"), "service_name")
         .agg(*event_counts(), mean_latency())
-        .select(*_window_figures())
+        .select(*_window_figures("window.start", seconds))
     )
 
 
-def minute_counts(events: DataFrame, *further_keys: str) -> DataFrame:
-    """``events`` and ``errors`` per minute (``window_start``), service and ``further_keys``.
+def minute_counts(events: DataFrame) -> DataFrame:
+    """``events`` and ``errors`` per minute (``window_start``) and service.
 
     However busy, a service has at most one such row per minute. That is what makes it safe to run
     window functions per service over the result.
     """
     return (
         events.where(F.col("event_time").isNotNull())
-        .groupBy(floor_time("event_time", MINUTE).alias("window_start"), "service_name", *further_keys)
+        .groupBy(floor_time("event_time", MINUTE).alias("window_start"), "service_name")
         .agg(*event_counts())
     )
 

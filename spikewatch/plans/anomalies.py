@@ -3,13 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spikewatch.anomaly import features, kmeans
-from spikewatch.anomaly.evaluation import error_agreement
-from spikewatch.anomaly.model import AnomalyModel
-from spikewatch.anomaly.scopes import PerGroup
+from spikewatch.anomaly.evaluation import error_agreement, model_drift
+from spikewatch.anomaly.model import cluster_table
+from spikewatch.anomaly.per_service import fit_per_service
+from spikewatch.anomaly.reports import anomalies, cluster_profile, slowest_anomalies
 from spikewatch.jobs.dashboard import KMEANS_STARTS, OFFERED_KS
 from spikewatch.jobs.training import FIRST_CENTRES, retrain_model, train_model
+from spikewatch.operators.latency import status_density
 from spikewatch.plans import sql_parts as sql
 from spikewatch.plans.dashboard import PICKED_SERVICES
 from spikewatch.scratch import new_workspace
@@ -47,30 +50,31 @@ WHERE latency IS NOT NULL AND status_code IS NOT NULL AND service_name IS NOT NU
 def kmeans_anomalies(spark: SparkSession, data_dir: str, k: int = kmeans.CLUSTERS) -> DataFrame:
     """All members of the smallest cluster of latency and status code, slowest first."""
     rows = _complete_history(spark, data_dir)
-    return AnomalyModel.fit(rows, k).anomalies(rows)
+    return anomalies(kmeans.fit(rows, k), rows)
 
 
 def kmeans_cluster_profile(spark: SparkSession, data_dir: str, k: int = kmeans.CLUSTERS) -> DataFrame:
     """Each cluster's centre, size and spread, and which one counts as anomalous."""
-    return kmeans.cluster_profile(kmeans.fit(_complete_history(spark, data_dir), [k]))
+    return cluster_profile(cluster_table(spark, [kmeans.fit(_complete_history(spark, data_dir), k)]))
 
 
 def kmeans_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cluster profile for every k that the dashboard offers."""
-    return kmeans.cluster_profile(kmeans.fit(_complete_history(spark, data_dir), OFFERED_KS), "k")
+    return cluster_profile(cluster_table(spark, kmeans.fit_each(_complete_history(spark, data_dir), OFFERED_KS)), "k")
 
 
 def kmeans_per_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """A model per service, so that a slow service's normal traffic is not judged by a fast one's."""
-    clusters = kmeans.fit(_complete_history(spark, data_dir), scope=PerGroup("service_name"))
-    return kmeans.cluster_profile(clusters, "service_name")
+    return cluster_profile(fit_per_service(_complete_history(spark, data_dir)), "service_name")
 
 
 def kmeans_warm_start(
     spark: SparkSession, data_dir: str, centres: Sequence[tuple[float, float]] = FIRST_CENTRES
 ) -> DataFrame:
     """Refit from given centres, so that cluster numbers keep their meaning, and save the new ones."""
-    return retrain_model(Archive(spark, data_dir).events(), new_workspace(spark, "model"), centres)
+    model = retrain_model(Archive(spark, data_dir).events(), new_workspace(spark, "model"), centres)
+    means = [F.col(f"member_{name}").alias(f"centre_{name}") for name in features.FEATURES]
+    return cluster_table(spark, [model]).select("cluster", *means, "row_count", "is_outlier")
 
 
 def kmeans_best_of_ten_labels(
@@ -78,7 +82,7 @@ def kmeans_best_of_ten_labels(
 ) -> DataFrame:
     """Every event of the picked services with its cluster, from the best of ten starts."""
     rows = _picked_history(spark, data_dir, services)
-    labelled = AnomalyModel.fit(rows, starts=KMEANS_STARTS).score(rows)
+    labelled = kmeans.fit(rows, starts=KMEANS_STARTS).score(rows)
     return labelled.select(
         "event_time", "service_name", "log_level", "response_time_ms", "status_code", "cluster", "is_anomaly"
     )
@@ -87,21 +91,33 @@ def kmeans_best_of_ten_labels(
 def kmeans_top_anomalies(spark: SparkSession, data_dir: str, services: Sequence[str] = PICKED_SERVICES) -> DataFrame:
     """The fifteen slowest events of the picked services' anomaly cluster."""
     rows = _picked_history(spark, data_dir, services)
-    return AnomalyModel.fit(rows, starts=KMEANS_STARTS).slowest_anomalies(rows)
+    return slowest_anomalies(kmeans.fit(rows, starts=KMEANS_STARTS), rows)
+
+
+def kmeans_cluster_density(spark: SparkSession, data_dir: str, services: Sequence[str] = PICKED_SERVICES) -> DataFrame:
+    """The dashboard's scatter plot, coloured by cluster, as counts on a grid of latency and status code."""
+    rows = _picked_history(spark, data_dir, services)
+    return status_density(kmeans.fit(rows, starts=KMEANS_STARTS).score(rows), "cluster", "is_anomaly")
 
 
 def anomaly_error_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per service, how well the events that the model flags agree with those logged as errors."""
     rows = _complete_history(spark, data_dir)
-    return error_agreement(AnomalyModel.fit(rows).score(rows))
+    return error_agreement(kmeans.fit(rows).score(rows))
+
+
+def anomaly_model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cluster's share and spread in the history and in the fresh records, to tell when to refit."""
+    model = kmeans.fit(_complete_history(spark, data_dir))
+    return model_drift(model, features.measured_rows(Archive(spark, data_dir).records()))
 
 
 def stream_anomaly_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the model on the history, then score the fresh records with it as a stream."""
     archive, workspace = Archive(spark, data_dir), new_workspace(spark, "scoring")
-    model_path, table = f"{workspace}/model", f"{workspace}/table"
-    if train_model(archive.events(), model_path):
-        supervise(start_anomaly_scoring(archive.record_stream(), model_path, table, f"{workspace}/checkpoint"))
+    model_dir, table = f"{workspace}/model", f"{workspace}/table"
+    if train_model(archive.events(), model_dir):
+        supervise(start_anomaly_scoring(archive.record_stream(), model_dir, table, f"{workspace}/checkpoint"))
     return read_table(
         spark,
         table,

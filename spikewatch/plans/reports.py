@@ -17,7 +17,7 @@ from spikewatch.sources.tables import read_table
 
 
 def service_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each service's events, errors, mean and approximate p99 latency, worst error rate first."""
+    """Each service's events, errors, mean and p99 latency, worst error rate first."""
     return summaries.service_summary(Archive(spark, data_dir).events())
 
 

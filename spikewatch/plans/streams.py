@@ -1,6 +1,6 @@
 """Single streaming outputs, run over the fresh records. Each returns the table that it wrote."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,9 +16,13 @@ from spikewatch.streaming import alerts, hosts, ingest, metrics
 from spikewatch.streaming.control import supervise, watermarked
 from spikewatch.streaming.replay import replay_in_deliveries
 
-Output = Callable[[DataFrame, str, str], StreamingQuery]
+# One of the start_* functions, called with its stream, table and checkpoint.
+Output = Callable[..., StreamingQuery]
 Preparation = Callable[[DataFrame], DataFrame]
 
+# A replay copies the records, which is quicker without these.
+_NOT_IN_METRICS = ("batch_id", "message", "status_code", "host")
+
 
 def _timely_events(records: DataFrame) -> DataFrame:
     return watermarked(events_from_records(records))
@@ -31,13 +35,15 @@ def _run_on_backlog(archive: Archive, start: Output, prepare: Preparation = _tim
     return f"{workspace}/table"
 
 
-def _run_on_deliveries(archive: Archive, start: Output, prepare: Preparation = _timely_events) -> str:
+def _run_on_deliveries(
+    archive: Archive, start: Output, prepare: Preparation = _timely_events, unused: Sequence[str] = _NOT_IN_METRICS
+) -> str:
     """Stream the records an hour of arrivals at a time, and return the path of the written table."""
     workspace = new_workspace(archive.spark, "stream")
     replay_in_deliveries(
-        archive.records(),
+        archive.records().drop(*unused),
         "received_at",
-        lambda records: start(prepare(records), f"{workspace}/table", f"{workspace}/checkpoint"),
+        lambda records: start(prepare(records), f"{workspace}/table", f"{workspace}/checkpoint", every=0),
     )
     return f"{workspace}/table"
 
@@ -168,7 +174,7 @@ STREAM_DEDUP_EVENTS_SQL = f"SELECT DISTINCT {', '.join(EVENT_IDENTITY)} FROM {sq
 
 def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that arrived after their minute had closed, and so missed the live metrics."""
-    table = _run_on_deliveries(Archive(spark, data_dir), ingest.start_late_events, events_from_records)
+    table = _run_on_deliveries(Archive(spark, data_dir), ingest.start_late_events, events_from_records, unused=())
     return ingest.read_late_events(spark, table)
 
 

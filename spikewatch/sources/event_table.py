@@ -7,7 +7,7 @@ engine can read it.
 from collections.abc import Sequence
 from datetime import date, datetime, time, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spikewatch.operators.enrich import with_derived_columns
@@ -16,6 +16,17 @@ from spikewatch.sources.file_swap import FileSwap
 from spikewatch.sources.files import Files
 from spikewatch.sources.tables import read_table, require_plain_table
 
+# A service name that no folder can carry would fail every write, or come back as null. Its events
+# go to this partition, and keep the name in a column that is null for all others.
+OTHER_SERVICES = "__OTHER__"
+STORED_SCHEMA = f"{EVENT_SCHEMA}, other_service_name string"
+
+# Escaping can triple a name, and file systems allow 255 bytes.
+_LONGEST_FOLDER_NAME = 80
+
+# Instants hardly ever repeat, so building dictionaries of them is wasted work.
+WRITE_OPTIONS = {f"parquet.enable.dictionary#{name}": "false" for name in ("timestamp", "event_time")}
+
 
 def read_events(
     spark: SparkSession,
@@ -30,16 +41,17 @@ def read_events(
     then skip row groups. A missing folder has no rows.
     """
     files = Files(spark)
-    events = read_table(spark, path, EVENT_SCHEMA)
-    if not next(files.names(path), "").startswith(f"{EVENT_PARTITIONS[0]}="):
+    events = read_table(spark, path, STORED_SCHEMA)
+    if displaced := FileSwap(files, path).displaced():
+        events = events.unionByName(read_table(spark, displaced, STORED_SCHEMA))
+    if displaced or any(name.startswith(f"{EVENT_PARTITIONS[0]}=") for name in files.names(path)):
+        events = _with_own_names(events, services)
+    else:
         events = with_derived_columns(events)
-    displaced = FileSwap(files, path).displaced()
-    if displaced:
-        events = events.unionByName(read_table(spark, displaced, EVENT_SCHEMA))
 
     day, instant = F.col("date"), F.col("event_time")
     if services is not None:
-        events = events.where(F.col("service_name").isin(list(services)))
+        events = events.where(F.col("service_name").isin(*services))
     if first_date:
         events = events.where((day >= first_date) & (instant >= datetime.combine(first_date, time.min, timezone.utc)))
     if last_date:
@@ -47,17 +59,33 @@ def read_events(
     return events.select(*EVENT_COLUMNS)
 
 
+def _with_own_names(stored: DataFrame, services: Sequence[str] | None) -> DataFrame:
+    """The partitions that can hold ``services``, with every event under the name that it was logged with."""
+    folder = F.col("service_name")
+    if services is not None:
+        stored = stored.where(folder.isin(*services, OTHER_SERVICES))
+    own_name = F.when(folder == OTHER_SERVICES, F.col("other_service_name")).otherwise(folder)
+    return stored.withColumn("service_name", own_name)
+
+
+def _unfit_for_a_folder(name: Column) -> Column:
+    """Names that end in an underscore include those which Spark and Hadoop reserve, and our own."""
+    return ~F.octet_length(name).between(1, _LONGEST_FOLDER_NAME) | name.contains("\0") | name.endswith("_")
+
+
 def arranged_for_writing(events: DataFrame) -> DataFrame:
-    """Shuffle events so that a quiet service gets one file and a busy one is split over many tasks."""
-    events = events.select(*EVENT_COLUMNS)
-    order = [*EVENT_PARTITIONS, "event_time"]
-    # Rebalancing needs adaptive execution, which Spark turns off in stateful streams.
+    """Events as they are stored, shuffled so that a quiet service gets one file and a busy one many tasks."""
+    name = F.col("service_name")
+    unfit = _unfit_for_a_folder(name)
+    names = {"service_name": F.when(unfit, OTHER_SERVICES).otherwise(name), "other_service_name": F.when(unfit, name)}
+    stored = events.select(*EVENT_COLUMNS).withColumns(names)
     if events.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
-        return events.hint("rebalance", *EVENT_PARTITIONS).sortWithinPartitions(*order)
-    return events.repartitionByRange(*order).sortWithinPartitions(*order)
+        return stored.hint("rebalance", *EVENT_PARTITIONS)
+    # Without adaptive execution Spark would ignore the hint.
+    return stored.repartitionByRange(*EVENT_PARTITIONS, "event_time")
 
 
 def append_events(events: DataFrame, path: str) -> None:
     """Append enriched events to the table, creating it if need be. Existing files stay untouched."""
     require_plain_table(events.sparkSession, path)
-    arranged_for_writing(events).write.mode("append").partitionBy(*EVENT_PARTITIONS).parquet(path)
+    arranged_for_writing(events).write.options(**WRITE_OPTIONS).parquet(path, "append", EVENT_PARTITIONS)

@@ -40,10 +40,15 @@ def start_batches(
     every: float | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Pass each micro-batch of ``rows`` that is not empty to ``handle``, with its number.
+    """Pass each micro-batch of ``rows`` to ``handle``, with its number."""
+    return _start(rows.writeStream.outputMode(output_mode).foreachBatch(handle), name, checkpoint, every)
 
-    The batch is first computed in full and cached. Spark commits streaming state only for
-    partitions that are read to the end, and ``handle`` may read them twice, in part or not at all.
+
+def on_cached_batch(handle: BatchHandler) -> BatchHandler:
+    """Make ``handle`` work on a batch that has been computed in full and cached, and skip empty ones.
+
+    It may then read the batch twice, or only in part: Spark commits streaming state just for the
+    partitions that are read to their end.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -51,7 +56,7 @@ def start_batches(
             if batch.count():
                 handle(batch, batch_id)
 
-    return _start(rows.writeStream.outputMode(output_mode).foreachBatch(run), name, checkpoint, every)
+    return run
 
 
 def supervise(*queries: StreamingQuery) -> None:

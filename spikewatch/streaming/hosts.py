@@ -33,8 +33,7 @@ def start_noisy_hosts(
     counts = (
         events.groupBy(F.window("event_time", length), "host", "service_name")
         .agg(*event_counts())
-        .withColumn("window_start", F.col("window.start"))
-        .drop("window")
+        .select(F.col("window.start").alias("window_start"), "host", "service_name", "events", "errors")
     )
     append = AppendSink(table)
 

@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from spikewatch.anomaly.features import measured_rows
-from spikewatch.anomaly.model import AnomalyModel
+from spikewatch.anomaly.model import load_model
 from spikewatch.streaming.control import start_file_sink
 
 
 def start_anomaly_scoring(
-    records: DataFrame, model_path: str, table: str, checkpoint: str, every: float | None = None
+    records: DataFrame, model_dir: str, table: str, checkpoint: str, every: float | None = None
 ) -> StreamingQuery:
     """Append each record that has a latency and a status code, with its cluster and distance.
 
     The model is loaded once and becomes plain column arithmetic: no state, shuffle or refit.
     """
-    model = AnomalyModel.load(records.sparkSession, model_path)
+    model = load_model(records.sparkSession, model_dir)
     if not model:
-        raise FileNotFoundError(f"No anomaly model has been saved at {model_path}")
+        raise FileNotFoundError(f"No anomaly model has been saved at {model_dir}")
     return start_file_sink(model.score(measured_rows(records)), "anomaly_scoring", table, checkpoint, every)
