@@ -7,24 +7,53 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from spikewatch.anomaly.kmeans import CLUSTERS
+from spikewatch.anomaly.model import cluster_table
+from spikewatch.anomaly.reports import cluster_profile
 from spikewatch.jobs.chain import run_chain
 from spikewatch.jobs.compaction import TARGET_FILE_BYTES, compact_event_table
 from spikewatch.jobs.dashboard import OFFERED_KS, refresh_dashboard
-from spikewatch.jobs.hourly import HourlyReport, store_latency_summaries
-from spikewatch.jobs.monitor import MonitorSettings, run_monitor
+from spikewatch.jobs.hourly import HourlyReport, read_latency_summaries, store_latency_summaries
+from spikewatch.jobs.monitor import INGEST_SECONDS, METRICS_SECONDS, MonitorSettings, run_monitor
 from spikewatch.jobs.repair import backfill_alerts, merge_records, quarantine_lines
 from spikewatch.jobs.report import run_report
 from spikewatch.jobs.training import retrain_model, train_model
+from spikewatch.jobs.watch import OUTPUTS, WatchSettings, start_watch
+from spikewatch.operators import alert_history, hosts, latency, messages, spikes, summaries, trends
 from spikewatch.operators.audits import log_file_audit
 from spikewatch.operators.enrich import events_from_records
 from spikewatch.operators.lateness import ALLOWANCE_SECONDS
-from spikewatch.operators.spikes import ERROR_THRESHOLD
 from spikewatch.plans.catalogue import named_queries
 from spikewatch.schemas import RECORD_SCHEMA
 from spikewatch.session import build_session
 from spikewatch.sources.event_table import append_events, read_events
 from spikewatch.sources.log_files import publish_records, read_lines
-from spikewatch.sources.tables import replace_table
+from spikewatch.sources.tables import read_alerts, replace_table
+from spikewatch.streaming.control import supervise
+
+# What can be asked of a running installation's own tables.
+EVENT_ANALYSES = {
+    "services": summaries.service_summary,
+    "kpis": summaries.kpis,
+    "daily-change": summaries.daily_service_change,
+    "hourly-trend": trends.hourly_trend,
+    "minute-trend": trends.minute_trend,
+    "minute-metrics": trends.window_metrics,
+    "silences": trends.service_silences,
+    "noisy-hosts": hosts.noisy_hosts,
+    "host-peers": hosts.host_peer_comparison,
+    "active-hosts": hosts.active_hosts,
+    "error-messages": messages.top_error_messages,
+    "latency-outliers": latency.zscore_outliers,
+    "baseline-spikes": spikes.baseline_spikes,
+    "spike-hosts": spikes.spike_hosts,
+    "thresholds": spikes.threshold_sweep,
+}
+ALERT_ANALYSES = {
+    "feed": alert_history.alert_feed,
+    "incidents": alert_history.incidents,
+    "co-alerting": alert_history.co_alerting_services,
+    "detection-delay": alert_history.detection_delay,
+}
 
 _MEGABYTE = 1024 * 1024
 
@@ -56,8 +85,12 @@ _EVENTS = _option("--events", "--parquet-dir", "--parquet-out", required=True, h
 _ALERTS = _option("--alerts", "--alerts-out", required=True, help="alert table")
 _RECORDS = _option("--records", required=True, help="Parquet table of log records")
 _OUT = _option("--out", required=True, help="folder to write")
-_THRESHOLD = _option("--error-threshold", type=float, default=ERROR_THRESHOLD, help="error rate that alerts")
+_RESULT = _option("--out", help="write the result to this new folder instead of printing its first rows")
+_ALLOWANCE = _option("--allowance-seconds", type=int, default=ALLOWANCE_SECONDS, help="how long a minute stays open")
+_ONCE = _option("--once", action="store_true", help="take the files that have arrived, then end")
+_THRESHOLD = _option("--error-threshold", type=float, default=spikes.ERROR_THRESHOLD, help="error rate that alerts")
 _K = _option("--k", type=int, default=CLUSTERS, help="number of clusters")
+_SERVICES = _option("--services", nargs="+", help="default: all")
 _DATES = [
     _option("--first-date", type=date.fromisoformat, help="first UTC date to read"),
     _option("--last-date", type=date.fromisoformat, help="last UTC date to read"),
@@ -72,6 +105,13 @@ def _records(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.read.schema(RECORD_SCHEMA).parquet(args.records)
 
 
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.out:
+        result.write.parquet(args.out)
+    else:
+        result.show(truncate=False)
+
+
 @_command(
     "monitor",
     _INPUT,
@@ -81,11 +121,11 @@ def _records(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     _option("--quarantine", help="table of rejected lines (default: beside the event table)"),
     _option("--metrics", help="also keep the live metrics in this table"),
     _THRESHOLD,
-    _option("--allowance-seconds", type=int, default=ALLOWANCE_SECONDS, help="how long a minute stays open"),
-    _option("--trigger-seconds", type=float, default=2, help="time between intakes of the event table"),
-    _option("--metrics-seconds", type=float, default=10, help="time between intakes of metrics and alerts"),
+    _ALLOWANCE,
+    _option("--trigger-seconds", type=float, default=INGEST_SECONDS, help="between intakes of the event table"),
+    _option("--metrics-seconds", type=float, default=METRICS_SECONDS, help="between intakes of metrics and alerts"),
     _option("--files-per-intake", type=int, help="default: 20, or all with --once"),
-    _option("--once", action="store_true", help="take the files that have arrived, then end"),
+    _ONCE,
 )
 def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream log files into the event table, live metrics and error-spike alerts."""
@@ -107,6 +147,37 @@ def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     run_monitor(spark, settings)
 
 
+@_command(
+    "watch",
+    _option("output", choices=OUTPUTS),
+    _INPUT,
+    _OUT,
+    _option("--checkpoint", required=True, help="checkpoint folder of this output"),
+    _option("--profiles", help="table of service profiles, for latency-alerts"),
+    _option("--model-dir", help="folder of the saved model, for anomaly-scores"),
+    _THRESHOLD,
+    _ALLOWANCE,
+    _option("--trigger-seconds", type=float, default=METRICS_SECONDS, help="between intakes"),
+    _option("--files-per-intake", type=int, help="default: all that have arrived"),
+    _ONCE,
+)
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Stream log files into one further table, beside the monitor."""
+    settings = WatchSettings(
+        args.output,
+        args.input_dir,
+        args.out,
+        args.checkpoint,
+        profiles=args.profiles,
+        model_dir=args.model_dir,
+        threshold=args.error_threshold,
+        allowance_seconds=args.allowance_seconds,
+        files_per_intake=args.files_per_intake,
+        every=None if args.once else args.trigger_seconds,
+    )
+    supervise(start_watch(spark, settings))
+
+
 @_command("report", _EVENTS, _option("--report-out", required=True, help="folder, or 'none' to only print"), _K)
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print and write the service summary, noisy hosts, hourly trend and anomalies."""
@@ -118,7 +189,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     _EVENTS,
     _ALERTS,
     _OUT,
-    _option("--services", nargs="+", help="default: all"),
+    _SERVICES,
     _option("--k", type=int, default=CLUSTERS, choices=OFFERED_KS, help="number of clusters"),
 )
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -200,27 +271,42 @@ def _summarize_latency(spark: SparkSession, args: argparse.Namespace) -> None:
     store_latency_summaries(_events(spark, args), args.out)
 
 
+@_command("percentiles", _option("--summaries", required=True, help="table written by summarize-latency"), _RESULT)
+def _percentiles(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give latency percentiles by hour, day and overall, from the stored summaries alone."""
+    _deliver(latency.percentile_rollup(read_latency_summaries(spark, args.summaries)), args)
+
+
 @_command("train", _EVENTS, _OUT, _K, *_DATES, _option("--warm", action="store_true", help="refit the saved centres"))
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit the anomaly model and save it."""
     events = _events(spark, args)
-    clusters = retrain_model(events, args.out) if args.warm else train_model(events, args.out, args.k).sizes()
-    clusters.show(truncate=False)
+    model = retrain_model(events, args.out) if args.warm else train_model(events, args.out, args.k)
+    cluster_profile(cluster_table(spark, [model])).show(truncate=False)
+
+
+@_command("events", _option("analysis", choices=EVENT_ANALYSES), _EVENTS, _SERVICES, *_DATES, _RESULT)
+def _analyze_events(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Analyze the event table, reading only the picked services and dates."""
+    events = read_events(spark, args.events, args.services, args.first_date, args.last_date)
+    _deliver(EVENT_ANALYSES[args.analysis](events), args)
+
+
+@_command("alerts", _option("analysis", choices=ALERT_ANALYSES), _ALERTS, _RESULT)
+def _analyze_alerts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Analyze the alert table."""
+    _deliver(ALERT_ANALYSES[args.analysis](read_alerts(spark, args.alerts)), args)
 
 
 @_command(
     "query",
     _option("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s"),
     _option("--data-dir", required=True, help="archive of recorded tables"),
-    _option("--out", help="write the result here instead of printing its first rows"),
+    _RESULT,
 )
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on an archive."""
-    result = named_queries()[args.name](spark, args.data_dir)
-    if args.out:
-        result.write.parquet(args.out)
-    else:
-        result.show(truncate=False)
+    _deliver(named_queries()[args.name](spark, args.data_dir), args)
 
 
 def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespace:

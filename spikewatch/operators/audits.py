@@ -7,10 +7,11 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spikewatch.functions.measures import LOG_LEVELS, latency
+from spikewatch.functions.measures import LOG_LEVELS, latency, sums
+from spikewatch.functions.time import MINUTE, floor_time
 from spikewatch.operators.enrich import enrich
 from spikewatch.operators.json_lines import FINISHED_SUFFIX, STAGING_SUFFIX
-from spikewatch.operators.ordering import with_position
+from spikewatch.operators.ordering import with_max_before, with_position, with_sum_before
 from spikewatch.scratch import checkpointed
 
 
@@ -39,6 +40,33 @@ def required_field_audit(records: DataFrame) -> DataFrame:
     )
 
 
+def intake_backlog(lines: DataFrame, files_per_minute: int) -> DataFrame:
+    """Per minute in which finished files landed: their number and size, and the ``waiting_files`` at its end.
+
+    A stream takes at most ``files_per_minute``. What waits is the greatest excess of files landed
+    over files that could be taken, among all stretches of minutes that end with this one.
+    """
+    minutes = (
+        lines.where(F.col("file_name").endswith(FINISHED_SUFFIX))
+        .groupBy("file_name")
+        .agg(
+            floor_time(F.min("landed_at"), MINUTE).alias("minute_start"),
+            F.count("*").alias("lines"),
+            F.sum(F.octet_length("line") + 1).alias("bytes"),
+        )
+        .groupBy("minute_start")
+        .agg(F.count("*").alias("files"), *sums("lines", "bytes"))
+    )
+    capacity_before = (F.unix_seconds("minute_start") / MINUTE).cast("long") * files_per_minute
+    slack = capacity_before - F.col("landed_before")
+    running = with_sum_before(minutes, ["minute_start"], F.col("files"), "landed_before")
+    carried_in = F.greatest("most_slack", slack) - slack
+    waiting = F.greatest(carried_in + F.col("files") - files_per_minute, F.lit(0))
+    return with_max_before(running, ["minute_start"], slack, "most_slack").select(
+        *minutes.columns, waiting.alias("waiting_files")
+    )
+
+
 def log_file_audit(lines: DataFrame) -> DataFrame:
     """Give each log file a ``status``, and in ``copy_of`` the file that makes it redundant.
 

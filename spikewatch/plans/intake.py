@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spikewatch.functions.time import MINUTE
+from spikewatch.jobs.monitor import LIVE_FILES_PER_INTAKE, METRICS_SECONDS
 from spikewatch.jobs.repair import merge_records, quarantine_lines
 from spikewatch.operators import audits
 from spikewatch.operators.enrich import enrich
@@ -16,6 +18,9 @@ from spikewatch.sources.event_table import append_events, read_events
 from spikewatch.sources.log_files import publish_records, read_records
 from spikewatch.sources.tables import read_table
 
+# The most that the live monitor's metrics and alerts take in with their default settings.
+LIVE_FILES_PER_MINUTE = LIVE_FILES_PER_INTAKE * MINUTE // METRICS_SECONDS
+
 
 def decode_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-blank line of the finished log files, with whatever can be read of it."""
@@ -74,6 +79,28 @@ FROM copies
 """
 
 
+def log_intake_backlog(spark: SparkSession, data_dir: str, files_per_minute: int = LIVE_FILES_PER_MINUTE) -> DataFrame:
+    """How fast log files land and how many wait, to show when the limit on files per intake delays alerts."""
+    return audits.intake_backlog(Archive(spark, data_dir).lines(), files_per_minute)
+
+
+LOG_INTAKE_BACKLOG_SQL = f"""
+WITH files AS (
+    SELECT date_trunc('minute', make_timestamp(epoch_us(min(landed_at)))) AS minute_start, count(*) AS lines,
+           sum(strlen(line) + 1) AS bytes
+    FROM log_lines WHERE ends_with(file_name, '.jsonl') GROUP BY file_name),
+minutes AS (
+    SELECT minute_start, count(*) AS files, CAST(sum(lines) AS BIGINT) AS lines, CAST(sum(bytes) AS BIGINT) AS bytes
+    FROM files GROUP BY minute_start),
+stretches AS (
+    SELECT now.*, sum(past.files) OVER (PARTITION BY now.minute_start ORDER BY past.minute_start DESC)
+           - {LIVE_FILES_PER_MINUTE} * (date_diff('minute', past.minute_start, now.minute_start) + 1) AS excess
+    FROM minutes now JOIN minutes past ON past.minute_start <= now.minute_start)
+SELECT minute_start, files, lines, bytes, CAST(greatest(max(excess), 0) AS BIGINT) AS waiting_files
+FROM stretches GROUP BY ALL
+"""
+
+
 def required_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each service's records lack a field that the log schema requires."""
     return audits.required_field_audit(Archive(spark, data_dir).records())

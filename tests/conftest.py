@@ -3,7 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import start_session
+from spikewatch.operators import joins
+from tests.samples import hostile_tables, write_archive
+from tests.support import settings, start_session
 
 
 @pytest.fixture(scope="session")
@@ -15,3 +17,27 @@ def spark(tmp_path_factory):
 def data_root() -> Path:
     """The folder that holds the sample archives sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_archive(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def hostile_archive(tmp_path_factory) -> str:
+    return write_archive(tmp_path_factory.mktemp("hostile"), **hostile_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_archive(tmp_path_factory) -> str:
+    return write_archive(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Take the routes of large data: nothing is broadcast, and small partitions are not merged."""
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, large):
+        yield

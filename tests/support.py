@@ -1,7 +1,10 @@
 """A session for the tests, and comparison of Spark results with DuckDB's."""
 
+import io
 import math
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -23,6 +26,9 @@ def start_session(shared_folder: Path) -> SparkSession:
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
+            "spark.driver.memory": "4g",
+            # Every test compiles new code and runs it on few rows, which the optimizing compiler only slows.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.checkpoint.dir": str(shared_folder),
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
@@ -32,6 +38,32 @@ def start_session(shared_folder: Path) -> SparkSession:
     return spark
 
 
+@contextmanager
+def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in changed}
+    try:
+        for key, value in changed.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, as ``explain("formatted")`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def data_files(folder: Path) -> set[Path]:
+    """The files under ``folder`` that a reader sees, relative to it."""
+    files = (path.relative_to(folder) for path in folder.rglob("*") if path.is_file())
+    return {path for path in files if not any(part.startswith(("_", ".")) for part in path.parts)}
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, with instants as zoneless UTC."""
     return [
@@ -54,7 +86,7 @@ def _comparable(value):
 
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that the last digits of a float cannot reorder different rows."""
-    exact = [repr(value) for value in row if not isinstance(value, float)]
+    exact = ["" if isinstance(value, float) else repr(value) for value in row]
     return exact, [(math.isnan(value), 0 if math.isnan(value) else value) for value in row if isinstance(value, float)]
 
 

@@ -3,7 +3,7 @@
 import pytest
 
 from spikewatch.plans.catalogue import named_queries, sql_statements
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 LISTED_IN_ORDER = {
     "service_summary",
@@ -15,11 +15,20 @@ LISTED_IN_ORDER = {
 }
 
 
-def check(spark, name, data_dir):
-    result = named_queries()[name](spark, str(data_dir))
+@pytest.mark.parametrize("archive", ["sample_archive", "hostile_archive", "empty_archive"])
+@pytest.mark.parametrize("name", sql_statements())
+def test_query_matches_its_statement(spark, request, name, archive):
+    data_dir = request.getfixturevalue(archive)
+    result = named_queries()[name](spark, data_dir)
     assert_matches_sql(result, sql_statements()[name], data_dir, ordered=name in LISTED_IN_ORDER)
+    plan = plan_of(result)
+    assert not any(step in plan for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
 
 
-@pytest.mark.parametrize("name", sql_statements())
-def test_on_sample_archive(spark, data_root, name):
-    check(spark, name, data_root / "sf0.01")
+@pytest.mark.parametrize("name", sorted(named_queries().keys() - sql_statements().keys()))
+def test_query_without_a_statement_has_no_rows_for_an_empty_archive(spark, empty_archive, name):
+    assert named_queries()[name](spark, empty_archive).collect() == []
+
+
+def test_every_query_says_what_it_is_for():
+    assert all(query.__doc__ for query in named_queries().values())
