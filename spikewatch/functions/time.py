@@ -1,5 +1,7 @@
 """Reading and bucketing instants, always in UTC."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,11 +17,28 @@ _ZONE = r"(?:Z|[+-]\d{2}:\d{2})"
 def parse_timestamp(text: Column) -> Column:
     """The instant of an ISO 8601 date and time (UTC if it names no zone); null for anything else.
 
-    Spark's cast alone is too lenient: it would read "2025" or "23:04" as instants too.
+    Spark's cast checks digits and calendar, but alone it would also read "2025" or "23:04".
+    """
+    zoned = (
+        F.when(_has_usual_shape(text), F.concat(F.substring(text, 1, 26), F.lit("Z")))
+        .when(text.rlike(rf"{_DATE_AND_TIME}{_ZONE}\z"), text)
+        .when(text.rlike(rf"{_DATE_AND_TIME}\z"), F.concat(text, F.lit("Z")))
+    )
+    return zoned.try_cast("timestamp")
+
+
+def _has_usual_shape(text: Column) -> Column:
+    """Spots ``2025-03-11T23:04:37.157553+00:00`` at a fraction of the cost of a regular expression.
+
+    With these characters in place, the cast can only succeed if every field has its full width.
     """
-    # Most producers write +00:00, and Spark reads the equivalent Z much faster.
-    with_zone = F.when(text.rlike(rf"{_DATE_AND_TIME}{_ZONE}\z"), F.replace(text, F.lit("+00:00"), F.lit("Z")))
-    return with_zone.when(text.rlike(rf"{_DATE_AND_TIME}\z"), F.concat(text, F.lit("Z"))).try_cast("timestamp")
+    return (
+        (F.octet_length(text) == 32)
+        & text.endswith("+00:00")
+        & (F.substring(text, 5, 1) == "-")
+        & (F.substring(text, 20, 1) == ".")
+        & F.substring(text, 26, 1).isin(*string.digits)
+    )
 
 
 def floor_time(instant: Column | str, seconds: int) -> Column:

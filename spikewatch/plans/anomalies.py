@@ -117,7 +117,8 @@ def stream_anomaly_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     archive, workspace = Archive(spark, data_dir), new_workspace(spark, "scoring")
     model_dir, table = f"{workspace}/model", f"{workspace}/table"
     if train_model(archive.events(), model_dir):
-        supervise(start_anomaly_scoring(archive.record_stream(), model_dir, table, f"{workspace}/checkpoint"))
+        records = archive.record_stream().drop("received_at", "log_level", "message")
+        supervise(start_anomaly_scoring(records, model_dir, table, f"{workspace}/checkpoint"))
     return read_table(
         spark,
         table,

@@ -47,18 +47,26 @@ def read_events(
     if displaced or any(name.startswith(f"{EVENT_PARTITIONS[0]}=") for name in files.names(path)):
         events = _with_own_names(events, services)
     else:
-        events = with_derived_columns(events)
+        events = with_derived_columns(_on_dates(events, first_date, last_date))
 
-    day, instant = F.col("date"), F.col("event_time")
     if services is not None:
         events = events.where(F.col("service_name").isin(*services))
     if first_date:
-        events = events.where((day >= first_date) & (instant >= datetime.combine(first_date, time.min, timezone.utc)))
+        events = events.where(F.col("date") >= first_date)
     if last_date:
-        events = events.where((day <= last_date) & (instant <= datetime.combine(last_date, time.max, timezone.utc)))
+        events = events.where(F.col("date") <= last_date)
     return events.select(*EVENT_COLUMNS)
 
 
+def _on_dates(export: DataFrame, first_date: date | None, last_date: date | None) -> DataFrame:
+    """The date limits as limits on ``event_time``, which unlike a derived date reach the scan."""
+    if first_date:
+        export = export.where(F.col("event_time") >= datetime.combine(first_date, time.min, timezone.utc))
+    if last_date:
+        export = export.where(F.col("event_time") <= datetime.combine(last_date, time.max, timezone.utc))
+    return export
+
+
 def _with_own_names(stored: DataFrame, services: Sequence[str] | None) -> DataFrame:
     """The partitions that can hold ``services``, with every event under the name that it was logged with."""
     folder = F.col("service_name")

@@ -2,7 +2,9 @@
 
 import json
 import math
+import os
 import random
+import uuid
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -78,6 +80,18 @@ def log_file(name: str, texts: list[str], landed_at: datetime = START) -> list[d
     ]
 
 
+def deliver(folder: str, content: list[dict | str], suffix: str = ".jsonl", landed_at: datetime | None = None) -> str:
+    """Add a file of events and literal lines to a watched folder, as a producer does, and return its name."""
+    name = f"log_{uuid.uuid4().hex}{suffix}"
+    hidden = Path(folder, f".{name}")
+    hidden.parent.mkdir(exist_ok=True)
+    hidden.write_text("".join(f"{item if isinstance(item, str) else line(item)}\n" for item in content))
+    if landed_at:
+        os.utime(hidden, (landed_at.replace(tzinfo=timezone.utc).timestamp(),) * 2)
+    hidden.rename(Path(folder, name))
+    return name
+
+
 def alert(number: int, service="shop", events=10, errors=5, delay_seconds=70.0) -> dict:
     return {
         "alert_type": "error_spike",

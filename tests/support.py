@@ -1,14 +1,18 @@
 """A session for the tests, and comparison of Spark results with DuckDB's."""
 
 import io
+import itertools
 import math
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from spikewatch.session import build_session
@@ -51,6 +55,33 @@ def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+class Outage(Exception):
+    """A failure that a test brings about."""
+
+
+@contextmanager
+def failing(owner: object, name: str, after_calls: int = 0) -> Iterator[None]:
+    """Make a function raise once it has served ``after_calls``, and expect the block to fail of that."""
+    original, calls = getattr(owner, name), itertools.count()
+
+    def unreliable(*args, **kwargs):
+        if next(calls) >= after_calls:
+            raise Outage("planned outage")
+        return original(*args, **kwargs)
+
+    with mock.patch.object(owner, name, unreliable):
+        with pytest.raises((Outage, StreamingQueryException), match="planned outage"):
+            yield
+
+
+def forget_last_commit(checkpoint: str) -> None:
+    """Leave a test's checkpoint as if the query had died just before committing its last batch."""
+    commits = Path(checkpoint, "commits")
+    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan, as ``explain("formatted")`` prints it."""
     with redirect_stdout(io.StringIO()) as printed:
