@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from spikewatch.functions.measures import LOG_LEVELS, latency, sums
 from spikewatch.functions.time import MINUTE, floor_time
 from spikewatch.operators.enrich import enrich
+from spikewatch.operators.joins import join_null_safe
 from spikewatch.operators.json_lines import FINISHED_SUFFIX, STAGING_SUFFIX
 from spikewatch.operators.ordering import with_max_before, with_position, with_sum_before
 from spikewatch.scratch import checkpointed
@@ -81,7 +82,7 @@ def log_file_audit(lines: DataFrame) -> DataFrame:
 
     originals = finished.groupBy("digest").agg(F.min(name).alias("original"))
     resent = name != F.col("original")
-    finished_status = finished.join(originals, "digest").select(
+    finished_status = join_null_safe(finished, originals, ["digest"]).select(
         name,
         "line_count",
         F.when(resent, "resent").otherwise("ok").alias("status"),

@@ -11,7 +11,10 @@ _FIELD_BYTES = 8
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys`` with null matching null. The key columns of the result are those of ``left``."""
+    """Join on ``keys`` with null matching null. The key columns of the result are those of ``left``.
+
+    An aggregated side is shuffled anew for such a join, which lets adaptive execution split hot keys.
+    """
     aliases = {key: f"_right_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())

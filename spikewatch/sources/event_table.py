@@ -42,12 +42,13 @@ def read_events(
     """
     files = Files(spark)
     events = read_table(spark, path, STORED_SCHEMA)
-    if displaced := FileSwap(files, path).displaced():
-        events = events.unionByName(read_table(spark, displaced, STORED_SCHEMA))
-    if displaced or any(name.startswith(f"{EVENT_PARTITIONS[0]}=") for name in files.names(path)):
-        events = _with_own_names(events, services)
-    else:
+    first_entry = next(files.names(path), None)
+    if first_entry and not first_entry.startswith(f"{EVENT_PARTITIONS[0]}="):
         events = with_derived_columns(_on_dates(events, first_date, last_date))
+    else:
+        if displaced := FileSwap(files, path).displaced():
+            events = events.unionByName(read_table(spark, displaced, STORED_SCHEMA))
+        events = _with_own_names(events, services)
 
     if services is not None:
         events = events.where(F.col("service_name").isin(*services))
