@@ -1,6 +1,7 @@
 """The command line: ``python -m spikewatch COMMAND``, or the same through ``spark-submit``."""
 
 import argparse
+import time
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
@@ -87,6 +88,8 @@ _RECORDS = _option("--records", required=True, help="Parquet table of log record
 _OUT = _option("--out", required=True, help="folder to write")
 _RESULT = _option("--out", help="write the result to this new folder instead of printing its first rows")
 _ALLOWANCE = _option("--allowance-seconds", type=int, default=ALLOWANCE_SECONDS, help="how long a minute stays open")
+_AHEAD = _option("--max-ahead-seconds", type=int, help="keep events dated further ahead out of the windows")
+_REPEAT = _option("--repeat-seconds", type=float, help="run again after this pause, until interrupted")
 _ONCE = _option("--once", action="store_true", help="take the files that have arrived, then end")
 _THRESHOLD = _option("--error-threshold", type=float, default=spikes.ERROR_THRESHOLD, help="error rate that alerts")
 _K = _option("--k", type=int, default=CLUSTERS, help="number of clusters")
@@ -122,6 +125,7 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     _option("--metrics", help="also keep the live metrics in this table"),
     _THRESHOLD,
     _ALLOWANCE,
+    _AHEAD,
     _option("--trigger-seconds", type=float, default=INGEST_SECONDS, help="between intakes of the event table"),
     _option("--metrics-seconds", type=float, default=METRICS_SECONDS, help="between intakes of metrics and alerts"),
     _option("--files-per-intake", type=int, help="default: 20, or all with --once"),
@@ -138,6 +142,7 @@ def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
         metrics_table=args.metrics,
         threshold=args.error_threshold,
         allowance_seconds=args.allowance_seconds,
+        max_ahead_seconds=args.max_ahead_seconds,
         trigger_seconds=args.trigger_seconds,
         metrics_seconds=args.metrics_seconds,
         files_per_intake=args.files_per_intake,
@@ -157,6 +162,7 @@ def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     _option("--model-dir", help="folder of the saved model, for anomaly-scores"),
     _THRESHOLD,
     _ALLOWANCE,
+    _AHEAD,
     _option("--trigger-seconds", type=float, default=METRICS_SECONDS, help="between intakes"),
     _option("--files-per-intake", type=int, help="default: all that have arrived"),
     _ONCE,
@@ -172,16 +178,24 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
         model_dir=args.model_dir,
         threshold=args.error_threshold,
         allowance_seconds=args.allowance_seconds,
+        max_ahead_seconds=args.max_ahead_seconds,
         files_per_intake=args.files_per_intake,
         every=None if args.once else args.trigger_seconds,
     )
     supervise(start_watch(spark, settings))
 
 
-@_command("report", _EVENTS, _option("--report-out", required=True, help="folder, or 'none' to only print"), _K)
+@_command(
+    "report",
+    _EVENTS,
+    _option("--report-out", required=True, help="folder, or 'none' to only print"),
+    _K,
+    *_DATES,
+    _REPEAT,
+)
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print and write the service summary, noisy hosts, hourly trend and anomalies."""
-    run_report(spark, args.events, args.report_out, args.k)
+    run_report(spark, args.events, args.report_out, args.k, args.first_date, args.last_date)
 
 
 @_command(
@@ -191,10 +205,12 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     _OUT,
     _SERVICES,
     _option("--k", type=int, default=CLUSTERS, choices=OFFERED_KS, help="number of clusters"),
+    *_DATES,
+    _REPEAT,
 )
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the tables that a dashboard draws."""
-    refresh_dashboard(spark, args.events, args.alerts, args.out, args.services, args.k)
+    refresh_dashboard(spark, args.events, args.alerts, args.out, args.services, args.k, args.first_date, args.last_date)
 
 
 @_command("publish", _RECORDS, _INPUT)
@@ -315,7 +331,7 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     commands = parser.add_subparsers(dest="command", required=True)
     for name, (handler, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
-        command.set_defaults(handler=handler)
+        command.set_defaults(handler=handler, repeat_seconds=None)
         for flags, settings in options:
             command.add_argument(*flags, **settings)
     return parser.parse_args(arguments)
@@ -327,5 +343,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         spark.sparkContext.setLogLevel("WARN")
         try:
             args.handler(spark, args)
+            while args.repeat_seconds is not None:
+                time.sleep(args.repeat_seconds)
+                args.handler(spark, args)
         except KeyboardInterrupt:
             raise SystemExit("Interrupted. Run the same command again to resume.") from None

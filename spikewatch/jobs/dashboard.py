@@ -1,6 +1,7 @@
 """The dashboard job: every table that a dashboard draws, small enough for any front end to load."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,15 +32,17 @@ def refresh_dashboard(
     output_dir: str,
     services: Sequence[str] | None = None,
     k: int = kmeans.CLUSTERS,
+    first_date: date | None = None,
+    last_date: date | None = None,
 ) -> None:
     """Replace the dashboard's tables under ``output_dir``, for the picked ``services`` or all named ones.
 
-    ``service_list`` and ``alerts`` always cover every service. ``clusters``, ``anomalies`` and
+    ``service_list`` and ``alerts`` always cover every service and date. ``clusters``, ``anomalies`` and
     ``density``, the scatter plot's grid, have no rows when there are too few events for a model.
     """
     if k not in OFFERED_KS:
         raise ValueError(f"k must be from {OFFERED_KS[0]} to {OFFERED_KS[-1]}, not {k}")
-    picked = read_events(spark, event_table, services).where(F.col("service_name").isNotNull())
+    picked = read_events(spark, event_table, services, first_date, last_date).where(F.col("service_name").isNotNull())
 
     def write_summary(table: str, rows: DataFrame, *order) -> None:
         replace_with_one_file(rows, f"{output_dir}/{table}", order)

@@ -9,6 +9,7 @@ from spikewatch.operators.json_lines import decode_lines, events_from_lines
 from spikewatch.operators.lateness import ALLOWANCE_SECONDS
 from spikewatch.operators.spikes import ERROR_THRESHOLD
 from spikewatch.schemas import PROFILE_SCHEMA
+from spikewatch.sources.files import Files
 from spikewatch.sources.log_files import stream_lines
 from spikewatch.streaming import alerts, hosts, ingest, metrics, scoring
 from spikewatch.streaming.control import watermarked
@@ -42,15 +43,17 @@ class WatchSettings:
     model_dir: str | None = None
     threshold: float = ERROR_THRESHOLD
     allowance_seconds: int = ALLOWANCE_SECONDS
+    max_ahead_seconds: int | None = None
     files_per_intake: int | None = None
     every: float | None = None
 
 
 def start_watch(spark: SparkSession, settings: WatchSettings) -> StreamingQuery:
     """Start the chosen output. A rerun on the same checkpoint resumes it."""
+    Files(spark).make_folder(settings.input_dir)
     lines = stream_lines(spark, settings.input_dir, settings.files_per_intake)
     events = events_from_lines(lines)
-    timely = watermarked(events, settings.allowance_seconds)
+    timely = watermarked(events, settings.allowance_seconds, settings.max_ahead_seconds)
     target = {"table": settings.table, "checkpoint": settings.checkpoint, "every": settings.every}
     match settings.output:
         case "closed-windows":

@@ -14,7 +14,7 @@ from spikewatch.sources.event_table import read_events
 from spikewatch.sources.tables import read_alerts, read_table
 from spikewatch.streaming import alerts, hosts, ingest, metrics
 from spikewatch.streaming.control import supervise, watermarked
-from spikewatch.streaming.replay import replay_in_deliveries
+from spikewatch.streaming.replay import replay_record_deliveries
 
 # One of the start_* functions, called with its stream, table and checkpoint.
 Output = Callable[..., StreamingQuery]
@@ -40,9 +40,8 @@ def _run_on_deliveries(
 ) -> str:
     """Stream the records an hour of arrivals at a time, and return the path of the written table."""
     workspace = new_workspace(archive.spark, "stream")
-    replay_in_deliveries(
+    replay_record_deliveries(
         archive.records().drop(*unused),
-        "received_at",
         lambda records: start(prepare(records), f"{workspace}/table", f"{workspace}/checkpoint", every=0),
     )
     return f"{workspace}/table"

@@ -4,44 +4,97 @@ Every ``start_*`` function of this package takes ``every``: the seconds between
 query that runs until it is stopped, or ``None`` to process what has arrived and then end.
 """
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from spikewatch.functions.time import add_seconds
 from spikewatch.operators.lateness import ALLOWANCE_SECONDS
 from spikewatch.scratch import cached
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# Windowed state is a row per key and open window, and each of its partitions writes files in every batch.
+MAX_STATE_PARTITIONS = 32
+
+_STREAM_SETTINGS = {
+    # Unlike the legacy INT96 encoding, this one has statistics that time filters can use.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A batch is cached for moments, and compressing it would cost as much as parsing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # A backlog holds many minutes. They should still be aggregated by hashing, not by sorting every event.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+}
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _POLL_SECONDS = 0.2
 
+_starting = threading.Lock()
 
-def watermarked(events: DataFrame, allowance_seconds: int = ALLOWANCE_SECONDS) -> DataFrame:
-    """Close each window once an event ``allowance_seconds`` past its end has been seen."""
+
+def watermarked(
+    events: DataFrame, allowance_seconds: int = ALLOWANCE_SECONDS, max_ahead_seconds: int | None = None
+) -> DataFrame:
+    """Close each window once an event ``allowance_seconds`` past its end has been seen.
+
+    One event dated next year would so make all others late. With ``max_ahead_seconds``, events
+    further ahead of the clock than that are left out.
+    """
+    if max_ahead_seconds is not None:
+        events = events.where(F.col("event_time") <= add_seconds(F.current_timestamp(), max_ahead_seconds))
     return events.withWatermark("event_time", f"{allowance_seconds} seconds")
 
 
-def _start(writer: DataStreamWriter, name: str, checkpoint: str, every: float | None) -> StreamingQuery:
-    trigger = {"availableNow": True} if every is None else {"processingTime": f"{every} seconds"}
-    return writer.queryName(name).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+def start_stateless(
+    rows: DataFrame, name: str, sink: str | BatchHandler, checkpoint: str, every: float | None
+) -> StreamingQuery:
+    """Send ``rows`` to ``sink``: a function of each micro-batch, or a Parquet table that nothing else writes."""
+    return _start(rows, name, sink, checkpoint, every, "append", _STREAM_SETTINGS)
 
 
-def start_file_sink(rows: DataFrame, name: str, table: str, checkpoint: str, every: float | None) -> StreamingQuery:
-    """Append ``rows`` exactly once to a Parquet table that only this query writes."""
-    return _start(rows.writeStream.format("parquet").option("path", table), name, checkpoint, every)
+def start_windowed(
+    windows: DataFrame, name: str, sink: str | BatchHandler, checkpoint: str, every: float | None, mode: str = "append"
+) -> StreamingQuery:
+    """Send a windowed aggregate to ``sink``: each row once it has closed, or in ``update`` mode as it changes."""
+    partitions = min(int(windows.sparkSession.conf.get(_SHUFFLE_PARTITIONS)), MAX_STATE_PARTITIONS)
+    settings = _STREAM_SETTINGS | {_SHUFFLE_PARTITIONS: str(partitions)}
+    return _start(windows, name, sink, checkpoint, every, mode, settings)
 
 
-def start_batches(
+def _start(
     rows: DataFrame,
     name: str,
-    handle: BatchHandler,
+    sink: str | BatchHandler,
     checkpoint: str,
     every: float | None,
-    output_mode: str = "append",
+    mode: str,
+    settings: Mapping[str, str],
 ) -> StreamingQuery:
-    """Pass each micro-batch of ``rows`` to ``handle``, with its number."""
-    return _start(rows.writeStream.outputMode(output_mode).foreachBatch(handle), name, checkpoint, every)
+    trigger = {"availableNow": True} if every is None else {"processingTime": f"{every} seconds"}
+    writer = rows.writeStream.queryName(name).outputMode(mode).trigger(**trigger)
+    writer = writer.foreachBatch(sink) if callable(sink) else writer.format("parquet").option("path", sink)
+    with _own_settings(rows.sparkSession, settings):
+        return writer.start(checkpointLocation=checkpoint)
+
+
+@contextmanager
+def _own_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so the session can then have its own back."""
+    with _starting:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def on_cached_batch(handle: BatchHandler) -> BatchHandler:

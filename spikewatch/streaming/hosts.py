@@ -9,7 +9,7 @@ from spikewatch.functions.time import floor_time, seconds_between
 from spikewatch.operators.hosts import TOP_HOSTS, noisiest_per_window
 from spikewatch.scratch import cached
 from spikewatch.sources.tables import read_table
-from spikewatch.streaming.control import start_batches
+from spikewatch.streaming.control import start_stateless, start_windowed
 from spikewatch.streaming.sinks import AppendSink, CarriedTable
 
 RANKING_SCHEMA = "window_start timestamp, position int, host string, service_name string, events bigint, errors bigint"
@@ -40,7 +40,7 @@ def start_noisy_hosts(
     def rank(closed: DataFrame, batch_id: int) -> None:
         append(noisiest_per_window(closed, top), batch_id)
 
-    return start_batches(counts, "noisy_hosts", rank, checkpoint, every)
+    return start_windowed(counts, "noisy_hosts", rank, checkpoint, every)
 
 
 def start_silent_hosts(
@@ -75,7 +75,7 @@ def start_silent_hosts(
             append(notices.where(F.col("host") != ""), batch_id)
             last_arrivals.save(hosts.drop("known"), batch_id)
 
-    return start_batches(records.select("host", "received_at"), "silent_hosts", watch, checkpoint, every)
+    return start_stateless(records.select("host", "received_at"), "silent_hosts", watch, checkpoint, every)
 
 
 def _ended_silences(timeline: DataFrame, seconds: int) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spikewatch.anomaly.features import measured_rows
 from spikewatch.anomaly.model import load_model
-from spikewatch.streaming.control import start_file_sink
+from spikewatch.streaming.control import start_stateless
 
 
 def start_anomaly_scoring(
@@ -18,4 +18,4 @@ def start_anomaly_scoring(
     model = load_model(records.sparkSession, model_dir)
     if not model:
         raise FileNotFoundError(f"No anomaly model has been saved at {model_dir}")
-    return start_file_sink(model.score(measured_rows(records)), "anomaly_scoring", table, checkpoint, every)
+    return start_stateless(model.score(measured_rows(records)), "anomaly_scoring", table, checkpoint, every)

@@ -121,10 +121,12 @@ def events_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
 
 
 def write_archive(folder: Path, **tables: list[dict]) -> str:
-    """Write an archive whose other tables are empty."""
-    folder.mkdir(exist_ok=True)
+    """Write an archive whose other tables are empty. Each table is a folder of two files."""
     for name in SCHEMAS:
-        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+        (folder / f"{name}.parquet").mkdir(parents=True)
+        for part in (0, 1):
+            rows = arrow_table(name, tables.get(name, [])[part::2])
+            pq.write_table(rows, folder / f"{name}.parquet" / f"part-{part}.parquet")
     return str(folder)
 
 

@@ -140,7 +140,8 @@ def open_archive(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with the archive's tables as views."""
     connection = duckdb.connect()
     for table in TABLES:
-        connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        path = Path(data_dir, f"{table}.parquet")
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
     return connection
 
 

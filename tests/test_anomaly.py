@@ -221,7 +221,7 @@ def test_a_model_needs_five_rows_per_cluster(spark, capsys):
 
 def test_equal_rows_make_one_cluster(spark):
     model = kmeans.fit(events_frame(spark, [event(ms=0.1)] * 30))
-    assert [(cluster.row_count, cluster.is_outlier) for cluster in model.clusters] == [(30, True), (0, False), (0, False)]
+    assert [cluster.row_count for cluster in model.clusters] == [30, 0, 0] and model.outlier.cluster == 0
 
 
 def test_no_cluster_stays_empty_when_one_far_point_dwarfs_the_rest(spark):

@@ -18,7 +18,7 @@ from spikewatch.jobs.report import ANOMALIES, HOURLY_TREND, NOISY_HOSTS, SERVICE
 from spikewatch.schemas import ALERT_COLUMNS
 from spikewatch.sources.event_table import append_events, read_events
 from spikewatch.sources.tables import read_alerts
-from tests.samples import alert, at, event, events_frame, line, log_file, minute, record, table
+from tests.samples import alert, at, event, events_frame, line, log_file, record, table
 from tests.support import bag_of, data_files, failing, rows_of
 
 DAY = 24 * 60

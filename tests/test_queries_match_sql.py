@@ -1,5 +1,8 @@
 """Every named query that SQL can state gives the rows, names and types of its DuckDB statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+
 import pytest
 
 from spikewatch.plans.catalogue import named_queries, sql_statements
@@ -13,16 +16,24 @@ LISTED_IN_ORDER = {
     "service_list",
     "minute_trend_filled",
 }
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("archive", ["sample_archive", "hostile_archive", "empty_archive"])
 @pytest.mark.parametrize("name", sql_statements())
-def test_query_matches_its_statement(spark, request, name, archive):
-    data_dir = request.getfixturevalue(archive)
-    result = named_queries()[name](spark, data_dir)
-    assert_matches_sql(result, sql_statements()[name], data_dir, ordered=name in LISTED_IN_ORDER)
-    plan = plan_of(result)
-    assert not any(step in plan for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
+def test_query_matches_its_statement(spark, sample_archive, hostile_archive, empty_archive, subtests, name):
+    def check(data_dir: str) -> None:
+        result = named_queries()[name](spark.newSession(), data_dir)
+        assert_matches_sql(result, sql_statements()[name], data_dir, ordered=name in LISTED_IN_ORDER)
+        plan = plan_of(result)
+        assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+    # Small queries mostly wait for Spark to plan them, so the archives are taken side by side.
+    archives = {"sample": sample_archive, "hostile": hostile_archive, "empty": empty_archive}
+    with ThreadPoolExecutor() as pool:
+        checks = {label: pool.submit(check, data_dir) for label, data_dir in archives.items()}
+    for label, outcome in checks.items():
+        with subtests.test(archive=label):
+            outcome.result()
 
 
 @pytest.mark.parametrize("name", sorted(named_queries().keys() - sql_statements().keys()))
@@ -30,5 +41,6 @@ def test_query_without_a_statement_has_no_rows_for_an_empty_archive(spark, empty
     assert named_queries()[name](spark, empty_archive).collect() == []
 
 
-def test_every_query_says_what_it_is_for():
-    assert all(query.__doc__ for query in named_queries().values())
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert not [name for name, query in named_queries().items() if not query.__doc__ or f"`{name}`" not in listing]

@@ -7,7 +7,7 @@ import pytest
 from spikewatch.jobs.training import train_model
 from spikewatch.jobs.watch import WatchSettings, start_watch
 from spikewatch.sources.event_table import read_events
-from spikewatch.streaming.control import supervise
+from spikewatch.streaming.control import MAX_STATE_PARTITIONS, supervise
 from spikewatch.streaming.hosts import read_silences
 from spikewatch.streaming.sinks import CarriedTable
 from tests.samples import at, deliver, event, events_frame, line, minute, write_archive
@@ -48,6 +48,17 @@ def test_an_event_counts_in_five_rolling_windows(watch, written):
     assert written("window_start", "window_end") == [(at(number), at(number + 5)) for number in range(-4, 1)]
 
 
+def test_state_takes_few_partitions_and_the_session_keeps_its_settings(spark, settings):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 4000)
+    before = session.conf.getAll
+    deliver(settings.input_dir, [event()])
+    query = start_watch(session, replace(settings, output="closed-windows"))
+    supervise(query)
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == MAX_STATE_PARTITIONS
+    assert session.conf.getAll == before
+
+
 def test_a_service_fires_once_across_restarts_gaps_and_a_redone_batch(watch, written, settings):
     watch("alert-transitions", minute(0, 1, 1) + minute(1, 1, 1) + minute(10, 1, 1))
     forget_last_commit(settings.checkpoint)
