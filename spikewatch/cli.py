@@ -1,6 +1,7 @@
 """The command line: ``python -m spikewatch COMMAND``, or the same through ``spark-submit``."""
 
 import argparse
+import signal
 import time
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
@@ -338,9 +339,12 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command in a session of its own."""
     args = parse_arguments(arguments)
     with build_session(f"spikewatch {args.command}") as spark:
         spark.sparkContext.setLogLevel("WARN")
+        # PySpark's handler calls the JVM in the middle of other calls. Ending the session cancels its jobs anyway.
+        signal.signal(signal.SIGINT, signal.default_int_handler)
         try:
             args.handler(spark, args)
             while args.repeat_seconds is not None:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from spikewatch.operators.joins import join_lookup
 from spikewatch.schemas import EVENT_PARTITIONS, columns_of
 from spikewatch.scratch import checkpointed
-from spikewatch.sources.event_table import STORED_SCHEMA, WRITE_OPTIONS
+from spikewatch.session import overridden
+from spikewatch.sources.event_table import STORED_SCHEMA, WRITE_SETTINGS
 from spikewatch.sources.file_swap import FileSwap
 from spikewatch.sources.files import Files
 from spikewatch.sources.tables import read_table, require_plain_table
@@ -35,24 +36,12 @@ def compact_event_table(spark: SparkSession, table: str, target_bytes: int = TAR
         .where(F.col("file_size") < target_bytes // 2)
     )
     plan = checkpointed(_bundles(small, target_bytes))
-    file_count, bundle_count, dates = plan.agg(
-        F.count("*"), F.count_if("opens_bundle"), F.collect_set("date")
-    ).first()
+    file_count = plan.count()
     if not file_count:
         return 0
 
-    # Bundles of one partition get successive tasks, so each becomes a file of its own.
-    task = F.pmod(F.hash(*EVENT_PARTITIONS) + F.col("bundle"), F.lit(bundle_count)).cast("int")
-    on_those_dates = small.where(F.col("date").isin(dates) | F.col("date").isNull())
-    (
-        join_lookup(on_those_dates, plan.select("file_path", task.alias("task")), ["file_path"])
-        .repartitionById(bundle_count, "task")
-        .select(*columns_of(STORED_SCHEMA))
-        .sortWithinPartitions(*EVENT_PARTITIONS, "event_time")
-        .write.options(**WRITE_OPTIONS)
-        .partitionBy(*EVENT_PARTITIONS)
-        .parquet(swap.incoming)
-    )
+    with overridden(spark, WRITE_SETTINGS):
+        _bundled_rows(small, plan).write.partitionBy(*EVENT_PARTITIONS).parquet(swap.incoming)
     _check_row_counts(plan, read_table(spark, swap.incoming, STORED_SCHEMA))
     names = plan.select(F.substring_index("file_path", "/", -len(EVENT_PARTITIONS) - 1))
     swap.commit(unquote(name) for (name,) in names.toLocalIterator())
@@ -78,6 +67,19 @@ def _bundles(small: DataFrame, target_bytes: int) -> DataFrame:
     )
 
 
+def _bundled_rows(small: DataFrame, plan: DataFrame) -> DataFrame:
+    """The rows of the planned files in time order. A partition's bundles get successive tasks, so a file each."""
+    bundle_count, dates = plan.agg(F.count_if("opens_bundle"), F.collect_set("date")).first()
+    task = F.pmod(F.hash(*EVENT_PARTITIONS) + F.col("bundle"), F.lit(bundle_count)).cast("int")
+    on_those_dates = small.where(F.col("date").isin(dates) | F.col("date").isNull())
+    return (
+        join_lookup(on_those_dates, plan.select("file_path", task.alias("task")), ["file_path"])
+        .repartitionById(bundle_count, "task")
+        .select(*columns_of(STORED_SCHEMA))
+        .sortWithinPartitions("event_time")
+    )
+
+
 def _check_row_counts(plan: DataFrame, rewritten: DataFrame) -> None:
     """Raise unless every partition's new files hold as many rows as the files they replace."""
     balance = plan.select(*EVENT_PARTITIONS, "rows").union(rewritten.select(*EVENT_PARTITIONS, F.lit(-1)))

@@ -3,12 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spikewatch.functions.time import seconds_between
+from spikewatch.functions.time import MICROS, MINUTE, seconds_between
 from spikewatch.operators.joins import join_null_safe
 from spikewatch.operators.ordering import with_sum_before
 from spikewatch.operators.percentiles import describe_groups, interpolated
 from spikewatch.operators.tally import tally
 from spikewatch.schemas import ALERT_COLUMNS, METRICS_KEY
+from spikewatch.scratch import checkpointed
+
+_BLOCK_SPLITS = 8
 
 
 def newest_first() -> list[Column]:
@@ -55,24 +58,22 @@ def incidents(alerts: DataFrame) -> DataFrame:
 def co_alerting_services(alerts: DataFrame) -> DataFrame:
     """Pairs of services that alert in the same minutes, with the Jaccard overlap of their minutes.
 
-    Alerts are never joined with alerts. Each minute is reduced to its line-up of services, which
-    cannot outgrow the service catalogue, and equal line-ups are counted together. Partners are read
-    off the distinct line-ups, so a long outage costs no more than a short one.
+    No minute is paired with another. Each service's minutes are packed into 64-bit masks first, and
+    one AND of two masks counts what they share, so a long outage costs little more than a short one.
     """
-    line_ups = tally(
-        alerts.where(F.col("service_name").isNotNull())
-        .groupBy("window_start")
-        .agg(F.sort_array(F.collect_set("service_name")).alias("services")),
-        "services",
-    )
-    members = line_ups.select(F.posexplode("services").alias("index", "service"), "services", "copies")
-    later_services = F.slice("services", F.col("index") + 2, F.size("services"))
+    masks = checkpointed(_minute_masks(alerts))
+    block = ["block", "offset", "salt"]
+    # The salt spreads a block in which very many services alert over several tasks.
+    left = masks.withColumn("salt", F.pmod(F.hash("service_name"), F.lit(_BLOCK_SPLITS))).alias("a")
+    right = masks.withColumn("salt", F.explode(F.lit(list(range(_BLOCK_SPLITS))))).alias("b")
+    in_common = F.bit_count(F.col("a.mask").bitwiseAND(F.col("b.mask")))
     shared = (
-        members.select(F.col("service").alias("service_a"), F.explode(later_services).alias("service_b"), "copies")
-        .groupBy("service_a", "service_b")
-        .agg(F.sum("copies").alias("shared_windows"))
+        left.join(right, block)
+        .where((F.col("a.service_name") < F.col("b.service_name")) & (in_common > 0))
+        .groupBy(F.col("a.service_name").alias("service_a"), F.col("b.service_name").alias("service_b"))
+        .agg(F.sum(in_common).alias("shared_windows"))
     )
-    own = tally(members, "service")
+    own = masks.groupBy("service_name").agg(F.sum(F.bit_count("mask")))
     either = F.col("windows_a") + F.col("windows_b") - F.col("shared_windows")
     return (
         shared.join(own.toDF("service_a", "windows_a"), "service_a")
@@ -82,6 +83,22 @@ def co_alerting_services(alerts: DataFrame) -> DataFrame:
     )
 
 
+def _minute_masks(alerts: DataFrame) -> DataFrame:
+    """Per service and ``block`` of 64 minutes, a bit per alerted minute. Unaligned windows get an ``offset``."""
+    minute = F.floor(F.unix_seconds("window_start") / MINUTE)
+    return (
+        alerts.where(F.col("service_name").isNotNull())
+        .select(
+            "service_name",
+            F.shiftright(minute, 6).alias("block"),
+            F.pmod(F.unix_micros("window_start"), F.lit(MINUTE * MICROS)).alias("offset"),
+            F.pmod(minute, F.lit(64)).cast("int").alias("bit"),
+        )
+        .groupBy("service_name", "block", "offset")
+        .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("mask"))
+    )
+
+
 def detection_delay(alerts: DataFrame) -> DataFrame:
     """Per service, how long after a minute's end it was first alerted, and how often again."""
     windows = alerts.groupBy(*METRICS_KEY).agg(

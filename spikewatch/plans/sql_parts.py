@@ -67,10 +67,9 @@ LINE_EVENTS = f"(SELECT * FROM {DECODED_LINES} WHERE intact AND event_time IS NO
 def with_mark(intake_seconds: int) -> str:
     """The events of ``log_records`` with ``mark``, the greatest event time of earlier intakes."""
     return f"""(
-        SELECT *, max(event_time) OVER (
-            ORDER BY epoch_us(received_at) // {intake_seconds * 1_000_000}
-            RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
-        FROM {RECORD_EVENTS})"""
+        WITH arrivals AS (SELECT *, epoch_us(received_at) // {intake_seconds * 10**6} AS intake FROM {RECORD_EVENTS}),
+        intakes AS (SELECT intake, max(event_time) AS newest FROM arrivals GROUP BY intake)
+        SELECT *, (SELECT max(newest) FROM intakes WHERE intakes.intake < arrivals.intake) AS mark FROM arrivals)"""
 
 
 DELIVERED_EVENTS = f"""(

@@ -1,4 +1,7 @@
-"""The Spark session that the command line uses. The library itself works in any session."""
+"""Session settings. The command line builds a tuned session; the library itself works in any."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
@@ -6,8 +9,6 @@ from pyspark.sql import SparkSession
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # The legacy INT96 encoding has no usable statistics, so time filters could skip nothing.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A day of one service's minutes should be aggregated by hashing, not by sorting every event.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # The monitor runs the same plans every few seconds; they should be compiled only once.
@@ -54,3 +55,19 @@ def build_session(app_name: str = "spikewatch", settings: dict[str, str] | None
     if single_machine and not conf.contains("spark.sql.shuffle.partitions"):
         spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
     return spark
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` for the length of a block, and then give the session its own back."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

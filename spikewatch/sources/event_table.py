@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from spikewatch.operators.enrich import with_derived_columns
 from spikewatch.schemas import EVENT_COLUMNS, EVENT_PARTITIONS, EVENT_SCHEMA
+from spikewatch.session import overridden
 from spikewatch.sources.file_swap import FileSwap
 from spikewatch.sources.files import Files
 from spikewatch.sources.tables import read_table, require_plain_table
@@ -24,8 +25,15 @@ STORED_SCHEMA = f"{EVENT_SCHEMA}, other_service_name string"
 # Escaping can triple a name, and file systems allow 255 bytes.
 _LONGEST_FOLDER_NAME = 80
 
-# Instants hardly ever repeat, so building dictionaries of them is wasted work.
-WRITE_OPTIONS = {f"parquet.enable.dictionary#{name}": "false" for name in ("timestamp", "event_time")}
+WRITE_SETTINGS = {
+    # Unlike the legacy INT96 encoding, this one has statistics that let time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task that has only a few partitions to write need not sort its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
+    # Instants hardly ever repeat, so building dictionaries of them is wasted work.
+    "parquet.enable.dictionary#timestamp": "false",
+    "parquet.enable.dictionary#event_time": "false",
+}
 
 
 def read_events(
@@ -97,4 +105,5 @@ def arranged_for_writing(events: DataFrame) -> DataFrame:
 def append_events(events: DataFrame, path: str) -> None:
     """Append enriched events to the table, creating it if need be. Existing files stay untouched."""
     require_plain_table(events.sparkSession, path)
-    arranged_for_writing(events).write.options(**WRITE_OPTIONS).parquet(path, "append", EVENT_PARTITIONS)
+    with overridden(events.sparkSession, WRITE_SETTINGS):
+        arranged_for_writing(events).write.mode("append").partitionBy(*EVENT_PARTITIONS).parquet(path)

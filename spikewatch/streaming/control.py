@@ -5,32 +5,32 @@ query that runs until it is stopped, or ``None`` to process what has arrived and
 """
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+import time
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spikewatch.functions.time import add_seconds
 from spikewatch.operators.lateness import ALLOWANCE_SECONDS
 from spikewatch.scratch import cached
+from spikewatch.session import overridden
+from spikewatch.sources.event_table import WRITE_SETTINGS
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 # Windowed state is a row per key and open window, and each of its partitions writes files in every batch.
 MAX_STATE_PARTITIONS = 32
 
-_STREAM_SETTINGS = {
-    # Unlike the legacy INT96 encoding, this one has statistics that time filters can use.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+_STREAM_SETTINGS = WRITE_SETTINGS | {
     # A batch is cached for moments, and compressing it would cost as much as parsing it.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # A backlog holds many minutes. They should still be aggregated by hashing, not by sorting every event.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_POLL_SECONDS = 0.2
+_POLL_SECONDS = 0.05
 
 _starting = threading.Lock()
 
@@ -76,27 +76,11 @@ def _start(
     trigger = {"availableNow": True} if every is None else {"processingTime": f"{every} seconds"}
     writer = rows.writeStream.queryName(name).outputMode(mode).trigger(**trigger)
     writer = writer.foreachBatch(sink) if callable(sink) else writer.format("parquet").option("path", sink)
-    with _own_settings(rows.sparkSession, settings):
+    # A query copies the session's settings as it starts, and keeps them.
+    with _starting, overridden(rows.sparkSession, settings):
         return writer.start(checkpointLocation=checkpoint)
 
 
-@contextmanager
-def _own_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so the session can then have its own back."""
-    with _starting:
-        before = {key: spark.conf.get(key, None) for key in settings}
-        try:
-            for key, value in settings.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
-
-
 def on_cached_batch(handle: BatchHandler) -> BatchHandler:
     """Make ``handle`` work on a batch that has been computed in full and cached, and skip empty ones.
 
@@ -117,7 +101,11 @@ def supervise(*queries: StreamingQuery) -> None:
     try:
         running = list(queries)
         while running:
-            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+            # An interrupt is clean while Python sleeps, but not while it waits for the JVM.
+            time.sleep(_POLL_SECONDS)
+            for ended in [query for query in running if not query.isActive]:
+                ended.awaitTermination()
+                running.remove(ended)
     finally:
         for query in queries:
             query.stop()

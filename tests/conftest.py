@@ -4,8 +4,9 @@ from pathlib import Path
 import pytest
 
 from spikewatch.operators import joins
+from spikewatch.session import overridden
 from tests.samples import hostile_tables, write_archive
-from tests.support import settings, start_session
+from tests.support import start_session
 
 
 @pytest.fixture(scope="session")
@@ -39,5 +40,5 @@ def as_if_large(spark, monkeypatch):
     """Take the routes of large data: nothing is broadcast, and small partitions are not merged."""
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
     large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, large):
+    with overridden(spark, large):
         yield

@@ -42,19 +42,6 @@ def start_session(shared_folder: Path) -> SparkSession:
     return spark
 
 
-@contextmanager
-def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in changed}
-    try:
-        for key, value in changed.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 class Outage(Exception):
     """A failure that a test brings about."""
 

@@ -9,7 +9,8 @@ from spikewatch.operators import joins
 from spikewatch.operators.joins import join_lookup
 from spikewatch.operators.ordering import with_max_before, with_position, with_sum_before
 from spikewatch.scratch import checkpointed
-from tests.support import plan_of, rows_of, settings
+from spikewatch.session import overridden
+from tests.support import plan_of, rows_of
 
 VALUES = [None] * 150 + random.Random(2).choices([None, *range(1000)], k=350)
 
@@ -41,7 +42,7 @@ def test_a_hot_group_is_numbered_by_several_tasks(spark, as_if_large):
 def test_a_lookup_is_broadcast_only_while_it_fits(spark, monkeypatch):
     rows = spark.createDataFrame([("a",), (None,), ("",)], "key string")
     lookup = checkpointed(spark.createDataFrame([("a", "x" * 1000), (None, "y")], "key string, text string"))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         for limit, broadcast in ((2000, True), (1000, False)):
             monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
             joined = join_lookup(rows, lookup, ["key"])
