@@ -237,10 +237,11 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
     append_events(read_events(spark, args.source), args.events)
 
 
-@_command("compact", _EVENTS, _option("--target-mb", type=int, default=TARGET_FILE_BYTES // _MEGABYTE))
+@_command("compact", _EVENTS, _option("--target-mb", type=int, default=TARGET_FILE_BYTES // _MEGABYTE), *_DATES)
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the event table's small files."""
-    print(f"{compact_event_table(spark, args.events, args.target_mb * _MEGABYTE)} files merged")
+    merged = compact_event_table(spark, args.events, args.target_mb * _MEGABYTE, args.first_date, args.last_date)
+    print(f"{merged} files merged")
 
 
 @_command("merge", _RECORDS, _EVENTS, _option("--quarantine", required=True, help="table of rejected records"))

@@ -1,5 +1,6 @@
 """Compaction: the many small files that streaming leaves in the event table become few large ones."""
 
+from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,32 +10,35 @@ from spikewatch.operators.joins import join_lookup
 from spikewatch.schemas import EVENT_PARTITIONS, columns_of
 from spikewatch.scratch import checkpointed
 from spikewatch.session import overridden
-from spikewatch.sources.event_table import STORED_SCHEMA, WRITE_SETTINGS
+from spikewatch.sources.event_table import STORED_SCHEMA, WRITE_SETTINGS, read_stored
 from spikewatch.sources.file_swap import FileSwap
 from spikewatch.sources.files import Files
-from spikewatch.sources.tables import read_table, require_plain_table
+from spikewatch.sources.tables import require_plain_table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
-def compact_event_table(spark: SparkSession, table: str, target_bytes: int = TARGET_FILE_BYTES) -> int:
+def compact_event_table(
+    spark: SparkSession,
+    table: str,
+    target_bytes: int = TARGET_FILE_BYTES,
+    first_date: date | None = None,
+    last_date: date | None = None,
+) -> int:
     """Merge each partition's small files into files of about ``target_bytes``; return how many went.
 
     Files of half the target or more are not read. The monitor may keep running, but only one
     compaction may work on a table at a time. See :class:`FileSwap` for what a stop leaves behind.
     """
     require_plain_table(spark, table)
-    files = Files(spark)
-    if not files.exists(table):
-        return 0
-    swap = FileSwap(files, table)
+    swap = FileSwap(Files(spark), table)
     swap.settle()
+    stored = read_stored(spark, table, first_date, last_date)
+    if stored.isEmpty():
+        return 0
 
-    small = (
-        read_table(spark, table, STORED_SCHEMA)
-        .select("*", "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-        .where(F.col("file_size") < target_bytes // 2)
-    )
+    origin = ["_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"]
+    small = stored.select("*", *origin).where(F.col("file_size") < target_bytes // 2)
     plan = checkpointed(_bundles(small, target_bytes))
     file_count = plan.count()
     if not file_count:
@@ -42,7 +46,7 @@ def compact_event_table(spark: SparkSession, table: str, target_bytes: int = TAR
 
     with overridden(spark, WRITE_SETTINGS):
         _bundled_rows(small, plan).write.partitionBy(*EVENT_PARTITIONS).parquet(swap.incoming)
-    _check_row_counts(plan, read_table(spark, swap.incoming, STORED_SCHEMA))
+    _check_row_counts(plan, read_stored(spark, swap.incoming))
     names = plan.select(F.substring_index("file_path", "/", -len(EVENT_PARTITIONS) - 1))
     swap.commit(unquote(name) for (name,) in names.toLocalIterator())
     return file_count
@@ -69,9 +73,10 @@ def _bundles(small: DataFrame, target_bytes: int) -> DataFrame:
 
 def _bundled_rows(small: DataFrame, plan: DataFrame) -> DataFrame:
     """The rows of the planned files in time order. A partition's bundles get successive tasks, so a file each."""
-    bundle_count, dates = plan.agg(F.count_if("opens_bundle"), F.collect_set("date")).first()
+    day = F.unix_date("date")
+    bundle_count, days = plan.agg(F.count_if("opens_bundle"), F.collect_set(day)).first()
     task = F.pmod(F.hash(*EVENT_PARTITIONS) + F.col("bundle"), F.lit(bundle_count)).cast("int")
-    on_those_dates = small.where(F.col("date").isin(dates) | F.col("date").isNull())
+    on_those_dates = small.where(day.isin(days) | day.isNull())
     return (
         join_lookup(on_those_dates, plan.select("file_path", task.alias("task")), ["file_path"])
         .repartitionById(bundle_count, "task")

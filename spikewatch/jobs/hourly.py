@@ -49,7 +49,7 @@ class HourlyReport:
         )
         with cached(share):
             replace_partitions(share, self._shares, "date", "increment")
-            dates = share.agg(F.collect_set("date")).first()[0]
+            dates = share.agg(F.collect_set(F.col("date").cast("string"))).first()[0]
         report = (
             read_partitions(self.spark, self._shares, _SHARE_SCHEMA, "date", dates)
             .groupBy(*_KEY)

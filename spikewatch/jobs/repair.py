@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from spikewatch.operators.enrich import accepted, rejected, screen_records
 from spikewatch.operators.json_lines import rejected_lines
-from spikewatch.operators.repeats import unseen_events
 from spikewatch.operators.spikes import ERROR_THRESHOLD, error_spikes, events_in_spikes
 from spikewatch.operators.trends import window_metrics
 from spikewatch.schemas import METRICS_KEY
-from spikewatch.sources.event_table import append_events, read_events
+from spikewatch.sources.event_table import append_events
+from spikewatch.sources.known_events import unseen_events
 from spikewatch.sources.tables import append_missing, read_alerts
 
 
@@ -26,7 +26,7 @@ def merge_records(records: DataFrame, event_table: str, quarantine: str) -> None
     Records that are not events go to ``quarantine`` as they came, with the reason.
     """
     screened = screen_records(records)
-    append_events(unseen_events(accepted(screened), read_events(records.sparkSession, event_table)), event_table)
+    append_events(unseen_events(accepted(screened), event_table), event_table)
     append_missing(rejected(screened).select(*records.columns, "reason"), quarantine, records.columns)
 
 

@@ -1,6 +1,7 @@
-"""Checks on what producers deliver: whole files, and the fields of single records."""
+"""Checks on what producers deliver: whole files, repeats, and the fields of single records."""
 
 import re
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -13,6 +14,8 @@ from spikewatch.operators.enrich import enrich
 from spikewatch.operators.joins import join_null_safe
 from spikewatch.operators.json_lines import FINISHED_SUFFIX, STAGING_SUFFIX
 from spikewatch.operators.ordering import with_max_before, with_position, with_sum_before
+from spikewatch.operators.tally import tally
+from spikewatch.schemas import EVENT_IDENTITY, EVENT_PARTITIONS
 from spikewatch.scratch import checkpointed
 
 
@@ -41,6 +44,29 @@ def required_field_audit(records: DataFrame) -> DataFrame:
     )
 
 
+def repeat_audit(events: DataFrame) -> DataFrame:
+    """Per date and service, how many events and errors are only repeats, and the most copies of one event."""
+    # Only a 128-bit digest of each event is shuffled, however long its message.
+    digest = [F.xxhash64(F.lit(seed), *_null_marked(EVENT_IDENTITY)) for seed in (1, 2)]
+    copies, is_error = F.col("copies"), F.col("is_error")
+    return (
+        tally(events, *EVENT_PARTITIONS, is_error, *digest)
+        .groupBy(*EVENT_PARTITIONS)
+        .agg(
+            F.sum(copies).alias("events"),
+            F.sum(copies - 1).alias("repeated_events"),
+            F.sum(copies * is_error).alias("errors"),
+            F.sum((copies - 1) * is_error).alias("repeated_errors"),
+            F.max(copies).alias("most_copies"),
+        )
+    )
+
+
+def _null_marked(names: Sequence[str]) -> list[Column]:
+    """Spark's hashes skip nulls, which would make ``(null, "x")`` equal ``("x", null)``."""
+    return [part for name in names for part in (F.isnull(name), F.col(name))]
+
+
 def intake_backlog(lines: DataFrame, files_per_minute: int) -> DataFrame:
     """Per minute in which finished files landed: their number and size, and the ``waiting_files`` at its end.
 

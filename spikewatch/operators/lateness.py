@@ -30,6 +30,20 @@ def arrival_lag(events: DataFrame, allowance_seconds: int = ALLOWANCE_SECONDS) -
     )
 
 
+def host_clocks(events: DataFrame) -> DataFrame:
+    """Per host, the least and the median seconds from event to arrival.
+
+    No event arrives before it happens, so a negative median shows a clock that runs ahead and closes
+    minutes early for everyone. A slow network spares some events, so a high least lag suggests a
+    clock that runs behind.
+    """
+    lead = seconds_between("received_at", "event_time")
+    counts = {"events": F.lit(1), "early_events": lead > 0}
+    return describe_groups(events.where(F.col("host") != ""), ["host"], lead, interpolated(50), counts).select(
+        "host", *counts, (0 - F.col("maximum")).alias("min_lag_s"), (0 - F.col("percentile")).alias("median_lag_s")
+    )
+
+
 def _counts_by_intake(events: DataFrame, intake_seconds: int) -> DataFrame:
     """Counts and ``newest`` event time per intake, minute and service: all that lateness depends on."""
     return checkpointed(

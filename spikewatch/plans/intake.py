@@ -154,3 +154,16 @@ FROM (
     FROM (SELECT {_IDENTITY} FROM {sql.RECORD_EVENTS} EXCEPT SELECT {_IDENTITY} FROM {sql.STORED}))
 GROUP BY date, service_name
 """
+
+
+def repeated_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far events that were stored more than once inflate each service's daily figures."""
+    return audits.repeat_audit(Archive(spark, data_dir).events())
+
+
+REPEATED_EVENT_AUDIT_SQL = f"""
+SELECT date, service_name, count(*) AS events, count(*) FILTER (copy > 1) AS repeated_events, {sql.ERRORS} AS errors,
+       count(*) FILTER (copy > 1 AND is_error = 1) AS repeated_errors, max(copy) AS most_copies
+FROM (SELECT *, row_number() OVER (PARTITION BY {_IDENTITY}) AS copy FROM {sql.STORED})
+GROUP BY date, service_name
+"""

@@ -22,6 +22,19 @@ GROUP BY service_name
 """
 
 
+def host_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each host's least and median arrival lag, to find the wrong clocks that make events late."""
+    return lateness.host_clocks(events_from_records(Archive(spark, data_dir).records()))
+
+
+HOST_CLOCK_SKEW_SQL = f"""
+SELECT host, count(*) AS events, count(*) FILTER (lag < 0) AS early_events, min(lag) AS min_lag_s,
+       median(lag) AS median_lag_s
+FROM (SELECT host, (epoch_us(received_at) - epoch_us(event_time)) / 1e6 AS lag FROM {sql.RECORD_EVENTS})
+WHERE host <> '' GROUP BY host
+"""
+
+
 def lateness_allowance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many events the per-minute metrics would lose under each lateness allowance."""
     return lateness.allowance_sweep(events_from_records(Archive(spark, data_dir).records()))

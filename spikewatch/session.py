@@ -15,8 +15,6 @@ DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line of every expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A small cached tally should take a few partitions, not one per shuffle partition.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Hot join keys should be split even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

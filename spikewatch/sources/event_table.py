@@ -15,7 +15,7 @@ from spikewatch.schemas import EVENT_COLUMNS, EVENT_PARTITIONS, EVENT_SCHEMA
 from spikewatch.session import overridden
 from spikewatch.sources.file_swap import FileSwap
 from spikewatch.sources.files import Files
-from spikewatch.sources.tables import read_table, require_plain_table
+from spikewatch.sources.tables import belongs_to_file_sink, read_partitions, read_table, require_plain_table
 
 # A service name that no folder can carry would fail every write, or come back as null. Its events
 # go to this partition, and keep the name in a column that is null for all others.
@@ -24,6 +24,7 @@ STORED_SCHEMA = f"{EVENT_SCHEMA}, other_service_name string"
 
 # Escaping can triple a name, and file systems allow 255 bytes.
 _LONGEST_FOLDER_NAME = 80
+_DATE_FOLDER = "date="
 
 WRITE_SETTINGS = {
     # Unlike the legacy INT96 encoding, this one has statistics that let time filters skip row groups.
@@ -49,31 +50,39 @@ def read_events(
     then skip row groups. A missing folder has no rows.
     """
     files = Files(spark)
-    events = read_table(spark, path, STORED_SCHEMA)
-    first_entry = next(files.names(path), None)
-    if first_entry and not first_entry.startswith(f"{EVENT_PARTITIONS[0]}="):
-        events = with_derived_columns(_on_dates(events, first_date, last_date))
-    else:
+    if next(files.names(path), _DATE_FOLDER).startswith(_DATE_FOLDER):
+        stored = read_stored(spark, path, first_date, last_date)
         if displaced := FileSwap(files, path).displaced():
-            events = events.unionByName(read_table(spark, displaced, STORED_SCHEMA))
-        events = _with_own_names(events, services)
-
+            stored = stored.unionByName(read_stored(spark, displaced, first_date, last_date))
+        events = _with_own_names(stored, services)
+    else:
+        events = _read_export(spark, path, first_date, last_date)
     if services is not None:
         events = events.where(F.col("service_name").isin(*services))
-    if first_date:
-        events = events.where(F.col("date") >= first_date)
-    if last_date:
-        events = events.where(F.col("date") <= last_date)
     return events.select(*EVENT_COLUMNS)
 
 
-def _on_dates(export: DataFrame, first_date: date | None, last_date: date | None) -> DataFrame:
-    """The date limits as limits on ``event_time``, which unlike a derived date reach the scan."""
+def read_stored(
+    spark: SparkSession, path: str, first_date: date | None = None, last_date: date | None = None
+) -> DataFrame:
+    """The table's rows as they are stored. The files of other dates are not even listed."""
+    if not (first_date or last_date):
+        return read_table(spark, path, STORED_SCHEMA)
+    first, last = first_date or date.min, last_date or date.max
+    if belongs_to_file_sink(spark, path):
+        return read_table(spark, path, STORED_SCHEMA).where(F.col("date").between(first, last))
+    days = (name.removeprefix(_DATE_FOLDER) for name in Files(spark).names(path))
+    return read_partitions(spark, path, STORED_SCHEMA, "date", [day for day in days if f"{first}" <= day <= f"{last}"])
+
+
+def _read_export(spark: SparkSession, path: str, first_date: date | None, last_date: date | None) -> DataFrame:
+    """The dates become limits on ``event_time``, which unlike a derived date reach the scan."""
+    export = read_table(spark, path, EVENT_SCHEMA)
     if first_date:
         export = export.where(F.col("event_time") >= datetime.combine(first_date, time.min, timezone.utc))
     if last_date:
         export = export.where(F.col("event_time") <= datetime.combine(last_date, time.max, timezone.utc))
-    return export
+    return with_derived_columns(export)
 
 
 def _with_own_names(stored: DataFrame, services: Sequence[str] | None) -> DataFrame:

@@ -29,9 +29,14 @@ def read_alerts(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, ALERT_SCHEMA)
 
 
+def belongs_to_file_sink(spark: SparkSession, path: str) -> bool:
+    """Whether Spark's streaming file sink writes the table. Only the files in its log then count."""
+    return Files(spark).exists(f"{path}/_spark_metadata")
+
+
 def require_plain_table(spark: SparkSession, path: str) -> None:
-    """Refuse to change a folder of Spark's streaming file sink, whose readers see only logged files."""
-    if Files(spark).exists(f"{path}/_spark_metadata"):
+    """Refuse to change a table whose readers would not see the change."""
+    if belongs_to_file_sink(spark, path):
         raise ValueError(f"{path} belongs to a streaming file sink. Copy it to a plain Parquet table first.")
 
 
