@@ -3,13 +3,12 @@
 A window moves all rows of a partition to one task. Here the rows are split into ranges of the sort
 order, each range is scanned on its own, and only one total per range is carried across.
 These functions compute their input when called, because the ranges must not change afterwards.
-In all of them, ``order`` must leave no ties.
+In all of them, ``order`` must leave no ties, and only rows that agree in ``per`` count as earlier.
 """
 
-from collections.abc import Callable, Iterable, Sequence
-from itertools import accumulate
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spikewatch.operators.joins import join_null_safe
@@ -19,39 +18,45 @@ Order = Sequence[Column | str]
 
 
 def with_sum_before(rows: DataFrame, order: Order, value: Column, name: str, per: Sequence[str] = ()) -> DataFrame:
-    """Add the sum of the count ``value`` over the earlier rows that agree in the columns ``per``."""
-    ranged, across, within = _scan_ranges(rows, [*per, *order], F.sum(value), sum)
-    summed = ranged.select(*rows.columns, (F.zeroifnull(across) + F.zeroifnull(within)).alias(name))
-    if not per:
-        return summed
-    starts = summed.groupBy(*per).agg(F.min(name).alias("_start"))
-    return join_null_safe(summed, starts, per).withColumn(name, F.col(name) - F.col("_start")).drop("_start")
+    """Add the sum of ``value`` over earlier rows, or zero."""
+    total = F.zeroifnull("_carried") + F.zeroifnull("_within")
+    return _scan_ranges(rows, order, per, value, F.sum).select(*rows.columns, total.alias(name))
 
 
-def with_position(rows: DataFrame, order: Order, per: Sequence[str] = ()) -> DataFrame:
-    """Add ``position``, which numbers from 1 the rows that agree in the columns ``per``."""
-    return with_sum_before(rows, order, F.lit(1), "position", per).withColumn("position", F.col("position") + 1)
+def with_max_before(rows: DataFrame, order: Order, value: Column, name: str, per: Sequence[str] = ()) -> DataFrame:
+    """Add the greatest ``value`` of earlier rows, or null."""
+    greatest = F.greatest("_carried", "_within")
+    return _scan_ranges(rows, order, per, value, F.max).select(*rows.columns, greatest.alias(name))
 
 
-def with_max_before(rows: DataFrame, order: Order, value: Column, name: str) -> DataFrame:
-    """Add the greatest integer ``value`` of earlier rows, or null."""
-    ranged, across, within = _scan_ranges(rows, order, F.max(value), max)
-    return ranged.select(*rows.columns, F.greatest(across, within).alias(name))
+def with_position(rows: DataFrame, order: Order, per: Sequence[str] = ()) -> DataFrame:
+    """Add ``position``, which numbers the rows from 1."""
+    return with_sum_before(rows, order, F.lit(1), "position", per).withColumn("position", F.col("position") + 1)
 
 
 def _scan_ranges(
-    rows: DataFrame, order: Order, aggregate: Column, fold: Callable[[Iterable[int]], int]
-) -> tuple[DataFrame, Column, Column]:
-    """The ranged rows, ``aggregate`` over earlier ranges, and over earlier rows of the same range."""
-    ranged = checkpointed(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    all_but_last = range(ranged.rdd.getNumPartitions() - 1)
-    totals = dict(ranged.groupBy("_range").agg(aggregate).collect()) if all_but_last else {}
-
-    def carry(so_far: int | None, total: int | None) -> int | None:
-        known = [value for value in (so_far, total) if value is not None]
-        return fold(known) if known else None
-
-    carried = accumulate([None, *map(totals.get, all_but_last)], carry)
-    across = F.get(F.lit(list(carried)).cast("array<bigint>"), "_range")
-    earlier = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return ranged, across, aggregate.over(earlier)
+    rows: DataFrame, order: Order, per: Sequence[str], value: Column, fold: Callable[[Column], Column]
+) -> DataFrame:
+    """Add the ``fold`` of ``value`` over earlier ranges, ``_carried``, and ``_within`` the row's own."""
+    labels = {"_range": F.spark_partition_id(), "_whole": F.lit(True)}
+    ranged = checkpointed(rows.repartitionByRange(*per, *order).withColumns(labels))
+    range_count = ranged.rdd.getNumPartitions()
+    piece = ["_range", *per]
+    scanned = ranged.repartitionById(range_count or 1, "_range").withColumn(
+        "_within", fold(value).over(_earlier(piece, order))
+    )
+    if range_count <= 1:
+        return scanned.withColumn("_carried", F.lit(None))
+
+    # Only a range's first group can have begun before it, so there are fewer such rows than ranges.
+    carried = (
+        ranged.groupBy("_whole", *piece)
+        .agg(fold(value).alias("_total"))
+        .select(*piece, fold(F.col("_total")).over(_earlier(["_whole", *per], ["_range"])).alias("_carried"))
+        .where(F.col("_carried").isNotNull())
+    )
+    return join_null_safe(scanned, F.broadcast(carried), piece, "left")
+
+
+def _earlier(partition: Sequence[str], order: Order) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -1,6 +1,7 @@
 """Running totals and lookups that stay distributed."""
 
 import random
+from collections import Counter
 from itertools import accumulate
 
 from pyspark.sql import functions as F
@@ -36,7 +37,8 @@ def test_a_hot_group_is_numbered_by_several_tasks(spark, as_if_large):
     result = with_position(spark.range(1000).withColumn("group", group), [F.desc("id")], per=["group"])
     expected = [(number, next(end for end in (900, 950, 1000) if number < end) - number) for number in range(1000)]
     assert sorted(rows_of(result, "id", "position")) == expected
-    assert "SinglePartition" not in plan_of(result)
+    rows_per_task = Counter(task for task, _ in rows_of(result.select(F.spark_partition_id(), "position")))
+    assert max(rows_per_task.values()) < 250
 
 
 def test_a_lookup_is_broadcast_only_while_it_fits(spark, monkeypatch):
