@@ -58,8 +58,8 @@ def incidents(alerts: DataFrame) -> DataFrame:
 def co_alerting_services(alerts: DataFrame) -> DataFrame:
     """Pairs of services that alert in the same minutes, with the Jaccard overlap of their minutes.
 
-    No minute is paired with another. Each service's minutes are packed into 64-bit masks first, and
-    one AND of two masks counts what they share, so a long outage costs little more than a short one.
+    Alerts are never paired. Each service's minutes are packed into 64-bit masks first, and one AND
+    of two masks counts what they share, so a long outage costs little more than a short one.
     """
     masks = checkpointed(_minute_masks(alerts))
     block = ["block", "offset", "salt"]

@@ -55,29 +55,35 @@ def start_silent_hosts(
     append = AppendSink(table)
 
     def watch(arrivals: DataFrame, batch_id: int) -> None:
-        # No silence fits inside a span this short, so a busy host shrinks to two instants per span.
-        spans = (
-            arrivals.groupBy("host", floor_time("received_at", seconds).alias("span"))
-            .agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"))
-            .unionByName(last_arrivals.before(arrivals.sparkSession, batch_id), allowMissingColumns=True)
-        )
-        with cached(spans.repartition("host")) as timeline:
-            now = F.timestamp_micros(F.lit(timeline.agg(F.max(F.unix_micros("last"))).first()[0]))
-            hosts = (
-                timeline.groupBy("host")
-                .agg(F.max("last").alias("last"), F.max(F.when(F.col("reported"), F.col("last"))).alias("known"))
-                .withColumn("reported", seconds_between("last", now) > seconds)
-            )
-            begun = hosts.where(F.col("reported") & ~F.col("last").eqNullSafe(F.col("known")))
-            notices = _ended_silences(timeline, seconds).unionByName(
-                begun.select("host", F.col("last").alias("last_seen")), allowMissingColumns=True
-            )
+        known = last_arrivals.before(arrivals.sparkSession, batch_id)
+        with cached(_active_spans(arrivals, seconds).unionByName(known, allowMissingColumns=True)) as timeline:
+            hosts = _last_arrivals(timeline, seconds)
+            begun = hosts.where("newly_silent").select("host", F.col("last").alias("last_seen"))
+            notices = _ended_silences(timeline, seconds).unionByName(begun, allowMissingColumns=True)
             append(notices.where(F.col("host") != ""), batch_id)
-            last_arrivals.save(hosts.drop("known"), batch_id)
+            last_arrivals.save(hosts.drop("newly_silent"), batch_id)
 
     return start_stateless(records.select("host", "received_at"), "silent_hosts", watch, checkpoint, every)
 
 
+def _active_spans(arrivals: DataFrame, seconds: int) -> DataFrame:
+    """No silence fits inside a span of ``seconds``, so a busy host shrinks to two instants per span."""
+    return arrivals.groupBy("host", floor_time("received_at", seconds).alias("span")).agg(
+        F.min("received_at").alias("first"), F.max("received_at").alias("last")
+    )
+
+
+def _last_arrivals(timeline: DataFrame, seconds: int) -> DataFrame:
+    """Each host's ``last`` arrival, whether it is ``reported`` silent since, and whether that is new."""
+    now = F.timestamp_micros(F.lit(timeline.agg(F.max(F.unix_micros("last"))).first()[0]))
+    last = F.max("last")
+    silent = seconds_between(last, now) > seconds
+    told_before = last.eqNullSafe(F.max(F.when(F.col("reported"), F.col("last"))))
+    return timeline.groupBy("host").agg(
+        last.alias("last"), silent.alias("reported"), (silent & ~told_before).alias("newly_silent")
+    )
+
+
 def _ended_silences(timeline: DataFrame, seconds: int) -> DataFrame:
     """Gaps between a host's spans. Its carried last arrival has no ``first``, and sorts before them."""
     earlier = Window.partitionBy("host").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)

@@ -1,6 +1,11 @@
 """Each command reaches its job with the right folders and options."""
 
 import shlex
+import signal
+import subprocess
+import sys
+import time
+from pathlib import Path
 
 import pytest
 
@@ -72,3 +77,17 @@ def test_the_monitor_has_its_documented_defaults():
 def test_bad_arguments_are_refused_before_spark_starts(command):
     with pytest.raises(SystemExit):
         cli.parse_arguments(shlex.split(command))
+
+
+def test_a_repeating_command_ends_cleanly_on_an_interrupt(tmp_path):
+    command = f"-u -m spikewatch report --events {tmp_path} --report-out none --repeat-seconds 3"
+    pipes = {"stdout": subprocess.PIPE, "stderr": subprocess.STDOUT, "text": True}
+    with subprocess.Popen([sys.executable, *shlex.split(command)], cwd=Path(__file__).parents[1], **pipes) as process:
+        try:
+            runs = (text for text in process.stdout if "nothing to report" in text)
+            assert next(runs) and next(runs)
+            time.sleep(1)
+            process.send_signal(signal.SIGINT)
+            assert "Run the same command again" in process.communicate(timeout=120)[0]
+        finally:
+            process.kill()
