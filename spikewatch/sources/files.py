@@ -54,6 +54,15 @@ class Files:
         if not system.mkdirs(location):
             raise OSError(f"Could not create {folder}")
 
+    def make_folder_until_exit(self, new_folder: str) -> str:
+        """Create a folder that is deleted when the process ends, and return its full URI."""
+        if self.exists(new_folder):
+            raise FileExistsError(new_folder)
+        self.make_folder(new_folder)
+        system, location = self._resolve(new_folder)
+        system.deleteOnExit(location)
+        return system.makeQualified(location).toString()
+
     def touch(self, path: str) -> None:
         system, location = self._resolve(path)
         system.create(location).close()
