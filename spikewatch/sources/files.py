@@ -54,15 +54,25 @@ class Files:
         if not system.mkdirs(location):
             raise OSError(f"Could not create {folder}")
 
-    def make_folder_until_exit(self, new_folder: str) -> str:
-        """Create a folder that is deleted when the process ends, and return its full URI."""
-        if self.exists(new_folder):
-            raise FileExistsError(new_folder)
-        self.make_folder(new_folder)
-        system, location = self._resolve(new_folder)
-        system.deleteOnExit(location)
+    def uri(self, path: str) -> str:
+        """``path`` in full, with the scheme of its file system."""
+        system, location = self._resolve(path)
         return system.makeQualified(location).toString()
 
+    def make_new_folder(self, folder: str) -> str:
+        """Create a folder that must not exist yet, and return its URI."""
+        if self.exists(folder):
+            raise FileExistsError(folder)
+        self.make_folder(folder)
+        return self.uri(folder)
+
+    def make_folder_until_exit(self, folder: str) -> str:
+        """Create a new folder that is deleted when the process ends, and return its URI."""
+        uri = self.make_new_folder(folder)
+        system, location = self._resolve(uri)
+        system.deleteOnExit(location)
+        return uri
+
     def touch(self, path: str) -> None:
         system, location = self._resolve(path)
         system.create(location).close()
