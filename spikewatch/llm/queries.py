@@ -1,9 +1,10 @@
 """The corpus operators as named queries, with production parameters, over a folder of Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spikewatch.llm import decontamination, line_templates, sharding, simhash
+from spikewatch.llm import decontamination, language_id, line_templates, packing, quality, repeats, sharding, simhash
+from spikewatch.llm.ngram import model as ngram
 from spikewatch.llm.rows import text_or_empty
 
 SHARDS = 8
@@ -13,6 +14,64 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def ngram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a trigram model of the corpus, a seventh of which is held out."""
+    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 7)
+    model = ngram.train(documents.where(~held_out))
+    return ngram.score(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def quality_model(spark: SparkSession, documents: DataFrame, data_dir: str) -> quality.QualityModel:
+    """The quality classifier, fitted without the fifth of the labels that is held out to measure it."""
+    return quality.fit(documents, read_table(spark, data_dir, "labels").where(~in_fold(0, 5)))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being of good quality, and whether that is enough to keep it."""
+    documents = read_table(spark, data_dir, "documents")
+    scored = quality_model(spark, documents, data_dir).score(documents)
+    predicted = (F.col("score") >= quality.MIN_SCORE).cast("int")
+    return scored.select("doc_id", in_fold(0, 5).alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 400-byte strings that occur twice, and a digest of the rest."""
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def packing_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each tokenized document lies in the training sequences, with a checksum of its ids."""
+    pieces = packing.cut_pieces(read_table(spark, data_dir, "documents"))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's nearest language, and whether it is too far off to trust. A quarter is held out."""
+    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
+    identified = language_id.fit(documents.where(~held_out)).identify(documents)
+    nearest = F.col("nearest_lang").alias("lang_pred")
+    return identified.select("doc_id", held_out.alias("held_out"), nearest, "score", "rejected")
+
+
 def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines whose template recurs, and which lines those were."""
     cleaned = line_templates.drop_recurring_lines(read_table(spark, data_dir, "documents"))

@@ -47,11 +47,13 @@ def numbered(rows: DataFrame, order: Sequence[Column], name: str) -> tuple[DataF
     """Add the column ``name``, which numbers all rows from 0 in ``order``, and count them.
 
     Ranges of the order are sorted and numbered side by side, in one shuffle, and only their sizes are
-    collected. Rows that tie get consecutive numbers in any order, and may span several ranges.
+    collected. Ties are broken by a hash of all columns, so the numbers do not depend on the layout of the
+    input. Rows that are equal throughout may span several ranges.
     """
-    origin = unused_name(rows, "origin")
-    ranged = rows.withColumn(origin, F.spark_partition_id()).repartitionByRange(*order, origin).drop(origin)
-    table = stored(ranged.sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id()), "numbered")
+    content, origin = unused_name(rows, "content"), unused_name(rows, "origin")
+    keyed = rows.withColumns({content: F.xxhash64(F.to_json(F.struct("*"))), origin: F.spark_partition_id()})
+    ranged = keyed.repartitionByRange(*order, content, origin).sortWithinPartitions(*order, content)
+    table = stored(ranged.withColumn(name, F.monotonically_increasing_id()).drop(content, origin), "numbered")
     part, within = F.shiftright(name, _ROW_BITS).cast("int"), F.col(name).bitwiseAND((1 << _ROW_BITS) - 1)
     sizes = dict(table.groupBy(part).count().collect())
     starts = [0, *accumulate(sizes.get(index, 0) for index in range(max(sizes, default=0) + 1))]
@@ -61,3 +63,17 @@ def numbered(rows: DataFrame, order: Sequence[Column], name: str) -> tuple[DataF
 def long_array(values: Sequence[int]) -> Column:
     """An array literal, built in one call however long it is."""
     return F.expr(f"array({', '.join(f'{value}L' for value in values)})").cast("array<long>")
+
+
+def beside_other_columns(documents: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows and texts that ``operator`` leaves, with just the columns of ``documents``, whatever their names.
+
+    ``n_chars``, if there is such a column, becomes the length of a text that has changed.
+    """
+    others = F.struct("*").withField("text", F.octet_length("text"))
+    result = operator(documents.select("doc_id", "text", others.alias("others")))
+    columns = {name: F.col("others")[name] for name in documents.columns} | {"text": F.col("text")}
+    if "n_chars" in columns:
+        length = F.length("text").cast(documents.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(F.octet_length("text") != F.col("others.text"), length).otherwise(columns["n_chars"])
+    return result.select(*(column.alias(name) for name, column in columns.items()))

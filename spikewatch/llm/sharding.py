@@ -22,12 +22,11 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
-    content, position = unused_name(rows, "content"), unused_name(rows, "position")
-    hashed = rows.withColumn(content, F.xxhash64(F.to_json(F.struct("*"))))
-    table, count = numbered(hashed, [F.col("doc_id"), F.col(content)], "row_number")
+    position = unused_name(rows, "position")
+    table, count = numbered(rows, [F.col("doc_id")], "row_number")
     place = {"shard": (F.col(position) % shards).cast("int"), "slot": _quotient(F.col(position), shards)}
     shuffled = table.withColumn(position, permuted(F.col("row_number"), count, seed))
-    return shuffled.withColumns(place).drop(content, position)
+    return shuffled.withColumns(place).drop(position)
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:
