@@ -93,17 +93,18 @@ def sorted_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     for column in columns[1:]:
         radix = int(column.max(initial=0)) + 1
         if (int(keys.max(initial=0)) + 1) * radix >= 1 << 64:
-            keys = _dense_ranks(keys)
+            keys = distinct_numbers(*sorted_rows([keys])).astype(np.uint64)
         keys *= np.uint64(radix)
         keys += column
     order = np.argsort(keys)
-    return order, changes(keys[order])
+    return order, changes(keys.take(order))
 
 
-def _dense_ranks(keys: np.ndarray) -> np.ndarray:
-    order = np.argsort(keys)
-    keys[order] = np.cumsum(changes(keys[order]), dtype=np.uint64)
-    return keys
+def distinct_numbers(order: np.ndarray, opens: np.ndarray) -> np.ndarray:
+    """For each row, which of the sorted distinct rows it is."""
+    numbers = np.empty_like(order)
+    numbers[order] = np.cumsum(opens) - 1
+    return numbers
 
 
 def _block(rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -111,7 +112,7 @@ def _block(rows: pa.RecordBatch) -> pa.RecordBatch:
     words = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(ended))
     coded = words.flatten().cast(pa.binary()).dictionary_encode()
     commonest_first = np.argsort(-np.bincount(coded.indices.to_numpy()), kind="stable")
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_pylist()), "<u8")
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False)), "<u8")
     return pa.record_batch(
         {
             "doc_ids": pa.ListArray.from_arrays([0, len(rows)], rows["doc_id"]),

@@ -9,7 +9,7 @@ are shuffled to the tasks that have a shard mapped, and the answers are shuffled
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass, replace
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from spikewatch.llm.arrays import changes, offsets_of, runs
 from spikewatch.llm.ngram import trie
 from spikewatch.llm.ngram.blocks import (
     MESSAGES,
+    distinct_numbers,
     each_row,
     message_rows,
     messages,
@@ -38,6 +39,8 @@ SHARD_TOKENS = 1 << 20
 BLOCK_BYTES = 8 << 20
 
 _MERGE_ROWS = 1 << 21
+_BUNDLE_ROWS = 1 << 20
+_CACHED_ROWS = 1 << 14
 
 Columns = Sequence[np.ndarray]
 
@@ -150,12 +153,29 @@ def _answered(questions: DataFrame, model: NgramModel, open_shard: Callable) ->
     def answer_messages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, rows in groupby(each_row(batches), lambda row: row["shard"]):
             answer = open_shard(model, shard)
-            for row in rows:
-                yield message_rows([row["block"]], [shard], [packed(*answer(unpacked(row["message"])))])
+            for blocks, parts in _bundles(rows):
+                columns = list(answer([np.concatenate(column) for column in zip(*parts)]))
+                bounds = offsets_of([len(part[0]) for part in parts])
+                cells = [packed(*(column[start:stop] for column in columns)) for start, stop in pairwise(bounds)]
+                yield message_rows(blocks, [shard] * len(blocks), cells)
 
     return questions.hint("rebalance", "shard").sortWithinPartitions("shard").mapInArrow(answer_messages, MESSAGES)
 
 
+def _bundles(rows: Iterator[dict]) -> Iterator[tuple[list[int], list[Columns]]]:
+    """The senders and contents of as many messages at a time as are answered together."""
+    blocks, parts, size = [], [], 0
+    for row in rows:
+        blocks.append(row["block"])
+        parts.append(unpacked(row["message"]))
+        size += len(parts[-1][0])
+        if size >= _BUNDLE_ROWS:
+            yield blocks, parts
+            blocks, parts, size = [], [], 0
+    if blocks:
+        yield blocks, parts
+
+
 def _with_messages(blocks: DataFrame, received: DataFrame, name: str) -> DataFrame:
     """Add each block's messages as an array, in the order of the shards."""
     in_order = F.sort_array(F.collect_list(F.struct("shard", "message")))["message"].alias(name)
@@ -255,8 +275,17 @@ def _word_statistics(model: NgramModel, shard: int) -> Callable[[Columns], Colum
 
 
 def _ngram_codes(model: NgramModel, shard: int) -> Callable[[Columns], Columns]:
+    """Answers n-grams with their codes. Sorted, they share their prefixes and read the levels front to back."""
     levels = trie.from_arrays(map_arrays(model.file("trie", shard)), model.order)
-    return lambda grams: trie.look_up(levels, grams)
+
+    def answer(grams: Columns) -> Columns:
+        order, opens = sorted_rows(grams)
+        distinct, asked = order[opens], distinct_numbers(order, opens)
+        pieces = np.array_split(distinct, len(distinct) // _CACHED_ROWS + 1)
+        codes = zip(*(list(trie.look_up(levels, [column.take(piece) for column in grams])) for piece in pieces))
+        return [np.concatenate(column).take(asked) for column in codes]
+
+    return answer
 
 
 def _joined(cells: Sequence[bytes]) -> list[np.ndarray]:
@@ -266,8 +295,8 @@ def _joined(cells: Sequence[bytes]) -> list[np.ndarray]:
 def _per_token(block: dict) -> list[np.ndarray]:
     """The columns of the block's lexicon, spelt out for each of its tokens."""
     places, *columns = _joined(block["lexicon"])
-    entries = np.argsort(places).take(unpacked(block["tokens"])[0])
-    return [column.take(entries) for column in columns]
+    entries, tokens = np.argsort(places), unpacked(block["tokens"])[0].astype(np.intp)
+    return [column.take(entries).take(tokens) for column in columns]
 
 
 def _ngram_messages(block: dict, model: NgramModel, counted: bool) -> Iterator[pa.RecordBatch]:
@@ -275,7 +304,7 @@ def _ngram_messages(block: dict, model: NgramModel, counted: bool) -> Iterator[p
     grams = windows(ids, block["sizes"], model.order)
     order, opens, shards = routed(grams, model.shards)
     distinct = order[opens]
-    columns = [column[distinct] for column in grams]
+    columns = [column.take(distinct) for column in grams]
     if counted:
         columns += counts[distinct - 1], np.diff(np.flatnonzero(opens), append=len(opens))
     return messages(block["block"], shards, columns)
@@ -284,17 +313,15 @@ def _ngram_messages(block: dict, model: NgramModel, counted: bool) -> Iterator[p
 def _scores(block: dict, model: NgramModel) -> dict[str, np.ndarray]:
     ids, counts, backoffs = _per_token(block)
     order, opens, _ = routed(windows(ids, block["sizes"], model.order), model.shards)
-    asked = np.empty_like(order)
-    asked[order] = np.cumsum(opens) - 1
-    codes = _joined(block["answers"])
+    asked, codes = distinct_numbers(order, opens), _joined(block["answers"])
     starts = offsets_of(block["sizes"])[:-1]
 
     base = (counts + 1.0) / (model.tokens + model.words + 1)
     chance, backoffs = base, np.roll(backoffs, 1)
     # The n-gram that ends at a token starts in the window of the token ``behind`` places earlier.
     for behind, (own, as_context) in enumerate(zip(codes[::2], codes[1::2])):
-        chance = trie.PROBABILITIES[np.roll(own[asked], behind)] + trie.BACKOFFS[backoffs] * chance
-        backoffs = np.roll(as_context[asked], behind + 1)
+        chance = trie.PROBABILITIES.take(np.roll(own.take(asked), behind)) + trie.BACKOFFS.take(backoffs) * chance
+        backoffs = np.roll(as_context.take(asked), behind + 1)
     return {
         "n_tokens": np.array(block["sizes"], np.int64),
         "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),

@@ -60,8 +60,8 @@ class Encoder:
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
         known = len(self._words)
         merged = pa.concat_arrays([self._words, distinct]).dictionary_encode()
-        encode = self._tokenizer.encode
-        fresh = [encode(word, add_special_tokens=False).ids for word in merged.dictionary[known:].to_pylist()]
+        encode, unseen = self._tokenizer.encode, merged.dictionary[known:].to_numpy(zero_copy_only=False)
+        fresh = [encode(word, add_special_tokens=False).ids for word in unseen]
         self._words, self._ids = merged.dictionary, pa.concat_arrays([self._ids, pa.array(fresh, self._ids.type)])
         return self._ids.take(merged.indices[known:])
 
