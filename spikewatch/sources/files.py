@@ -1,14 +1,17 @@
 """The few file operations that Spark has no API for, on any Hadoop file system."""
 
 import posixpath
+import re
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from itertools import islice
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 # Spark neither reads nor streams names that start with an underscore.
 STAGING = "_staging"
+RETIRED = "_retired"
 
 _RENAME_THREADS = 8
 _RENAME_CHUNK = 10_000
@@ -49,6 +52,12 @@ class Files:
             else:
                 yield name
 
+    def matching(self, folder: str, pattern: str) -> list[str]:
+        """What matches the glob ``pattern`` in ``folder``, as paths relative to it."""
+        system, location = self._resolve(re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder) + f"/{pattern}")
+        depth = pattern.count("/") + 1
+        return ["/".join(each.getPath().toString().split("/")[-depth:]) for each in system.globStatus(location) or ()]
+
     def make_folder(self, folder: str) -> None:
         system, location = self._resolve(folder)
         if not system.mkdirs(location):
@@ -59,6 +68,13 @@ class Files:
         system, location = self._resolve(path)
         return system.makeQualified(location).toString()
 
+    def for_tasks(self, folder: str) -> tuple[fs.FileSystem, str]:
+        """The same folder as an Arrow file system and a path on it, which Python tasks can use."""
+        uri = self.uri(folder)
+        if uri.startswith("file:"):
+            return fs.LocalFileSystem(), re.sub("^file:/+", "/", uri)
+        return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
     def make_new_folder(self, folder: str) -> str:
         """Create a folder that must not exist yet, and return its URI."""
         if self.exists(folder):
@@ -94,7 +110,7 @@ class Files:
         """Move the data files under ``source`` to the same places under ``target``. Safe to repeat."""
         self.rename_all((f"{source}/{name}", f"{target}/{name}") for name in self.data_files(source))
 
-    def discard(self, own_folder: str) -> None:
-        """Delete a staging folder that the caller named and created in this run."""
-        system, location = self._resolve(own_folder)
+    def discard(self, own_path: str) -> None:
+        """Delete a staging folder or a marker that the caller named and created in this run."""
+        system, location = self._resolve(own_path)
         system.delete(location, True)
