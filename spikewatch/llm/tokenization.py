@@ -70,7 +70,8 @@ class Encoder:
         data = laid_out.data
         cuts = np.zeros(len(data) + 1, bool)
         if self._by_words:
-            letter, solid_follows = _IS_LETTER.take(data), _IS_SOLID.take(data[1:])
+            cuts[laid_out.offsets] = True
+            letter, solid_follows = _IS_LETTER.take(data), _IS_SOLID.take(data[1:]) & ~cuts[1:-1]
             line_feed = (data[:-1] == ord("\n")) & solid_follows
             cuts[1:-1] = (letter[:-1] & ~letter[1:] & (data[1:] < 0x80)) | line_feed
             cuts[:-2] |= ((data[:-1] == ord(" ")) & solid_follows) | line_feed
