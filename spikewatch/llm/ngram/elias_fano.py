@@ -16,15 +16,14 @@ class EliasFano(NamedTuple):
     """About ``3 + log2(greatest / count)`` bits per value, in arrays that are read where they lie.
 
     The ``low`` bits of all values are packed side by side. ``high`` has, for value ``i``, a one at its
-    remaining bits plus ``i``; so each zero ends a bucket of values with the same high bits. ``ones`` and
-    ``zeros`` count the bits before each word of ``high``. ``shape`` is the count and the number of low bits.
+    remaining bits plus ``i``; so each zero ends a bucket of values with the same high bits. ``ones``
+    counts the set bits before each word of ``high``. ``shape`` is the count and the number of low bits.
     """
 
     shape: np.ndarray
     low: np.ndarray
     high: np.ndarray
     ones: np.ndarray
-    zeros: np.ndarray
 
     @classmethod
     def encode(cls, values: np.ndarray) -> "EliasFano":
@@ -37,8 +36,11 @@ class EliasFano(NamedTuple):
         marks = np.zeros((positions[-1] + 1) // 64 * 64 + 64, bool)
         marks[positions] = True
         high = np.packbits(marks, bitorder="little").view(_WORD)
-        ones, zeros = (offsets_of(np.bitwise_count(words)).astype(np.uint32) for words in (high, ~high))
-        return cls(np.array([len(values), width]), low, high, ones, zeros)
+        return cls(np.array([len(values), width]), low, high, offsets_of(np.bitwise_count(high)).astype(np.uint32))
+
+    @property
+    def zeros(self) -> np.ndarray:
+        return np.arange(0, 64 * len(self.ones), 64, dtype=np.uint32) - self.ones
 
     def at(self, indexes: np.ndarray) -> np.ndarray:
         return (self._select(indexes, True) - indexes) << int(self.shape[1]) | self._low_bits(indexes)

@@ -8,11 +8,12 @@ are shuffled to the tasks that have a shard mapped, and the answers are shuffled
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,12 +48,13 @@ Columns = Sequence[np.ndarray]
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A model in ``folder``, learned from so many ``tokens`` of so many distinct ``words``.
+    """A model in a ``folder`` of a file ``system``, learned from so many ``tokens`` of so many distinct ``words``.
 
     Tokens are the words between ASCII white space, with A-Z in lower case, and one end for each document.
     Words are told apart by a 64-bit hash.
     """
 
+    system: fs.FileSystem
     folder: str
     order: int
     discount: float
@@ -60,7 +62,13 @@ class NgramModel:
     tokens: int
     words: int = 0
 
-    def file(self, kind: str, shard: int) -> str:
+    def write(self, kind: str, shard: int, arrays: dict[str, np.ndarray]) -> None:
+        write_arrays(self.system, self._path(kind, shard), arrays)
+
+    def read(self, kind: str, shard: int) -> dict[str, np.ndarray]:
+        return map_arrays(self.system, self._path(kind, shard))
+
+    def _path(self, kind: str, shard: int) -> str:
         return f"{self.folder}/{kind}-{shard:07d}.arrow"
 
 
@@ -85,7 +93,7 @@ def train(
     with ExitStack() as tables:
         with temporary(tokenized(documents, block_bytes), "blocks") as blocks:
             tokens = blocks.select(F.explode("sizes").alias("size")).agg(F.sum("size")).first()[0] or 0
-            model = NgramModel(folder, order, discount, tokens // shard_tokens + 1, tokens)
+            model = NgramModel(*Files(spark).for_tasks(folder), order, discount, tokens // shard_tokens + 1, tokens)
             counts = _per_block(blocks.select("block", "tokens", "hashes"), lambda block: _word_counts(block, model))
             with temporary(_per_shard(counts, model, _write_vocabulary, "words long"), "sizes") as sizes:
                 model = replace(model, words=sizes.agg(F.sum("words")).first()[0])
@@ -93,7 +101,7 @@ def train(
         ngrams = _per_block(coded.drop("doc_ids"), lambda block: _ngram_messages(block, model, counted=True))
         followers = tables.enter_context(temporary(_per_shard(ngrams, model, _write_trie, MESSAGES), "followers"))
         _per_shard(followers, model, _write_backoffs, "words long").write.format("noop").mode("append").save()
-    settings = [F.lit(value).alias(name) for name, value in asdict(model).items()]
+    settings = [F.lit(getattr(model, name)).alias(name) for name in ("order", "discount", "shards", "tokens", "words")]
     spark.range(1, numPartitions=1).select(*settings).write.parquet(f"{folder}/settings")
     return model
 
@@ -101,7 +109,7 @@ def train(
 def load(spark: SparkSession, folder: str) -> NgramModel:
     """The model that ``train`` saved in ``folder``."""
     settings = spark.read.parquet(f"{folder}/settings").first().asDict()
-    return NgramModel(**settings | {"folder": Files(spark).uri(folder)})
+    return NgramModel(*Files(spark).for_tasks(folder), **settings)
 
 
 def score(documents: DataFrame, model: NgramModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -211,14 +219,14 @@ def _write_vocabulary(model: NgramModel, shard: int, received: Iterator[Columns]
     """Ids interleave the shards and ascend with rarity, which keeps common words short in the trie."""
     hashes, counts = _totals(received, 2, 1)
     ids = np.argsort(np.argsort(-counts.astype(np.int64), kind="stable")) * model.shards + shard + 1
-    write_arrays(model.file("vocabulary", shard), {"hashes": hashes.astype(np.uint64), "ids": ids, "counts": counts})
+    model.write("vocabulary", shard, {"hashes": hashes.astype(np.uint64), "ids": ids, "counts": counts})
     yield pa.record_batch({"words": [len(ids)]})
 
 
 def _write_trie(model: NgramModel, shard: int, received: Iterator[Columns]) -> Iterator[pa.RecordBatch]:
     """Also tells the vocabulary how many different words follow each first word here."""
     *grams, first_counts, counts = _totals(received, model.order + 2, model.order)
-    write_arrays(model.file("trie", shard), trie.to_arrays(trie.build(grams, counts, first_counts, model.discount)))
+    model.write("trie", shard, trie.to_arrays(trie.build(grams, counts, first_counts, model.discount)))
     firsts = grams[0][changes(grams[0]) | changes(grams[1])].astype(np.int64)
     starts, followers = runs(firsts)
     ranks, homes = np.divmod(firsts[starts] - 1, model.shards)
@@ -229,9 +237,9 @@ def _write_trie(model: NgramModel, shard: int, received: Iterator[Columns]) -> I
 def _write_backoffs(model: NgramModel, shard: int, received: Iterator[Columns]) -> Iterator[pa.RecordBatch]:
     """Every word has a follower, since the end of a document also stands for the start of one."""
     _, followers = _totals(received, 2, 1)
-    vocabulary = map_arrays(model.file("vocabulary", shard))
+    vocabulary = model.read("vocabulary", shard)
     freed = model.discount * followers[(vocabulary["ids"] - 1) // model.shards] / vocabulary["counts"]
-    write_arrays(model.file("backoffs", shard), {"backoffs": trie.quantised(freed)})
+    model.write("backoffs", shard, {"backoffs": trie.quantised(freed)})
     yield pa.record_batch({"words": [len(freed)]})
 
 
@@ -255,7 +263,7 @@ def _totals(received: Iterator[Columns], width: int, keys: int) -> list[np.ndarr
 
 def _word_ids(model: NgramModel, shard: int, *further: np.ndarray) -> Callable[[Columns], Columns]:
     """Answers (hash, place) with the place, the id, the count and ``further`` columns: zeros if unknown."""
-    vocabulary = map_arrays(model.file("vocabulary", shard))
+    vocabulary = model.read("vocabulary", shard)
 
     def answer(question: Columns) -> Iterator[np.ndarray]:
         hashes, places = question[0].astype(np.uint64), question[1]
@@ -271,12 +279,12 @@ def _word_ids(model: NgramModel, shard: int, *further: np.ndarray) -> Callable[[
 
 
 def _word_statistics(model: NgramModel, shard: int) -> Callable[[Columns], Columns]:
-    return _word_ids(model, shard, map_arrays(model.file("backoffs", shard))["backoffs"])
+    return _word_ids(model, shard, model.read("backoffs", shard)["backoffs"])
 
 
 def _ngram_codes(model: NgramModel, shard: int) -> Callable[[Columns], Columns]:
     """Answers n-grams with their codes. Sorted, they share their prefixes and read the levels front to back."""
-    levels = trie.from_arrays(map_arrays(model.file("trie", shard)), model.order)
+    levels = trie.from_arrays(model.read("trie", shard), model.order)
 
     def answer(grams: Columns) -> Columns:
         order, opens = sorted_rows(grams)

@@ -1,6 +1,5 @@
 """Integer arrays as compact cells for a shuffle, and as files to be memory-mapped."""
 
-import re
 import uuid
 from collections.abc import Mapping
 
@@ -32,9 +31,8 @@ def unpacked(cell: bytes) -> list[np.ndarray]:
     return [np.column_stack([next(planes) for _ in range(width)]).ravel().view(f"<u{width}") for width in widths]
 
 
-def write_arrays(uri: str, arrays: Mapping[str, np.ndarray]) -> None:
+def write_arrays(system: fs.FileSystem, path: str, arrays: Mapping[str, np.ndarray]) -> None:
     """Write an Arrow file that appears only when complete, so that a task may be repeated or run twice."""
-    system, path = _resolve(uri)
     row = pa.table({name: pa.LargeListArray.from_arrays([0, len(values)], values) for name, values in arrays.items()})
     attempt = f"{path}.{uuid.uuid4().hex}"
     with system.open_output_stream(attempt) as sink, pa.ipc.new_file(sink, row.schema) as writer:
@@ -42,16 +40,8 @@ def write_arrays(uri: str, arrays: Mapping[str, np.ndarray]) -> None:
     system.move(attempt, path)
 
 
-def map_arrays(uri: str) -> dict[str, np.ndarray]:
+def map_arrays(system: fs.FileSystem, path: str) -> dict[str, np.ndarray]:
     """Read-only views of a file's arrays: memory-mapped on a mounted file system, and fetched from any other."""
-    system, path = _resolve(uri)
     with pa.memory_map(path) if isinstance(system, fs.LocalFileSystem) else system.open_input_file(path) as source:
         row = pa.ipc.open_file(source).get_batch(0)
     return {name: row[name].values.to_numpy() for name in row.schema.names}
-
-
-def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
-    """From a URI as Hadoop spells it."""
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), re.sub("^file:/+", "/", uri)
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
