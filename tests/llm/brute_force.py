@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter, defaultdict
+from collections.abc import Callable
 
 import xxhash
 
@@ -11,8 +12,8 @@ def utf8(text: str | None) -> bytes:
     return (text or "").encode()
 
 
-def ngram_scores(training: list, texts: list, order: int = 3, discount: float = 0.75) -> list[tuple]:
-    """(tokens, known tokens, base score, score) of each text, without quantisation."""
+def ngram_scores(training: list, texts: list, order: int, rounded: Callable, discount: float = 0.75) -> list[tuple]:
+    """(tokens, known tokens, base score, score) of each text, with every stored figure ``rounded``."""
 
     def with_contexts(text):
         tokens = [None, *utf8(text).lower().split(), None]
@@ -32,7 +33,8 @@ def ngram_scores(training: list, texts: list, order: int = 3, discount: float =
             chance = base = (words[token] + 1) / (totals[()] + len(words) + 1)
             for context in filter(followers.__contains__, contexts[1:]):
                 seen = followers[context]
-                chance = (max(seen[token] - discount, 0) + discount * len(seen) * chance) / totals[context]
+                own = rounded((seen[token] - discount) / totals[context]) if token in seen else 0
+                chance = own + rounded(discount * len(seen) / totals[context]) * chance
             yield 1, words[token] > 0, math.log10(base), math.log10(chance)
 
     return [tuple(map(sum, zip(*scores(text)))) for text in texts]
