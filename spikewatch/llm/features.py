@@ -106,7 +106,8 @@ def letter_ngrams(column: pa.Array, bits: int) -> Iterator[SparseRows]:
         pairs = padded[1:-1] << 8 | padded[2:]
         owners = np.repeat(np.arange(len(texts), dtype=_cell_type(len(texts), bits)) << bits, texts.lengths + 2)
         telling = np.flatnonzero(pairs != ord(" ") * 0x101)
-        cells = [owners | grams * np.uint32(GOLDEN >> 32) >> (32 - bits) for grams in (pairs, padded[:-2] << 16 | pairs)]
+        triples = padded[:-2] << 16 | pairs
+        cells = [owners | grams * np.uint32(GOLDEN >> 32) >> (32 - bits) for grams in (pairs, triples)]
         yield SparseRows.counted(np.concatenate([each.take(telling) for each in cells]), len(texts), bits)
 
 

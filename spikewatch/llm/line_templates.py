@@ -41,7 +41,7 @@ class TemplateRules:
     min_literals: int = 3
 
     def __post_init__(self):
-        if not (self.leading_tokens >= 0 and 0 < self.similarity <= 1 and self.min_documents > 1 <= self.min_literals):
+        if self.leading_tokens < 0 or not 0 < self.similarity <= 1 or self.min_documents < 2 or self.min_literals < 1:
             raise ValueError(f"Unusable rules: {self}")
 
 
@@ -89,8 +89,9 @@ def _joined_without(split: Column, places: Column) -> Column:
 def _recurring_lines(documents: DataFrame, rules: TemplateRules) -> DataFrame:
     """Each line of a recurring ``template``, with the number of its ``texts`` and the hash of the ``first_text``."""
     with temporary(_parsed_lines(documents, rules), "lines") as lines:
-        # A template lies within one leaf, so a leaf of few lines has none that recurs.
-        crowded = lines.groupBy("leaf").count().where(F.col("count") >= rules.min_documents).select("leaf")
+        # A template lies within one leaf, so a leaf that few texts reach has none that recurs.
+        leaves = lines.groupBy("leaf").agg(F.count_distinct("text_hash").alias("texts"))
+        crowded = leaves.where(F.col("texts") >= rules.min_documents).select("leaf")
         candidates = stored(join_null_safe(lines, crowded, ["leaf"], "left_semi"), "crowded-lines")
     with temporary(_templates(candidates, rules), "templates") as templates:
         lines = candidates.join(templates, "shape")

@@ -104,10 +104,11 @@ def from_arrays(arrays: Mapping[str, np.ndarray], order: int) -> list[Level]:
     def sequence(name: str) -> EliasFano:
         return EliasFano(*(arrays[f"{name}.{part}"] for part in EliasFano._fields))
 
-    return [
-        Level(sequence(f"{at}.pointers"), sequence(f"{at}.words"), arrays[f"{at}.probabilities"], arrays[f"{at}.backoffs"])
-        for at in range(order)
-    ]
+    def level(depth: int) -> Level:
+        codes = arrays[f"{depth}.probabilities"], arrays[f"{depth}.backoffs"]
+        return Level(sequence(f"{depth}.pointers"), sequence(f"{depth}.words"), *codes)
+
+    return [level(depth) for depth in range(order)]
 
 
 def _coded(fan_out: np.ndarray, words: np.ndarray) -> tuple[EliasFano, EliasFano]:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from spikewatch.llm.arrays import counting_up, offsets_of, slices
 from spikewatch.llm.pack_plan import Pattern, plan_patterns
-from spikewatch.llm.rows import numbered, text_or_empty, unused_name
-from spikewatch.llm.staging import temporary
+from spikewatch.llm.rows import content_hash, numbered, text_or_empty, unused_name
+from spikewatch.llm.staging import stored
 from spikewatch.llm.tokenization import Encoder
 
 SEQUENCE_TOKENS = 2048
@@ -60,13 +60,15 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
     The plan covers the whole corpus, but only the count per length is collected. Pieces of one length
     take its places in the order of their ids, so the result does not depend on the layout of the input.
+    Only their keys are ranked, so token ids are shuffled just once.
     """
-    number, place = unused_name(pieces, "number"), unused_name(pieces, "place")
-    with temporary(pieces, "pieces") as table:
-        patterns = plan_patterns(dict(table.groupBy("length").count().collect()), capacity)
-        ranked, _ = numbered(table, [F.col("length"), F.col("doc_id"), F.col("piece")], number)
-    placed = ranked.withColumn(place, _place_of(F.col(number), patterns))
-    return placed.withColumns({name: F.col(place)[name] for name in ("sequence_id", "offset")}).drop(number, place)
+    key = unused_name(pieces, "key")
+    table = stored(pieces.drop("sequence_id", "offset").withColumn(key, F.monotonically_increasing_id()), "pieces")
+    patterns = plan_patterns(dict(table.groupBy("length").count().collect()), capacity)
+    keys = table.select("length", "doc_id", "piece", content_hash(table.drop(key)).alias("content"), key)
+    ranked, _ = numbered(keys, [F.col(name) for name in keys.columns], "number")
+    places = ranked.select(key, _place_of(F.col("number"), patterns).alias("place")).select(key, "place.*")
+    return table.join(places, key).drop(key)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -97,7 +97,8 @@ def log_count_ratios(ngrams: SparseRows, good: np.ndarray, bad: np.ndarray) -> n
 
     One that neither has says nothing, and gets zero.
     """
-    counts = [np.bincount(ngrams.columns[np.repeat(rows, ngrams.sizes)], None, 1 << FEATURE_BITS) for rows in (good, bad)]
+    present = (ngrams.columns[np.repeat(rows, ngrams.sizes)] for rows in (good, bad))
+    counts = [np.bincount(columns, minlength=1 << FEATURE_BITS) for columns in present]
     seen = counts[0] + counts[1] > 0
     in_good, in_bad = ((count + 1) / (count.sum() + seen.sum() + 1) for count in counts)
     return (np.log(in_good / in_bad) * seen).astype(np.float32)

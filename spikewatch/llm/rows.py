@@ -1,5 +1,6 @@
 """Naming, keying and numbering the rows of a table whose other columns are not known."""
 
+import re
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
@@ -21,6 +22,12 @@ def row_key() -> Column:
     return F.unhex(F.md5(F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), text_or_empty())))
 
 
+def content_hash(rows: DataFrame) -> Column:
+    """A hash of all columns, to break ties. Maps and variants cannot be hashed, but their text can."""
+    columns = [(F.col(f"`{name.replace('`', '``')}`"), kind) for name, kind in rows.dtypes]
+    return F.xxhash64(*(each.cast("string") if re.search("map<|variant", kind) else each for each, kind in columns))
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """``name``, with as many underscores in front as it takes to differ from all columns."""
     taken = {column.lower() for column in rows.columns}
@@ -51,7 +58,7 @@ def numbered(rows: DataFrame, order: Sequence[Column], name: str) -> tuple[DataF
     input. Rows that are equal throughout may span several ranges.
     """
     content, origin = unused_name(rows, "content"), unused_name(rows, "origin")
-    keyed = rows.withColumns({content: F.xxhash64(F.to_json(F.struct("*"))), origin: F.spark_partition_id()})
+    keyed = rows.withColumns({content: content_hash(rows), origin: F.spark_partition_id()})
     ranged = keyed.repartitionByRange(*order, content, origin).sortWithinPartitions(*order, content)
     table = stored(ranged.withColumn(name, F.monotonically_increasing_id()).drop(content, origin), "numbered")
     part, within = F.shiftright(name, _ROW_BITS).cast("int"), F.col(name).bitwiseAND((1 << _ROW_BITS) - 1)
@@ -68,12 +75,13 @@ def long_array(values: Sequence[int]) -> Column:
 def beside_other_columns(documents: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows and texts that ``operator`` leaves, with just the columns of ``documents``, whatever their names.
 
-    ``n_chars``, if there is such a column, becomes the length of a text that has changed.
+    ``n_chars``, if there is such a column, becomes the length of a text that was shortened.
     """
     others = F.struct("*").withField("text", F.octet_length("text"))
     result = operator(documents.select("doc_id", "text", others.alias("others")))
     columns = {name: F.col("others")[name] for name in documents.columns} | {"text": F.col("text")}
     if "n_chars" in columns:
         length = F.length("text").cast(documents.schema["n_chars"].dataType)
-        columns["n_chars"] = F.when(F.octet_length("text") != F.col("others.text"), length).otherwise(columns["n_chars"])
+        changed = F.octet_length("text") != F.col("others.text")
+        columns["n_chars"] = F.when(changed, length).otherwise(columns["n_chars"])
     return result.select(*(column.alias(name) for name, column in columns.items()))

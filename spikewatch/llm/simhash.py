@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spikewatch.llm.components import connected_components, spanning_links
-from spikewatch.llm.rows import long_array, row_key, unused_name
+from spikewatch.llm.rows import content_hash, long_array, row_key, unused_name
 from spikewatch.llm.staging import stored
 from spikewatch.operators.joins import join_null_safe
 
@@ -73,9 +73,8 @@ def drop_near_duplicates(
     groups = near_duplicate_groups(documents, shingle_words, max_distance, segments)
     key, content, copy = (unused_name(documents, name) for name in ("row_key", "content", "copy"))
     staying = groups.where(F.col("row_key") == F.col("representative")).select(F.col("row_key").alias(key))
-    others = F.struct("*").withField("text", F.lit(0))
     return (
-        documents.withColumns({key: row_key(), content: F.xxhash64(F.to_json(others))})
+        documents.withColumns({key: row_key(), content: content_hash(documents)})
         .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(content)))
         .where(F.col(copy) == 1)
         .join(staying, key, "left_semi")

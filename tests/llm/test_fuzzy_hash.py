@@ -32,7 +32,8 @@ def test_likeness_falls_with_the_size_of_an_edit_wherever_it_is(spark):
     versions = [text, *small_edits, text[: len(text) // 2] + prose(2, 15_000), prose(3, 30_000), prose(1, 20), None]
     pairs = documents(spark, list(enumerate(versions)), original=[text] * len(versions))
     near = likeness(fingerprint(F.col("text")), fingerprint(F.col("original")))
-    same, *edited, halved, unrelated, far_shorter, empty = (row[1] for row in sorted(pairs.select("doc_id", near).collect()))
+    scores = [score for _, score in sorted(pairs.select("doc_id", near).collect())]
+    same, *edited, halved, unrelated, far_shorter, empty = scores
     assert same == 1 > max(edited) and min(edited) > 0.9 and 0.3 < halved < 0.7 and unrelated < 0.2
     assert far_shorter == empty == 0
 

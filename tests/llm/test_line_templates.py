@@ -31,7 +31,8 @@ UNTOUCHED = [
 
 
 def test_lines_of_recurring_templates_go_and_all_else_stays(spark, unmerged):
-    rows = drop_recurring_lines(documents(spark, [*PAGES, PAGES[0], (None, "All rights reserved."), *UNTOUCHED])).collect()
+    table = documents(spark, [*PAGES, PAGES[0], (None, "All rights reserved."), *UNTOUCHED])
+    rows = drop_recurring_lines(table).collect()
     cleaned = [(number, page(number)[1], [0, 3, 7]) for number in [*range(len(AUTHORS)), 0]] + [(None, "", [0])]
     expected = cleaned + [(*row, []) for row in UNTOUCHED]
     assert in_any_order((row.doc_id, row.text, row.dropped_lines) for row in rows) == in_any_order(expected)

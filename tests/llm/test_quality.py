@@ -21,7 +21,8 @@ def labels(spark, rows: list[tuple]):
 
 
 def test_held_out_junk_is_rejected_and_odd_rows_get_a_score(spark):
-    known = [(number, int(number % 4 > 0)) for number in range(160)] + [(1, 1), (2, None), (None, 0), (900, 1), (5000, 0)]
+    known = [(number, int(number % 4 > 0)) for number in range(160)]
+    known += [(1, 1), (2, None), (None, 0), (900, 1), (5000, 0)]
     table = documents(spark, ROWS + ODD_ROWS)
     model = quality.fit(table, labels(spark, known))
     scored = model.score(table.withColumn("score", table.text)).collect()

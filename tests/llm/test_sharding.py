@@ -15,7 +15,7 @@ ROWS = ODD_ROWS + [(number, f"text {number}") for number in range(100)] + [(7, "
 
 def test_every_count_is_permuted(spark):
     counts = [1, 2, 3, 5, 10, 16, 17, 101, 2026]
-    ranges = [spark.range(count, numPartitions=1).select(F.lit(count), permuted(F.col("id"), count, 9)) for count in counts]
+    ranges = [spark.range(0, count, 1, 1).select(F.lit(count), permuted(F.col("id"), count, 9)) for count in counts]
     assert sorted(reduce(DataFrame.union, ranges).collect()) == [(count, at) for count in counts for at in range(count)]
 
 

@@ -37,7 +37,8 @@ def test_fingerprints_and_groups_match_comparing_all_pairs(spark):
 def test_exactly_one_row_of_each_group_stays(spark):
     rows = [(2, "a b"), (1, "A b"), (1, "A b"), (1, "a B"), (None, "a b"), (None, "c"), (None, "c"), (4, None), (5, "")]
     kept = simhash.drop_near_duplicates(documents(spark, rows)).collect()
-    assert in_any_order((row.doc_id, row.text and row.text.lower()) for row in kept) == [(1, "a b"), (4, None), (None, "c")]
+    folded = [(row.doc_id, row.text and row.text.lower()) for row in kept]
+    assert in_any_order(folded) == [(1, "a b"), (4, None), (None, "c")]
     assert_clashing_columns_kept(kept)
     assert simhash.drop_near_duplicates(documents(spark, [])).collect() == []
 
