@@ -1,12 +1,14 @@
 """The model's two features, latency (``ms``) and status code (``status``), and their scaling."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spikewatch.functions.numeric import is_finite
+from spikewatch.functions.numeric import is_finite, unless_constant
 from spikewatch.operators.tally import tallied_count, tallied_mean, tally
 
 FEATURES = ("ms", "status")
@@ -38,9 +40,14 @@ def measured_rows(rows: DataFrame) -> DataFrame:
     return rows.where(is_finite(F.col("response_time_ms")) & F.col("status_code").isNotNull())
 
 
+def is_described() -> Column:
+    """Whether an event has everything beside the features that an anomaly report shows."""
+    return reduce(and_, (F.col(name).isNotNull() for name in ("event_time", "service_name", "log_level", "host")))
+
+
 def complete_rows(events: DataFrame) -> DataFrame:
     """The events that have both features and everything else that an anomaly report shows."""
-    return measured_rows(events).dropna(subset=["event_time", "service_name", "log_level", "host"])
+    return measured_rows(events).where(is_described())
 
 
 def with_features(rows: DataFrame) -> DataFrame:
@@ -67,7 +74,7 @@ def tallied_weights() -> list[Column]:
     def weight(name: str) -> Column:
         offset = F.col(name) - F.col(f"mean_{name}")
         precision = F.try_divide(F.sum("copies") - 1, F.sum(offset * offset * F.col("copies")))
-        return F.coalesce(F.when(F.min(name) < F.max(name), F.sqrt(precision)), F.lit(0.0)).alias(f"weight_{name}")
+        return F.zeroifnull(unless_constant(name, F.sqrt(precision))).alias(f"weight_{name}")
 
     return [weight(name) for name in FEATURES]
 
@@ -97,7 +104,7 @@ def with_nearest_centre(points: DataFrame, centres: Sequence[Column]) -> DataFra
 def scaled_features(events: DataFrame) -> DataFrame:
     """Each complete event with its latency and status code as z-scores over all such events."""
     rows = with_features(complete_rows(events))
-    weights = [F.coalesce(F.try_divide(F.lit(1.0), F.stddev_samp(name)), F.lit(0.0)) for name in FEATURES]
+    weights = [F.zeroifnull(F.try_divide(F.lit(1.0), unless_constant(name, F.stddev_samp(name)))) for name in FEATURES]
     scaling = Scaling(*rows.agg(*map(F.avg, FEATURES), *weights).first())
     return rows.withColumns(scaling.columns()).select(
         "event_time",

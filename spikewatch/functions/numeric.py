@@ -34,3 +34,11 @@ def log_band(value: Column, width: float) -> Column:
     """
     middle = F.least(F.exp(F.rint(F.ln(F.abs(value)) / width) * width), F.lit(sys.float_info.max))
     return F.when(value == 0, 0.0).otherwise(F.signum(value) * middle)
+
+
+def unless_constant(value: Column | str, spread: Column) -> Column:
+    """Aggregate: ``spread``, or null if ``value`` never varies.
+
+    Merging partial means leaves rounding noise, so the computed deviation of a constant need not be zero.
+    """
+    return F.when(F.min(value) < F.max(value), spread)

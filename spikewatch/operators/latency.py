@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spikewatch.functions.numeric import is_finite, log_band
+from spikewatch.functions.numeric import is_finite, log_band, unless_constant
 from spikewatch.functions.time import DAY, HOUR, floor_time
 from spikewatch.operators.joins import join_lookup
 from spikewatch.operators.tally import as_tally, tallied_count, tally
@@ -74,7 +74,7 @@ def zscore_outliers(events: DataFrame, deviations: float = 3.0) -> DataFrame:
     value = F.col("response_time_ms")
     usual = checkpointed(
         timed.groupBy("service_name")
-        .agg(F.avg(value).alias("mean"), F.stddev_samp(value).alias("deviation"))
+        .agg(F.avg(value).alias("mean"), unless_constant(value, F.stddev_samp(value)).alias("deviation"))
         .where(F.col("deviation") > 0)
     )
     return (

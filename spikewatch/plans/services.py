@@ -100,7 +100,8 @@ LATENCY_ZSCORE_OUTLIERS_SQL = f"""
 SELECT event_time, service_name, host, log_level, status_code, response_time_ms,
        (latency - avg(latency) OVER service) / nullif(stddev_samp(latency) OVER service, 0) AS z_latency
 FROM {sql.STORED} WHERE service_name IS NOT NULL AND latency IS NOT NULL
-WINDOW service AS (PARTITION BY service_name) QUALIFY z_latency > 3
+WINDOW service AS (PARTITION BY service_name)
+QUALIFY z_latency > 3 AND min(latency) OVER service < max(latency) OVER service
 """
 
 
