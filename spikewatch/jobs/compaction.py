@@ -1,16 +1,17 @@
 """Compaction: the many small files that streaming leaves in the event table become few large ones."""
 
+from collections.abc import Iterator
 from datetime import date
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spikewatch.operators.joins import join_lookup
 from spikewatch.schemas import EVENT_PARTITIONS, columns_of
 from spikewatch.scratch import checkpointed
 from spikewatch.session import overridden
-from spikewatch.sources.event_table import STORED_SCHEMA, WRITE_SETTINGS, read_stored
+from spikewatch.sources.event_table import STORED_SCHEMA, WRITE_SETTINGS, list_files, read_stored
 from spikewatch.sources.file_swap import FileSwap
 from spikewatch.sources.files import Files
 from spikewatch.sources.tables import require_plain_table
@@ -47,11 +48,24 @@ def compact_event_table(
     with overridden(spark, WRITE_SETTINGS):
         _bundled_rows(small, plan).write.partitionBy(*EVENT_PARTITIONS).parquet(swap.incoming)
     _check_row_counts(plan, read_stored(spark, swap.incoming))
-    names = plan.select(F.substring_index("file_path", "/", -len(EVENT_PARTITIONS) - 1))
-    swap.commit(unquote(name) for (name,) in names.toLocalIterator())
+
+    def staying(folder: str) -> Iterator[str]:
+        present = list_files(spark, folder).select(_name_in_table("_metadata.file_path"))
+        return _unquoted(present.subtract(plan.select(_name_in_table("file_path"))))
+
+    partitions = plan.select(F.substring_index(_name_in_table("file_path"), "/", len(EVENT_PARTITIONS))).distinct()
+    swap.commit(_unquoted(partitions), staying)
     return file_count
 
 
+def _name_in_table(uri: str) -> Column:
+    return F.substring_index(uri, "/", -len(EVENT_PARTITIONS) - 1)
+
+
+def _unquoted(names: DataFrame) -> Iterator[str]:
+    return (unquote(name) for (name,) in names.toLocalIterator())
+
+
 def _bundles(small: DataFrame, target_bytes: int) -> DataFrame:
     """One row per file to merge, with its ``bundle``: files of one partition that are close in time."""
     by_time = Window.partitionBy(*EVENT_PARTITIONS).orderBy("file_modification_time", "file_path")

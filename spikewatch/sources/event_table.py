@@ -1,7 +1,7 @@
 """The event table: plain Parquet, partitioned by ``date`` and ``service_name``.
 
-It has no log of its own, so the monitor, merges and compaction can all write to it, and any
-engine can read it.
+It keeps no list of its files, so the monitor, merges and compaction can all write to it, and any
+engine can read it. Streamed files count once their intake has committed; see :mod:`.intakes`.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,8 @@ from spikewatch.schemas import EVENT_COLUMNS, EVENT_PARTITIONS, EVENT_SCHEMA
 from spikewatch.session import overridden
 from spikewatch.sources.file_swap import FileSwap
 from spikewatch.sources.files import Files
-from spikewatch.sources.tables import belongs_to_file_sink, read_partitions, read_table, require_plain_table
+from spikewatch.sources.intakes import Intakes
+from spikewatch.sources.tables import append_rows, belongs_to_file_sink, read_partitions, read_table
 
 # A service name that no folder can carry would fail every write, or come back as null. Its events
 # go to this partition, and keep the name in a column that is null for all others.
@@ -26,6 +27,9 @@ STORED_SCHEMA = f"{EVENT_SCHEMA}, other_service_name string"
 _LONGEST_FOLDER_NAME = 80
 _DATE_FOLDER = "date="
 
+# Spark's reader of whole files insists on its own columns.
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
 WRITE_SETTINGS = {
     # Unlike the legacy INT96 encoding, this one has statistics that let time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -50,11 +54,11 @@ def read_events(
     then skip row groups. A missing folder has no rows.
     """
     files = Files(spark)
-    if next(files.names(path), _DATE_FOLDER).startswith(_DATE_FOLDER):
+    if _is_partitioned(files, path):
         stored = read_stored(spark, path, first_date, last_date)
         if displaced := FileSwap(files, path).displaced():
-            stored = stored.unionByName(read_stored(spark, displaced, first_date, last_date))
-        events = _with_own_names(stored, services)
+            stored = stored.unionByName(read_stored(spark, displaced, first_date, last_date, part_of=path))
+        events = _with_own_names(stored)
     else:
         events = _read_export(spark, path, first_date, last_date)
     if services is not None:
@@ -62,17 +66,42 @@ def read_events(
     return events.select(*EVENT_COLUMNS)
 
 
+def read_service_names(spark: SparkSession, path: str) -> DataFrame:
+    """The names of the table's services, with repeats. Of its files, only those of ``__OTHER__`` are opened."""
+    files = Files(spark)
+    if not files.exists(path) or not _is_partitioned(files, path) or FileSwap(files, path).displaced():
+        return read_events(spark, path).select("service_name").dropna()
+    folder = F.col("service_name")
+    listed = Intakes(files, path).committed(lambda: list_files(spark, path)).where(folder != OTHER_SERVICES)
+    others = read_stored(spark, path).where(folder == OTHER_SERVICES)
+    return listed.select(folder).union(others.select("other_service_name"))
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row for each of the table's files, with its partition and Spark's ``_metadata``. None is opened."""
+    return spark.read.load(path, "binaryFile", f"{_BINARY_FILE_SCHEMA}, date date, service_name string")
+
+
 def read_stored(
-    spark: SparkSession, path: str, first_date: date | None = None, last_date: date | None = None
+    spark: SparkSession,
+    path: str,
+    first_date: date | None = None,
+    last_date: date | None = None,
+    part_of: str | None = None,
 ) -> DataFrame:
-    """The table's rows as they are stored. The files of other dates are not even listed."""
+    """The table's committed rows as they are stored. The files of other dates are not even listed."""
     if not (first_date or last_date):
-        return read_table(spark, path, STORED_SCHEMA)
+        return read_table(spark, path, STORED_SCHEMA, part_of)
     first, last = first_date or date.min, last_date or date.max
     if belongs_to_file_sink(spark, path):
         return read_table(spark, path, STORED_SCHEMA).where(F.col("date").between(first, last))
     days = (name.removeprefix(_DATE_FOLDER) for name in Files(spark).names(path))
-    return read_partitions(spark, path, STORED_SCHEMA, "date", [day for day in days if f"{first}" <= day <= f"{last}"])
+    picked = [day for day in days if f"{first}" <= day <= f"{last}"]
+    return read_partitions(spark, path, STORED_SCHEMA, "date", picked, part_of)
+
+
+def _is_partitioned(files: Files, path: str) -> bool:
+    return next(files.names(path), _DATE_FOLDER).startswith(_DATE_FOLDER)
 
 
 def _read_export(spark: SparkSession, path: str, first_date: date | None, last_date: date | None) -> DataFrame:
@@ -85,13 +114,10 @@ def _read_export(spark: SparkSession, path: str, first_date: date | None, last_d
     return with_derived_columns(export)
 
 
-def _with_own_names(stored: DataFrame, services: Sequence[str] | None) -> DataFrame:
-    """The partitions that can hold ``services``, with every event under the name that it was logged with."""
-    folder = F.col("service_name")
-    if services is not None:
-        stored = stored.where(folder.isin(*services, OTHER_SERVICES))
-    own_name = F.when(folder == OTHER_SERVICES, F.col("other_service_name")).otherwise(folder)
-    return stored.withColumn("service_name", own_name)
+def _with_own_names(stored: DataFrame) -> DataFrame:
+    """Every event under the name that it was logged with. Any filter on that name still prunes partitions."""
+    renamed = F.col("service_name").eqNullSafe(OTHER_SERVICES)
+    return stored.where(~renamed).union(stored.where(renamed).withColumn("service_name", F.col("other_service_name")))
 
 
 def _unfit_for_a_folder(name: Column) -> Column:
@@ -113,6 +139,5 @@ def arranged_for_writing(events: DataFrame) -> DataFrame:
 
 def append_events(events: DataFrame, path: str) -> None:
     """Append enriched events to the table, creating it if need be. Existing files stay untouched."""
-    require_plain_table(events.sparkSession, path)
     with overridden(events.sparkSession, WRITE_SETTINGS):
-        arranged_for_writing(events).write.mode("append").partitionBy(*EVENT_PARTITIONS).parquet(path)
+        append_rows(arranged_for_writing(events), path, *EVENT_PARTITIONS)

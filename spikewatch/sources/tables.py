@@ -1,5 +1,6 @@
 """Parquet tables in general: reading ones that may not exist yet, appending and replacing."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,7 +8,8 @@ from pyspark.sql.types import StructType
 
 from spikewatch.operators.joins import join_null_safe
 from spikewatch.schemas import ALERT_SCHEMA
-from spikewatch.sources.files import Files
+from spikewatch.sources.files import STAGING, Files
+from spikewatch.sources.intakes import Intakes
 
 Schema = StructType | str
 
@@ -17,11 +19,15 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """Read a table. A missing one has no rows; any other read error is raised."""
-    if not Files(spark).exists(path):
+def read_table(spark: SparkSession, path: str, schema: Schema, part_of: str | None = None) -> DataFrame:
+    """Read the committed rows of a table. A missing one has no rows; any other read error is raised.
+
+    ``part_of`` names the table if ``path`` is only a folder that holds some of its files.
+    """
+    files = Files(spark)
+    if not files.exists(path):
         return no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(path)
+    return Intakes(files, part_of or path).committed(lambda: spark.read.schema(schema).parquet(path))
 
 
 def read_alerts(spark: SparkSession, path: str) -> DataFrame:
@@ -40,12 +46,28 @@ def require_plain_table(spark: SparkSession, path: str) -> None:
         raise ValueError(f"{path} belongs to a streaming file sink. Copy it to a plain Parquet table first.")
 
 
-def append_missing(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """Append the rows whose ``keys`` the table lacks, so that a rerun adds nothing."""
+def append_rows(rows: DataFrame, path: str, *partitions: str) -> None:
+    """Append to a table, creating it if need be.
+
+    Two Spark jobs that write to one folder at once destroy each other's temporary files. So where a stream
+    writes too, the rows go to a folder of their own first.
+    """
     spark = rows.sparkSession
     require_plain_table(spark, path)
-    present = read_table(spark, path, rows.schema).select(*keys).distinct()
-    join_null_safe(rows, present, keys, "left_anti").hint("rebalance").write.mode("append").parquet(path)
+    files, writer = Files(spark), rows.write.mode("append").partitionBy(*partitions)
+    if not Intakes(files, path).in_use():
+        writer.parquet(path)
+        return
+    staged = f"{path}/{STAGING}/{uuid.uuid4().hex}"
+    writer.parquet(staged)
+    files.move_data(staged, path)
+    files.discard(staged)
+
+
+def append_missing(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Append the rows whose ``keys`` the table lacks, so that a rerun adds nothing."""
+    present = read_table(rows.sparkSession, path, rows.schema).select(*keys).distinct()
+    append_rows(join_null_safe(rows, present, keys, "left_anti").hint("rebalance"), path)
 
 
 def replace_table(rows: DataFrame, path: str) -> None:
@@ -63,10 +85,13 @@ def replace_partitions(rows: DataFrame, path: str, *partitions: str) -> None:
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
 
 
-def read_partitions(spark: SparkSession, path: str, schema: Schema, partition: str, values: Sequence) -> DataFrame:
-    """Read the top-level partitions with the given path-safe ``values``, without listing the others."""
+def read_partitions(
+    spark: SparkSession, path: str, schema: Schema, partition: str, values: Sequence, part_of: str | None = None
+) -> DataFrame:
+    """Like :func:`read_table` for the top-level partitions with these path-safe ``values``; no others are listed."""
     files = Files(spark)
     folders = [folder for value in values if files.exists(folder := f"{path}/{partition}={value}")]
     if not folders:
         return no_rows(spark, schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+    reader = spark.read.schema(schema).option("basePath", path)
+    return Intakes(files, part_of or path).committed(lambda: reader.parquet(*folders))
