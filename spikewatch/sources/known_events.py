@@ -1,20 +1,25 @@
 """Looking events up in the event table. They carry no id, so they are told apart by content."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spikewatch.functions.time import DAY, HOUR, floor_time
 from spikewatch.operators.enrich import restore_events
-from spikewatch.operators.joins import fits_broadcast
 from spikewatch.schemas import EVENT_IDENTITY, EVENT_SCHEMA
-from spikewatch.scratch import checkpointed
 from spikewatch.sources.event_table import read_events
 from spikewatch.sources.files import Files
 from spikewatch.sources.tables import no_rows
 
 _EPOCH = date(1970, 1, 1)
 
+# Both filters have a fixed size. With more fresh events they pass more, but never lose a match.
+_SERVICE_BUCKETS = 1 << 12
+_BLOOM_WORDS = 1 << 21
+_BLOOM_BITS_PER_EVENT = 4
+
 
 def unseen_events(fresh: DataFrame, event_table: str) -> DataFrame:
     """The distinct ``fresh`` events that the table lacks, with ``timestamp`` written in UTC.
@@ -22,32 +27,54 @@ def unseen_events(fresh: DataFrame, event_table: str) -> DataFrame:
     One aggregation drops repeats and known events together. Unlike a join it shrinks a flood of
     copies before the shuffle, and it takes null to equal null.
     """
-    stored = _possible_matches(fresh, event_table).select(*EVENT_IDENTITY, F.lit(True))
+    stored = possible_matches(fresh, event_table).select(*EVENT_IDENTITY, F.lit(True))
     sightings = fresh.select(*EVENT_IDENTITY, F.lit(False).alias("known")).union(stored)
     return restore_events(sightings.groupBy(*EVENT_IDENTITY).agg(F.max("known").alias("known")).where("NOT known"))
 
 
-def _possible_matches(fresh: DataFrame, event_table: str) -> DataFrame:
-    """A small superset of the stored events that are also ``fresh``.
+def possible_matches(fresh: DataFrame, event_table: str) -> DataFrame:
+    """A small superset of the stored events that are also ``fresh``, found without shuffling any.
 
-    The dates and the time range of the fresh events skip partitions and row groups. Of what is read,
-    only the seconds in which the same service has a fresh event go on to be shuffled, unless those
-    are too many to broadcast.
+    The dates, services and hours of the fresh events skip partitions and row groups. What is read
+    then meets a Bloom filter of their digests.
     """
     spark = fresh.sparkSession
     if not any(Files(spark).names(event_table)):
         return no_rows(spark, EVENT_SCHEMA)
-    day, second = F.unix_date("date"), F.unix_seconds("event_time")
-    slot = F.xxhash64("service_name", second).alias("slot")
-    touched = checkpointed(fresh.select("date", second.alias("second"), slot).distinct())
-    days, first, end = touched.agg(F.collect_set(day), F.min("second"), F.max("second") + 1).first()
-    if not days:
+    bucket = F.pmod(F.hash("service_name"), _SERVICE_BUCKETS)
+    hour = F.unix_seconds(floor_time("event_time", HOUR))
+    hours, buckets = fresh.agg(F.sort_array(F.collect_set(hour)), F.collect_set(bucket)).first()
+    if not hours:
         return no_rows(spark, EVENT_SCHEMA)
 
-    in_range = F.col("event_time").between(F.timestamp_seconds(F.lit(first)), F.timestamp_seconds(F.lit(end)))
-    stored = read_events(spark, event_table, None, *_date_limits(days)).where(day.isin(days) & in_range)
-    slots = touched.select("slot")
-    return stored.select("*", slot).join(F.broadcast(slots), "slot", "left_semi") if fits_broadcast(slots) else stored
+    days = sorted({start // DAY for start in hours})
+    touched = F.unix_date("date").isin(days) & bucket.isin(buckets) & _within_hours(hours)
+    stored = read_events(spark, event_table, None, *_date_limits(days)).where(touched)
+    bloom = _with_bloom_bits(fresh).groupBy("word").agg(F.bit_or("bits").alias("fresh_bits"))
+    probed = _with_bloom_bits(stored).join(F.broadcast(bloom), "word")
+    return probed.where(F.col("bits").bitwiseAND(F.col("fresh_bits")) == F.col("bits")).select(*stored.columns)
+
+
+def _with_bloom_bits(events: DataFrame) -> DataFrame:
+    """Add the 64-bit ``word`` of the filter that each event falls in, and its ``bits`` there."""
+    one, bits = F.lit(1).cast("long"), F.lit(0).cast("long")
+    for number in range(1, _BLOOM_BITS_PER_EVENT + 1):
+        place = F.shiftrightunsigned("digest", 64 - 6 * number).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", one, place))
+    hashed = events.withColumn("digest", F.xxhash64(*EVENT_IDENTITY))
+    return hashed.withColumns({"word": F.pmod("digest", _BLOOM_WORDS), "bits": bits})
+
+
+def _within_hours(starts: Sequence[int]) -> Column:
+    """Plain limits on ``event_time``, which reach the scan, for the ascending ``starts`` of hours."""
+    if starts[0] < 0:
+        # On their way to the scan, limits in the distant past would be shifted by the old calendar.
+        later = [start for start in starts if start >= 0]
+        return (F.col("event_time") < F.timestamp_seconds(F.lit(0))) | _within_hours(later or [0])
+    if starts[-1] - starts[0] > (len(starts) - 1) * HOUR:
+        return _within_hours(starts[: len(starts) // 2]) | _within_hours(starts[len(starts) // 2 :])
+    first, end = (F.timestamp_seconds(F.lit(second)) for second in (starts[0], starts[-1] + HOUR))
+    return (F.col("event_time") >= first) & (F.col("event_time") < end)
 
 
 def _date_limits(days: list[int]) -> tuple[date | None, date | None]:
