@@ -10,15 +10,17 @@ from spikewatch.anomaly import kmeans
 from spikewatch.anomaly.features import measured_rows
 from spikewatch.anomaly.model import cluster_table
 from spikewatch.anomaly.reports import cluster_profile, slowest_anomalies
+from spikewatch.functions.time import MINUTE
 from spikewatch.jobs.parallel import side_by_side
 from spikewatch.operators.alert_history import newest_first
 from spikewatch.operators.hosts import noisiest_first, noisy_hosts
 from spikewatch.operators.latency import status_density
 from spikewatch.operators.summaries import exact_service_summary, kpis, service_list, worst_service_first
 from spikewatch.operators.tally import tally
+from spikewatch.operators.totals import host_and_time_totals
 from spikewatch.operators.trends import minute_trend
 from spikewatch.scratch import cached
-from spikewatch.sources.event_table import read_events
+from spikewatch.sources.event_table import read_events, read_service_names
 from spikewatch.sources.tables import read_alerts, replace_table, replace_with_one_file
 
 OFFERED_KS = range(2, 7)
@@ -50,6 +52,11 @@ def refresh_dashboard(
     def write(table: str, rows: DataFrame) -> None:
         replace_table(rows, f"{output_dir}/{table}")
 
+    def write_traffic() -> None:
+        by_host, by_minute = host_and_time_totals(picked, MINUTE)
+        write_summary("hosts", noisy_hosts(by_host.dropna(subset=["host"])), *noisiest_first())
+        write("minutes", minute_trend(by_minute))
+
     # One scan serves the KPIs, the service summary, the density grid and the model.
     with cached(tally(picked, "service_name", "response_time_ms", "status_code", "is_error")) as counts:
 
@@ -68,8 +75,7 @@ def refresh_dashboard(
             write_anomalies,
             lambda: write_summary("kpis", kpis(counts), "total_events"),
             lambda: write_summary("services", exact_service_summary(counts), *worst_service_first()),
-            lambda: write_summary("hosts", noisy_hosts(picked.dropna(subset=["host"])), *noisiest_first()),
-            lambda: write("minutes", minute_trend(picked)),
-            lambda: write("service_list", service_list(read_events(spark, event_table))),
+            write_traffic,
+            lambda: write("service_list", service_list(read_service_names(spark, event_table))),
             lambda: write("alerts", read_alerts(spark, alert_table).orderBy(*newest_first())),
         )

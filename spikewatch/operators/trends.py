@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spikewatch.functions.measures import approximate_p99, error_rate, event_counts, latency, mean_latency
+from spikewatch.functions.measures import approximate_p99, error_rate, event_counts, mean_latency, mean_of_totals
+from spikewatch.functions.numeric import round_half_up
 from spikewatch.functions.time import DAY, HOUR, MINUTE, add_seconds, floor_time, hour_label, seconds_between
 from spikewatch.operators.ordering import with_sum_before
+from spikewatch.operators.totals import totals_by
 from spikewatch.scratch import checkpointed
 
 
@@ -59,22 +61,16 @@ def minute_counts(events: DataFrame) -> DataFrame:
 
 
 def hourly_trend(events: DataFrame) -> DataFrame:
-    """Traffic, errors and mean latency per hour. Events without a time form a null hour."""
-    return (
-        events.groupBy(floor_time("event_time", HOUR).alias("hour"))
-        .agg(*event_counts(), mean_latency())
-        .withColumn("hour", hour_label("hour"))
-        .orderBy("hour")
-    )
+    """Traffic, errors and mean latency per hour, from events or their totals. Those without a time form a null hour."""
+    mean = round_half_up(mean_of_totals(), 2).alias("avg_resp_ms")
+    hours = totals_by(events, floor_time("event_time", HOUR).alias("hour"))
+    return hours.select(hour_label("hour").alias("hour"), "events", "errors", mean).orderBy("hour")
 
 
 def minute_trend(events: DataFrame) -> DataFrame:
-    """Traffic, errors and mean latency for every minute from the first event to the last."""
-    busy = checkpointed(
-        events.where(F.col("event_time").isNotNull())
-        .groupBy(floor_time("event_time", MINUTE).alias("minute_start"))
-        .agg(*event_counts(), F.avg(latency()).alias("avg_resp_ms"))
-    )
+    """Traffic, errors and mean latency for every minute from the first to the last of the events or their totals."""
+    minutes = totals_by(events.dropna(subset=["event_time"]), floor_time("event_time", MINUTE).alias("minute_start"))
+    busy = checkpointed(minutes.select("minute_start", "events", "errors", mean_of_totals().alias("avg_resp_ms")))
     return (
         _every_minute(busy)
         .join(busy, "minute_start", "left")
