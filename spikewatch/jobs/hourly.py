@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spikewatch.functions.measures import event_counts, latency_totals, mean_of_totals, sums
 from spikewatch.functions.numeric import round_half_up
-from spikewatch.functions.time import HOUR, floor_time, hour_label, utc_date
+from spikewatch.functions.time import DAY, HOUR, floor_time, hour_label, utc_date
 from spikewatch.operators.latency import SUMMARY_SCHEMA, hourly_summaries
 from spikewatch.scratch import cached
 from spikewatch.sources.tables import read_partitions, read_table, replace_partitions
@@ -77,11 +77,12 @@ class HourlyReport:
 
 
 def store_latency_summaries(events: DataFrame, path: str) -> None:
-    """Store a latency summary per service and hour, replacing the dates that ``events`` cover in full."""
-    summaries = hourly_summaries(events).withColumn("date", utc_date("hour_start"))
-    replace_partitions(summaries.hint("rebalance", "date"), path, "date")
+    """Store a latency summary per service and hour, replacing just the hours of ``events``, which must be whole."""
+    hour = (F.pmod(F.unix_seconds("hour_start"), DAY) / HOUR).cast("int")
+    summaries = hourly_summaries(events).withColumns({"date": utc_date("hour_start"), "hour": hour})
+    replace_partitions(summaries.hint("rebalance", "date", "hour"), path, "date", "hour")
 
 
 def read_latency_summaries(spark: SparkSession, path: str) -> DataFrame:
     """The stored summaries, ready for :func:`~spikewatch.operators.latency.percentile_rollup`."""
-    return read_table(spark, path, f"{SUMMARY_SCHEMA}, date date")
+    return read_table(spark, path, f"{SUMMARY_SCHEMA}, date date, hour int")

@@ -68,7 +68,7 @@ def _null_marked(names: Sequence[str]) -> list[Column]:
 
 
 def intake_backlog(lines: DataFrame, files_per_minute: int) -> DataFrame:
-    """Per minute in which finished files landed: their number and size, and the ``waiting_files`` at its end.
+    """Per minute in which finished files landed or waited: the new ones, and the ``waiting_files`` at its end.
 
     A stream takes at most ``files_per_minute``. What waits is the greatest excess of files landed
     over files that could be taken, among all stretches of minutes that end with this one.
@@ -89,8 +89,16 @@ def intake_backlog(lines: DataFrame, files_per_minute: int) -> DataFrame:
     running = with_sum_before(minutes, ["minute_start"], F.col("files"), "landed_before")
     carried_in = F.greatest("most_slack", slack) - slack
     waiting = F.greatest(carried_in + F.col("files") - files_per_minute, F.lit(0))
-    return with_max_before(running, ["minute_start"], slack, "most_slack").select(
-        *minutes.columns, waiting.alias("waiting_files")
+    landings = with_max_before(running, ["minute_start"], slack, "most_slack").withColumn("waiting", waiting)
+
+    second, idle = F.unix_seconds("minute_start"), F.col("idle")
+    landings = with_max_before(landings, [F.desc("minute_start")], -second, "negated_next")
+    until_next = ((-F.col("negated_next") - second) / MINUTE).cast("long") - 1
+    draining = F.least(F.ceil(F.col("waiting") / files_per_minute), until_next)
+    return landings.withColumn("idle", F.explode(F.sequence(F.lit(0), draining))).select(
+        F.timestamp_seconds(second + idle * MINUTE).alias("minute_start"),
+        *[F.when(idle == 0, F.col(name)).otherwise(0).alias(name) for name in ("files", "lines", "bytes")],
+        F.greatest(F.col("waiting") - idle * files_per_minute, F.lit(0)).alias("waiting_files"),
     )
 
 

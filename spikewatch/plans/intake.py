@@ -89,15 +89,21 @@ WITH files AS (
     SELECT date_trunc('minute', make_timestamp(epoch_us(min(landed_at)))) AS minute_start, count(*) AS lines,
            sum(strlen(line) + 1) AS bytes
     FROM log_lines WHERE ends_with(file_name, '.jsonl') GROUP BY file_name),
+spine AS (
+    SELECT DISTINCT minute_start + to_minutes(unnest(range(longest_drain + 1))) AS minute_start
+    FROM (SELECT minute_start, count(*) OVER () // {LIVE_FILES_PER_MINUTE} AS longest_drain FROM files)),
 minutes AS (
-    SELECT minute_start, count(*) AS files, CAST(sum(lines) AS BIGINT) AS lines, CAST(sum(bytes) AS BIGINT) AS bytes
-    FROM files GROUP BY minute_start),
+    SELECT minute_start, count(lines) AS files, CAST(coalesce(sum(lines), 0) AS BIGINT) AS lines,
+           CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes
+    FROM spine LEFT JOIN files USING (minute_start) GROUP BY minute_start),
 stretches AS (
     SELECT now.*, sum(past.files) OVER (PARTITION BY now.minute_start ORDER BY past.minute_start DESC)
            - {LIVE_FILES_PER_MINUTE} * (date_diff('minute', past.minute_start, now.minute_start) + 1) AS excess
-    FROM minutes now JOIN minutes past ON past.minute_start <= now.minute_start)
-SELECT minute_start, files, lines, bytes, CAST(greatest(max(excess), 0) AS BIGINT) AS waiting_files
-FROM stretches GROUP BY ALL
+    FROM minutes now JOIN minutes past ON past.minute_start <= now.minute_start),
+backlog AS (
+    SELECT minute_start, files, lines, bytes, CAST(greatest(max(excess), 0) AS BIGINT) AS waiting_files
+    FROM stretches GROUP BY ALL)
+SELECT * FROM backlog QUALIFY files > 0 OR lag(waiting_files) OVER (ORDER BY minute_start) > 0
 """
 
 
