@@ -89,7 +89,7 @@ _RECORDS = _option("--records", required=True, help="Parquet table of log record
 _OUT = _option("--out", required=True, help="folder to write")
 _RESULT = _option("--out", help="write the result to this new folder instead of printing its first rows")
 _ALLOWANCE = _option("--allowance-seconds", type=int, default=ALLOWANCE_SECONDS, help="how long a minute stays open")
-_AHEAD = _option("--max-ahead-seconds", type=int, help="keep events dated further ahead out of the windows")
+_AHEAD = _option("--max-ahead-seconds", type=int, help="keep events dated further after their file out of the windows")
 _REPEAT = _option("--repeat-seconds", type=float, help="run again after this pause, until interrupted")
 _ONCE = _option("--once", action="store_true", help="take the files that have arrived, then end")
 _THRESHOLD = _option("--error-threshold", type=float, default=spikes.ERROR_THRESHOLD, help="error rate that alerts")
@@ -124,6 +124,7 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     _option("--checkpoint", required=True, help="folder for the checkpoints of all outputs"),
     _option("--quarantine", help="table of rejected lines (default: beside the event table)"),
     _option("--metrics", help="also keep the live metrics in this table"),
+    _option("--ledger", help="also count each intake's rejected, counted, late and future-dated lines in this folder"),
     _THRESHOLD,
     _ALLOWANCE,
     _AHEAD,
@@ -141,6 +142,7 @@ def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
         args.checkpoint,
         quarantine=args.quarantine,
         metrics_table=args.metrics,
+        ledger=args.ledger,
         threshold=args.error_threshold,
         allowance_seconds=args.allowance_seconds,
         max_ahead_seconds=args.max_ahead_seconds,

@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from spikewatch.operators.json_lines import decode_lines, events_from_lines
+from spikewatch.operators.enrich import accepted
+from spikewatch.operators.json_lines import decode_lines, events_from_lines, screen_lines
 from spikewatch.operators.lateness import ALLOWANCE_SECONDS
 from spikewatch.operators.spikes import ERROR_THRESHOLD
 from spikewatch.schemas import PROFILE_SCHEMA
@@ -53,7 +54,7 @@ def start_watch(spark: SparkSession, settings: WatchSettings) -> StreamingQuery:
     Files(spark).make_folder(settings.input_dir)
     lines = stream_lines(spark, settings.input_dir, settings.files_per_intake)
     events = events_from_lines(lines)
-    timely = watermarked(events, settings.allowance_seconds, settings.max_ahead_seconds)
+    timely = watermarked(accepted(screen_lines(lines)), settings.allowance_seconds, settings.max_ahead_seconds)
     target = {"table": settings.table, "checkpoint": settings.checkpoint, "every": settings.every}
     match settings.output:
         case "closed-windows":

@@ -43,6 +43,7 @@ def _with_event_time(source: str) -> str:
 STORED = _enriched(f"(SELECT * REPLACE ({utc('event_time')}) FROM stored_events)")
 RECORDS = _with_event_time(f"(SELECT * REPLACE ({utc('received_at')}) FROM log_records)")
 RECORD_EVENTS = f"(SELECT * FROM {RECORDS} WHERE event_time IS NOT NULL AND service_name <> '')"
+MISDATED = _with_event_time(f"(SELECT * REPLACE ({utc('received_at')}) FROM misdated_records)")
 ALERTS = f"""(
     SELECT * REPLACE ({utc("window_start")}, {utc("window_end")}, {utc("detected_at")}) FROM alert_history)"""
 

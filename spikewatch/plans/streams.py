@@ -5,14 +5,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from spikewatch.operators.enrich import events_from_records
+from spikewatch.operators.enrich import events_from_records, screen_records
 from spikewatch.plans import sql_parts as sql
 from spikewatch.schemas import EVENT_IDENTITY
 from spikewatch.scratch import new_workspace
 from spikewatch.sources.archive import Archive
 from spikewatch.sources.event_table import read_events
 from spikewatch.sources.tables import read_alerts, read_table
-from spikewatch.streaming import alerts, hosts, ingest, metrics
+from spikewatch.streaming import alerts, hosts, ingest, ledger, metrics
 from spikewatch.streaming.control import supervise, watermarked
 from spikewatch.streaming.replay import replay_record_deliveries
 
@@ -182,3 +182,33 @@ SELECT batch_id, service_name, log_level, host, event_time, {sql.WINDOW_END},
        date_trunc('millisecond', mark) - INTERVAL 1 MINUTE AS cutoff
 FROM {sql.DELIVERED_EVENTS} WHERE late
 """
+
+
+def stream_future_dated_events(spark: SparkSession, data_dir: str, max_ahead_seconds: int = 60) -> DataFrame:
+    """Each minute's counted, late and future-dated events, when those of wrong clocks may not close a minute."""
+    workspace = new_workspace(spark, "stream")
+
+    def start(records: DataFrame) -> StreamingQuery:
+        folders = f"{workspace}/ledger", f"{workspace}/checkpoint"
+        limits = {"max_ahead_seconds": max_ahead_seconds, "arrival": "received_at"}
+        return ledger.start_ledger(screen_records(records), *folders, every=0, **limits)
+
+    replay_record_deliveries(Archive(spark, data_dir).misdated_records(), start)
+    return ledger.read_ledger_minutes(spark, f"{workspace}/ledger").drop("late_errors", "avg_resp_ms")
+
+
+STREAM_FUTURE_DATED_EVENTS_SQL = f"""
+WITH arrivals AS (
+    SELECT *, date_trunc('hour', received_at) AS delivery, event_time > received_at + INTERVAL 60 SECOND AS future
+    FROM {sql.MISDATED} WHERE event_time IS NOT NULL AND service_name <> ''),
+deliveries AS (SELECT delivery, max(event_time) AS newest FROM arrivals WHERE NOT future GROUP BY delivery),
+fates AS (
+    SELECT *, CASE WHEN future THEN 'future' WHEN window_start + INTERVAL 2 MINUTE <= (
+        SELECT max(newest) FROM deliveries WHERE deliveries.delivery < arrivals.delivery) THEN 'late'
+        ELSE 'counted' END AS fate
+    FROM arrivals)
+SELECT window_start, service_name, count(*) FILTER (fate = 'counted') AS counted_events,
+       count(*) FILTER (fate = 'counted' AND is_error = 1) AS counted_errors,
+       count(*) FILTER (fate = 'late') AS late_events, count(*) FILTER (future) AS future_events
+FROM fates GROUP BY window_start, service_name
+"""

@@ -30,6 +30,10 @@ class Archive:
         """``log_records``: fresh, typed records as producers handed them over."""
         return self._read("log_records", RECORD_SCHEMA)
 
+    def misdated_records(self) -> DataFrame:
+        """``misdated_records``: a feed like ``log_records`` in which some clocks are far ahead."""
+        return self._read("misdated_records", RECORD_SCHEMA)
+
     def record_stream(self) -> DataFrame:
         """``log_records`` as a stream that delivers them all at once, without copying them."""
         # The braces make a pattern, since a plain path would have to be a folder. A pattern that

@@ -8,7 +8,7 @@ import threading
 import time
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,14 +20,17 @@ from spikewatch.sources.event_table import WRITE_SETTINGS
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-# Windowed state is a row per key and open window, and each of its partitions writes files in every batch.
-MAX_STATE_PARTITIONS = 32
+# The session setting for the partitions of windowed state, each of which writes files in every batch. By
+# default there are as many as shuffle partitions. A checkpoint keeps the number that it began with.
+STATE_PARTITIONS_SETTING = "spark.spikewatch.statePartitions"
 
 _STREAM_SETTINGS = WRITE_SETTINGS | {
     # A batch is cached for moments, and compressing it would cost as much as parsing it.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # A backlog holds many minutes. They should still be aggregated by hashing, not by sorting every event.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Otherwise late events meet the mark of one batch earlier, and their fate depends on pauses between intakes.
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
 }
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _POLL_SECONDS = 0.05
@@ -41,11 +44,14 @@ def watermarked(
     """Close each window once an event ``allowance_seconds`` past its end has been seen.
 
     One event dated next year would so make all others late. With ``max_ahead_seconds``, events
-    further ahead of the clock than that are left out.
+    that are :func:`dated_ahead` are left out. The intake ledger counts both kinds.
     """
-    if max_ahead_seconds is not None:
-        events = events.where(F.col("event_time") <= add_seconds(F.current_timestamp(), max_ahead_seconds))
-    return events.withWatermark("event_time", f"{allowance_seconds} seconds")
+    return events.where(~dated_ahead(max_ahead_seconds)).withWatermark("event_time", f"{allowance_seconds} seconds")
+
+
+def dated_ahead(max_ahead_seconds: int | None, arrival: str = "landed_at") -> Column:
+    """Whether an event is dated more than ``max_ahead_seconds`` after its ``arrival``; never, without a limit."""
+    return F.lit(False) if max_ahead_seconds is None else F.col("event_time") > add_seconds(arrival, max_ahead_seconds)
 
 
 def start_stateless(
@@ -59,8 +65,9 @@ def start_windowed(
     windows: DataFrame, name: str, sink: str | BatchHandler, checkpoint: str, every: float | None, mode: str = "append"
 ) -> StreamingQuery:
     """Send a windowed aggregate to ``sink``: each row once it has closed, or in ``update`` mode as it changes."""
-    partitions = min(int(windows.sparkSession.conf.get(_SHUFFLE_PARTITIONS)), MAX_STATE_PARTITIONS)
-    settings = _STREAM_SETTINGS | {_SHUFFLE_PARTITIONS: str(partitions)}
+    conf = windows.sparkSession.conf
+    partitions = conf.get(STATE_PARTITIONS_SETTING, None) or conf.get(_SHUFFLE_PARTITIONS)
+    settings = _STREAM_SETTINGS | {_SHUFFLE_PARTITIONS: partitions}
     return _start(windows, name, sink, checkpoint, every, mode, settings)
 
 

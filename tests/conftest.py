@@ -16,7 +16,9 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
-    """The folder that holds the sample archives sf0.001, sf0.01 and sf0.1."""
+    """The folder that holds the sample archives sf0.001, sf0.01 and sf0.1. Without it, its tests are skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -23,6 +23,7 @@ SCHEMAS = {
         "response_time_ms double, status_code int, host string"
     ),
     "log_records": RECORD_SCHEMA,
+    "misdated_records": RECORD_SCHEMA,
     "log_lines": LINE_SCHEMA,
     "alert_history": ALERT_SCHEMA,
     "service_profiles": PROFILE_SCHEMA,
@@ -195,11 +196,13 @@ def hostile_tables(seed: int = 7) -> dict[str, list[dict]]:
         {"service_name": "mail-spooler", "mean_ms": math.nan, "ok_codes": [404]},
         {"service_name": "retired", "mean_ms": 5.0, "ok_codes": [200]},
     ]
+    ahead = [record(event(at(evening, seconds)), at(evening)) for seconds in (60, 60.000001, 4000, 1e9)]
     tables = {
         "stored_events": history + history[:40],
         "log_records": records + records[:40],
         "log_lines": lines,
         "alert_history": alerts + alerts[:5],
         "service_profiles": profiles,
+        "misdated_records": records + ahead,
     }
     return {name: dice.sample(rows, len(rows)) for name, rows in tables.items()}

@@ -3,6 +3,7 @@
 import io
 import itertools
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spikewatch.session import build_session
 
-TABLES = ("stored_events", "log_records", "log_lines", "alert_history", "service_profiles")
+TABLES = ("stored_events", "log_records", "misdated_records", "log_lines", "alert_history", "service_profiles")
 
 _DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER"}
 
@@ -34,6 +35,7 @@ def start_session(shared_folder: Path) -> SparkSession:
             # Every test compiles new code and runs it on few rows, which the optimizing compiler only slows.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.checkpoint.dir": str(shared_folder),
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -76,6 +78,24 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def scans_of(spark: SparkSession, folder: str) -> Iterator[list[str]]:
+    """The columns that each query of the block takes from ``folder``, or from a cache of it. Filled at the end."""
+    store, scans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = store.executionsList()
+        return [listed.apply(index) for index in range(listed.size())]
+
+    first = max((execution.executionId() for execution in executions()), default=-1) + 1
+    yield scans
+    scan = rf"Scan parquet \n(?:.+\n)*?Location: .*{re.escape(Path(folder).name)}.*\n(?:.+\n)*?ReadSchema: (.*)"
+    for execution in executions():
+        if execution.executionId() >= first and (found := re.search(scan, execution.physicalPlanDescription())):
+            scans.append(found[1])
+
+
 def data_files(folder: Path) -> set[Path]:
     """The files under ``folder`` that a reader sees, relative to it."""
     files = (path.relative_to(folder) for path in folder.rglob("*") if path.is_file())

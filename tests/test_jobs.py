@@ -15,11 +15,12 @@ from spikewatch.jobs.dashboard import refresh_dashboard
 from spikewatch.jobs.hourly import HourlyReport
 from spikewatch.jobs.repair import backfill_alerts, merge_records, quarantine_lines
 from spikewatch.jobs.report import ANOMALIES, HOURLY_TREND, NOISY_HOSTS, SERVICE_SUMMARY, run_report
+from spikewatch.operators.summaries import service_summary
 from spikewatch.schemas import ALERT_COLUMNS
 from spikewatch.sources.event_table import append_events, read_events
 from spikewatch.sources.tables import read_alerts
 from tests.samples import alert, at, event, events_frame, line, log_file, record, table
-from tests.support import bag_of, data_files, failing, rows_of
+from tests.support import bag_of, data_files, failing, rows_of, scans_of
 
 DAY = 24 * 60
 
@@ -43,7 +44,9 @@ def names_in(folder) -> set[str]:
 
 def test_the_report_writes_four_folders_and_a_rerun_replaces_them(spark, event_table, tmp_path, capsys):
     reports = tmp_path / "reports"
-    assert run_report(spark, event_table, str(reports)) == len(TRAFFIC)
+    with scans_of(spark, event_table) as scans:
+        assert run_report(spark, event_table, str(reports)) == len(TRAFFIC)
+    assert len(scans) == 3
     assert names_in(reports) == {SERVICE_SUMMARY, NOISY_HOSTS, HOURLY_TREND, ANOMALIES}
     assert [len(data_files(reports / name)) for name in (SERVICE_SUMMARY, NOISY_HOSTS, HOURLY_TREND)] == [1, 1, 1]
     summary = spark.read.parquet(f"{reports}/{SERVICE_SUMMARY}")
@@ -68,6 +71,30 @@ def test_the_report_writes_nothing_for_no_events_or_the_folder_none(spark, event
     assert "|search " in capsys.readouterr().out and not write.called
 
 
+def test_the_service_summary_takes_one_scan(spark, event_table):
+    with scans_of(spark, event_table) as scans:
+        service_summary(read_events(spark, event_table)).collect()
+    assert len(scans) == 1
+
+
+def test_a_refresh_for_one_date_opens_no_file_of_another_but_lists_its_services(spark, tmp_path):
+    events = tmp_path / "two-days"
+    append_events(events_frame(spark, [*TRAFFIC, event(at(DAY), "tomorrow")]), str(events))
+    for path in (events / "date=2025-03-11").rglob("*.parquet"):
+        path.write_bytes(b"made-up damage that fails any read")
+    with scans_of(spark, f"{events}/date=2025-03-10") as scans:
+        refresh_dashboard(spark, str(events), f"{tmp_path}/alerts", f"{tmp_path}/out", last_date=at().date())
+    assert len(set(scans)) == 3
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/service_list")) == [("search", 1), ("shop", 2), ("tomorrow", 3)]
+
+
+def test_storing_a_later_hours_latency_summary_keeps_the_earlier_hours(spark, tmp_path):
+    for start, count in ((0, 90), (60, 5), (60, 10)):
+        hourly.store_latency_summaries(events_frame(spark, [event(at(start))] * count), str(tmp_path))
+    stored = hourly.read_latency_summaries(spark, str(tmp_path))
+    assert sorted(rows_of(stored, "hour_start", "bands.copies")) == [(at(0), [90]), (at(60), [10])]
+
+
 def test_each_dashboard_refresh_replaces_all_tables(spark, event_table, tmp_path):
     def panel(name: str, *columns: str) -> list[tuple]:
         return rows_of(spark.read.parquet(f"{tmp_path}/out/{name}"), *columns)

@@ -1,5 +1,6 @@
 """Every named query that SQL can state gives the rows, names and types of its DuckDB statement."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -20,7 +21,7 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPyt
 
 
 @pytest.mark.parametrize("name", sql_statements())
-def test_query_matches_its_statement(spark, sample_archive, hostile_archive, empty_archive, subtests, name):
+def test_query_matches_its_statement(spark, hostile_archive, empty_archive, request, subtests, name):
     def check(data_dir: str) -> None:
         result = named_queries()[name](spark.newSession(), data_dir)
         assert_matches_sql(result, sql_statements()[name], data_dir, ordered=name in LISTED_IN_ORDER)
@@ -28,7 +29,9 @@ def test_query_matches_its_statement(spark, sample_archive, hostile_archive, emp
         assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
     # Small queries mostly wait for Spark to plan them, so the archives are taken side by side.
-    archives = {"sample": sample_archive, "hostile": hostile_archive, "empty": empty_archive}
+    archives = {"hostile": hostile_archive, "empty": empty_archive}
+    if "TEST_DATA_DIR" in os.environ:
+        archives["sample"] = request.getfixturevalue("sample_archive")
     with ThreadPoolExecutor() as pool:
         checks = {label: pool.submit(check, data_dir) for label, data_dir in archives.items()}
     for label, outcome in checks.items():

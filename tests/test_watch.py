@@ -1,13 +1,15 @@
 """The further streaming outputs, each stopped and resumed between deliveries of made-up log files."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
 from spikewatch.jobs.training import train_model
 from spikewatch.jobs.watch import WatchSettings, start_watch
+from spikewatch.session import CLUSTER_DEFAULTS, overridden
 from spikewatch.sources.event_table import read_events
-from spikewatch.streaming.control import MAX_STATE_PARTITIONS, supervise
+from spikewatch.streaming.control import STATE_PARTITIONS_SETTING, supervise
 from spikewatch.streaming.hosts import read_silences
 from spikewatch.streaming.sinks import CarriedTable
 from tests.samples import at, deliver, event, events_frame, line, minute, write_archive
@@ -43,19 +45,28 @@ def test_a_minute_is_written_once_when_an_event_a_minute_past_its_end_arrives(wa
     assert written("window_start", "window_end", "events", "avg_resp_ms") == [(at(0), at(1), 2, 15.0)]
 
 
+def test_a_restart_resumes_from_the_state_store_that_clusters_use(spark, watch, written, settings):
+    with overridden(spark, CLUSTER_DEFAULTS | {STATE_PARTITIONS_SETTING: "2"}):
+        watch("closed-windows", [event(at(0), ms=10.0)])
+        watch("closed-windows", [event(at(0), ms=20.0), event(at(2))])
+    assert written("window_start", "events", "avg_resp_ms") == [(at(0), 2, 15.0)]
+    assert any(Path(settings.checkpoint).rglob("*.changelog"))
+
+
 def test_an_event_counts_in_five_rolling_windows(watch, written):
     watch("rolling-metrics", [event(at(0, 30), level="ERROR"), event(at(20))])
     assert written("window_start", "window_end") == [(at(number), at(number + 5)) for number in range(-4, 1)]
 
 
-def test_state_takes_few_partitions_and_the_session_keeps_its_settings(spark, settings):
+@pytest.mark.parametrize("setting, partitions", [("spark.sql.shuffle.partitions", 33), (STATE_PARTITIONS_SETTING, 3)])
+def test_state_partitions_follow_a_setting_and_the_session_keeps_its_own(spark, settings, setting, partitions):
     session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", 4000)
+    session.conf.set(setting, partitions)
     before = session.conf.getAll
     deliver(settings.input_dir, [event()])
     query = start_watch(session, replace(settings, output="closed-windows"))
     supervise(query)
-    assert query.lastProgress.stateOperators[0].numShufflePartitions == MAX_STATE_PARTITIONS
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == partitions
     assert session.conf.getAll == before
 
 
