@@ -1,8 +1,8 @@
 """Finding and removing the passages that a corpus shares with a benchmark.
 
 The benchmark's word windows are broadcast as a hash set. Every window of every document is looked up
-where the document lies, and a hit counts once its words are verified. Only hits are shuffled, and only
-DataFrame functions are used.
+where the document lies, and a hit counts once its words are verified. Only hits and word counts are
+shuffled, and only DataFrame functions are used.
 """
 
 import string
@@ -48,20 +48,11 @@ def find_contamination(
         widths, size = distinct.agg(
             F.collect_set("width"), F.sum(F.octet_length("words") + _ENTRY_OVERHEAD_BYTES)
         ).first()
-        sets = (size or 0) // broadcast_bytes + 1
-        scanned = _document_windows(documents, sorted(widths) or [window])
+        sets, widths = (size or 0) // broadcast_bytes + 1, sorted(widths) or [window]
         parts = (distinct.where(F.pmod(F.xxhash64("words"), sets) == part) for part in range(sets))
-        hits = reduce(DataFrame.union, (stored(_verified_hits(scanned, part), "benchmark-hits") for part in parts))
+        hits = reduce(DataFrame.union, (stored(_scan(documents, part, widths), "benchmark-hits") for part in parts))
         findings = stored(_per_document(hits, windows), "contamination")
-    return with_findings(
-        documents.withColumn("n_words", F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("long")),
-        findings,
-        lambda found: {
-            "hit_words": F.coalesce(found["hit_words"], F.array()),
-            "item_ids": F.coalesce(found["item_ids"], F.array()),
-            "contaminated": found.isNotNull(),
-        },
-    )
+    return with_findings(documents, findings, lambda found: {name: found[name] for name in findings.columns[1:]})
 
 
 def drop_contaminated(findings: DataFrame) -> DataFrame:
@@ -82,60 +73,73 @@ def cut_contaminated_spans(findings: DataFrame) -> DataFrame:
 
 
 def _words() -> Column:
-    lowered = F.translate(text_or_empty(), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
+    return F.regexp_extract_all(text_or_empty(), F.lit(_WORD), 0)
+
+
+def _normalised(words: Column) -> Column:
+    return F.translate(F.array_join(words, " "), string.ascii_uppercase, string.ascii_lowercase)
+
+
+def _word_hashes(words: Column | str) -> Column:
+    """Folding all case is far quicker than folding only A-Z. What it confuses, verification tells apart."""
+    return F.transform(words, lambda word: F.xxhash64(F.lower(word)))
+
+
+def _window_hash(start: Column, widths: list[int]) -> Column:
+    """The hash of ``width`` of the row's word ``hashes``, spelt out for each width so that it is compiled."""
+    by_width = {width: F.xxhash64(*(F.get("hashes", start + skip) for skip in range(width))) for width in widths}
+    return F.coalesce(*(F.when(F.col("width") == width, value) for width, value in by_width.items()))
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """``item_id``, ``width`` and the space-joined ``words`` of each window."""
+    """``item_id``, ``width`` and the normalised ``words`` of each window."""
     items = benchmark.select("item_id", _words().alias("item")).where(F.size("item") > 0)
     width = F.least(F.size("item"), F.lit(window))
     starts = F.sequence(F.lit(1), F.size("item") - width + 1)
-    windows = F.transform(starts, lambda start: F.array_join(F.slice("item", start, width), " "))
+    windows = F.transform(starts, lambda start: _normalised(F.slice("item", start, width)))
     return items.select("item_id", width.alias("width"), F.explode(windows).alias("words")).distinct()
 
 
-def _document_windows(documents: DataFrame, widths: list[int]) -> DataFrame:
-    """``row_key``, ``start``, ``width`` and the space-joined ``seen`` words, for every start and width.
+def _scan(documents: DataFrame, windows: DataFrame, widths: list[int]) -> DataFrame:
+    """``row_key``, ``n_words``, ``start``, ``width`` and ``words`` of each occurrence of one of ``windows``.
 
-    Documents are first cut into overlapping stretches, so that no row carries a long text once per word.
+    So that its words are counted, every document also gets rows for its start, with null ``words`` unless they hit.
     """
+    hashed = windows.withColumn("hashes", _word_hashes(F.split("words", " ")))
+    hash_set = hashed.groupBy(_window_hash(F.lit(0), widths).alias("hash")).agg(F.collect_set("words").alias("known"))
+
+    # Cut into overlapping stretches first, a long text is not carried along once for each of its words.
     stretches = F.transform(
         F.sequence(F.lit(0), F.size("all"), F.lit(_STRETCH_WORDS)),
         lambda start: F.slice("all", start + 1, _STRETCH_WORDS + max(widths) - 1),
     )
     place = F.col("place")
+    seen = _normalised(F.slice("stretch", place + 1, F.col("width")))
+    verified = (place + F.col("width") <= F.size("stretch")) & F.array_contains("known", seen)
     return (
         documents.select(row_key().alias("row_key"), _words().alias("all"))
-        .select("row_key", F.posexplode(stretches).alias("stretch_number", "stretch"))
-        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(_STRETCH_WORDS - 1))))
+        .select("row_key", F.size("all").alias("n_words"), F.posexplode(stretches).alias("number", "stretch"))
+        .withColumn("hashes", _word_hashes("stretch"))
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.least(F.size("stretch"), F.lit(_STRETCH_WORDS - 1)))))
         .withColumn("width", F.explode(F.lit(widths)))
-        .where(place + F.col("width") <= F.size("stretch"))
-        .select(
-            "row_key",
-            (F.col("stretch_number") * _STRETCH_WORDS + place).alias("start"),
-            "width",
-            F.concat_ws(" ", F.slice("stretch", place + 1, F.col("width"))).alias("seen"),
-        )
+        .withColumns({"start": F.col("number") * _STRETCH_WORDS + place, "hash": _window_hash(place, widths)})
+        .join(F.broadcast(hash_set), "hash", "left")
+        .where(F.col("known").isNotNull() | (F.col("start") == 0))
+        .select("row_key", "n_words", "start", "width", F.when(verified, seen).alias("words"))
     )
 
 
-def _verified_hits(scanned: DataFrame, windows: DataFrame) -> DataFrame:
-    hash_set = windows.groupBy(F.xxhash64("words").alias("hash")).agg(F.collect_set("words").alias("candidates"))
-    hits = scanned.join(F.broadcast(hash_set), F.xxhash64("seen") == F.col("hash"))
-    verified = hits.where(F.array_contains("candidates", F.col("seen")))
-    return verified.select("row_key", "start", "width", F.col("seen").alias("words"))
-
-
 def _per_document(hits: DataFrame, windows: DataFrame) -> DataFrame:
-    covered = F.explode(F.sequence("start", F.col("start") + F.col("width") - 1))
-    places = hits.select("row_key", covered.alias("place"))
+    covered = F.when(F.col("words").isNotNull(), F.sequence("start", F.col("start") + F.col("width") - 1))
+    places = hits.select("row_key", "n_words", F.explode_outer(covered).alias("place"))
     items = hits.select("row_key", "words").distinct().join(windows, "words").select("row_key", "item_id")
     return (
         places.unionByName(items, allowMissingColumns=True)
         .groupBy("row_key")
         .agg(
+            F.max("n_words").cast("long").alias("n_words"),
             F.sort_array(F.collect_set("place")).alias("hit_words"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+            (F.count("place") > 0).alias("contaminated"),
         )
     )
