@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spikewatch.llm.arrays import counting_up, offsets_of
 from spikewatch.llm.components import connected_components, spanning_links
 from spikewatch.llm.rows import content_hash, long_array, row_key, unused_name
 from spikewatch.llm.staging import stored
@@ -86,45 +87,42 @@ def hamming_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, seg
     """Links (left, right) that connect any two of the distinct ``fingerprints`` within ``max_distance``.
 
     The result is the same for any number of ``segments``; the work is least near 64 / log2(fingerprints),
-    so take 2 for billions. A crowded bucket is split into tiles that different tasks probe, and each task
+    so take 2 for billions. A crowded bucket is split into tiles that meet in different tasks, and each task
     returns a spanning forest of what it verifies, not all pairs.
     """
     if max_distance < 0 or not 1 <= segments <= BITS:
         raise ValueError("max_distance must not be negative, and segments must be from 1 to 64")
-    searches = [
-        F.struct(F.lit(number).alias("segment"), F.lit(mask).cast("long").alias("mask"), long_array(ball).alias("ball"))
-        for number, (mask, ball) in enumerate(segment_balls(max_distance, segments))
-    ]
+    masks, balls = zip(*segment_balls(max_distance, segments))
     bucket = ["segment", "key"]
-    entries = fingerprints.select("fingerprint", F.inline(F.array(*searches)))
+    entries = fingerprints.select("fingerprint", F.posexplode(long_array(masks)).alias("segment", "mask"))
     entries = entries.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    tiles = F.ceil(F.count("*") / TILE_FINGERPRINTS).alias("tiles")
-    buckets = stored(entries.groupBy(*bucket).agg(tiles), "buckets")
-    tables = (
-        entries.join(buckets, bucket)
-        .groupBy(*bucket, F.pmod(F.xxhash64("fingerprint"), F.col("tiles")).alias("tile"))
-        .agg(F.collect_list("fingerprint").alias("members"))
+    sizes = entries.groupBy(*bucket).agg(F.ceil(F.count("*") / TILE_FINGERPRINTS).alias("tiles"))
+    tables = stored(
+        join_null_safe(entries, sizes, bucket)
+        .groupBy(*bucket, "tiles", F.pmod(F.xxhash64("fingerprint"), F.col("tiles")).alias("tile"))
+        .agg(F.collect_list("fingerprint").alias("members")),
+        "hamming-tables",
     )
-    probed = F.col("key").bitwiseXOR(F.col("flip"))
-    probes = (
-        entries.select("fingerprint", *bucket, F.explode("ball").alias("flip"))
-        # Links are mutual, so of two neighbouring buckets only the lower probes the other.
-        .where(probed >= F.col("key"))
-        .select("fingerprint", "segment", probed.alias("key"))
-        .join(buckets, bucket)
-        .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+
+    flips = F.explode(F.array(*map(long_array, balls))[F.col("segment")])
+    probed, at_home = F.col("key").bitwiseXOR(F.col("flip")), F.col("flip") == 0
+    matches = (
+        tables.withColumn("flip", flips)
+        # Links are mutual, so of two buckets, or two tiles of a bucket, only the lower probes the other.
+        .where((probed > F.col("key")) | (at_home & (F.size("members") * F.col("tiles") > 1)))
+        .withColumns({"key": probed, "first_tile": F.when(at_home, F.col("tile")).otherwise(0)})
+        .select(*bucket, "first_tile", F.col("members").alias("probes"))
+        .join(tables.where(F.col("tile") == 0).select(*bucket, "tiles"), bucket)
+        .withColumn("tile", F.explode(F.sequence("first_tile", F.col("tiles") - 1)))
+        .join(tables, [*bucket, "tile"])
     )
-    matches = probes.join(tables, [*bucket, "tile"]).where(F.col("members") != F.array("fingerprint"))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            forests = [
-                spanning_links(_within(batch.slice(start, _PROBES_AT_ONCE), max_distance))
-                for start in range(0, len(batch), _PROBES_AT_ONCE)
-            ]
+            forests = [spanning_links(pairs) for pairs in _within(batch, max_distance)]
             yield pa.record_batch(list(spanning_links(np.hstack(forests))), ["left", "right"])
 
-    return matches.select("fingerprint", "members").mapInArrow(verify, "left long, right long")
+    return matches.select("probes", "members").mapInArrow(verify, "left long, right long")
 
 
 def segment_balls(max_distance: int, segments: int) -> list[tuple[int, list[int]]]:
@@ -146,12 +144,17 @@ def _signed(bits: int) -> int:
     return bits - (bits >> (BITS - 1) << BITS)
 
 
-def _within(matches: pa.RecordBatch, max_distance: int) -> np.ndarray:
-    """The pairs of a probe and a member whose whole fingerprints are close enough, as two rows."""
-    members = matches["members"].flatten().to_numpy()
-    probes = np.repeat(matches["fingerprint"].to_numpy(), matches["members"].value_lengths().to_numpy())
-    close = np.bitwise_count((probes ^ members).view(np.uint64)) <= max_distance
-    return np.stack([probes[close], members[close]])
+def _within(matches: pa.RecordBatch, max_distance: int) -> Iterator[np.ndarray]:
+    """The pairs of a probe and a member whose whole fingerprints are close enough, as two rows, some at a time."""
+    probes, members = (column.flatten().to_numpy() for column in matches.columns)
+    probe_counts, member_counts = (column.value_lengths().to_numpy() for column in matches.columns)
+    firsts, counts = offsets_of(member_counts)[:-1].repeat(probe_counts), member_counts.repeat(probe_counts)
+    for start in range(0, len(probes), _PROBES_AT_ONCE):
+        part = slice(start, start + _PROBES_AT_ONCE)
+        left = probes[part].repeat(counts[part])
+        right = members[firsts[part].repeat(counts[part]) + counting_up(counts[part])]
+        close = np.bitwise_count((left ^ right).view(np.uint64)) <= max_distance
+        yield np.stack([left[close], right[close]])
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
