@@ -13,6 +13,9 @@ from spikewatch.sources.files import Files
 _PREFIX = "intake_"
 _OPEN, _COMMITTED = "open", "committed"
 
+# A reader that lists the markers while one is being renamed must still find a recent commit.
+_KEPT_MARKERS = 2
+
 
 class Attempt(NamedTuple):
     """One try at writing a micro-batch. The names of all its files start with ``stem``, which sorts by batch."""
@@ -43,26 +46,20 @@ class Intakes:
 
     def state(self) -> tuple[dict[str, int], list[Attempt]]:
         """The last committed batch of each query, and the attempts that have not committed."""
-        last, unfinished = {}, []
-        for name in sorted(self._files.names(self._folder)):
-            stem, _, status = name.removeprefix(_PREFIX).partition(".")
-            query_id, batch_id, number = stem.split("_")
-            if status == _COMMITTED:
-                last[query_id] = int(batch_id)
-            else:
-                unfinished.append(Attempt(query_id, int(batch_id), int(number)))
-        return last, unfinished
+        committed, unfinished = self._attempts()
+        return {attempt.query_id: attempt.batch_id for attempt in committed}, unfinished
 
     def open(self, attempt: Attempt) -> None:
-        self._files.touch(self._marker(attempt, _OPEN))
+        """Set the marker of ``attempt``. One that later commits vouch for is reused, so that markers stay few."""
+        earlier = [each for each in self._attempts()[0] if each.query_id == attempt.query_id]
+        if len(earlier) > _KEPT_MARKERS:
+            self._files.rename(self._marker(earlier[0], _COMMITTED), self._marker(attempt, _OPEN))
+        else:
+            self._files.touch(self._marker(attempt, _OPEN))
 
     def commit(self, attempt: Attempt) -> None:
         self._files.rename(self._marker(attempt, _OPEN), self._marker(attempt, _COMMITTED))
 
-    def forget(self, own_attempt: Attempt) -> None:
-        """Delete a marker that the caller committed in this run, once a later one vouches for it."""
-        self._files.discard(self._marker(own_attempt, _COMMITTED))
-
     def committed(self, scan: Callable[[], DataFrame]) -> DataFrame:
         """The rows of ``scan()`` that were committed before it listed its files. Other files are not opened."""
         last, unfinished = self.state()
@@ -73,5 +70,14 @@ class Intakes:
         finished = [~name.startswith(attempt.stem) for attempt in unfinished]
         return rows.where(reduce(and_, finished, reduce(or_, vouched, ~name.startswith(_PREFIX))))
 
+    def _attempts(self) -> tuple[list[Attempt], list[Attempt]]:
+        """The attempts that are marked as committed and as open, each in order."""
+        attempts = {_COMMITTED: [], _OPEN: []}
+        for name in sorted(self._files.names(self._folder)):
+            stem, _, status = name.removeprefix(_PREFIX).partition(".")
+            query_id, batch_id, number = stem.split("_")
+            attempts[status].append(Attempt(query_id, int(batch_id), int(number)))
+        return attempts[_COMMITTED], attempts[_OPEN]
+
     def _marker(self, attempt: Attempt, status: str) -> str:
         return f"{self._folder}/{attempt.stem}.{status}"
