@@ -1,6 +1,7 @@
 """Token ids from a ``tokenizers`` file, for many texts at a time."""
 
 import json
+import re
 import string
 
 import numpy as np
@@ -15,6 +16,13 @@ REMEMBERED_WORDS = 1 << 20
 # First bytes, in UTF-8, of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
+# A run of Latin or Cyrillic letters, with or without a space before it.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+")
+
+# A byte-level vocabulary spells each byte as its Latin-1 character, and the invisible ones from U+0100 on.
+_INVISIBLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_STAND_INS = [256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte for byte in range(256)]
+
 _BYTES = np.arange(256)
 _IS_LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
 _IS_SOLID = (_BYTES > ord(" ")) & ~np.isin(_BYTES, _WIDE_SPACE_LEADS)
@@ -32,6 +40,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         settings = json.loads(definition)
         splitter = settings["pre_tokenizer"] or {}
         self._by_words = (
@@ -60,11 +69,17 @@ class Encoder:
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
         known = len(self._words)
         merged = pa.concat_arrays([self._words, distinct]).dictionary_encode()
-        encode, unseen = self._tokenizer.encode, merged.dictionary[known:].to_numpy(zero_copy_only=False)
-        fresh = [encode(word, add_special_tokens=False).ids for word in unseen]
+        fresh = list(map(self._encode_word, merged.dictionary[known:].to_numpy(zero_copy_only=False)))
         self._words, self._ids = merged.dictionary, pa.concat_arrays([self._ids, pa.array(fresh, self._ids.type)])
         return self._ids.take(merged.indices[known:])
 
+    def _encode_word(self, word: str) -> list[int]:
+        """A plain word needs no further splitting, so it goes straight to the tokenizer's model."""
+        if self._by_words and _PLAIN_WORD.fullmatch(word):
+            spelt = word.encode().decode("latin-1").translate(_STAND_INS)
+            return [token.id for token in self._model.tokenize(spelt)]
+        return self._tokenizer.encode(word, add_special_tokens=False).ids
+
     def _word_edges(self, texts: pa.Array, laid_out: Texts) -> np.ndarray:
         """Cut after a run of ASCII letters, before the space that leads a word, and around such a line feed."""
         data = laid_out.data
