@@ -20,41 +20,45 @@ _BYTE_VALUES = 256
 
 @dataclass(frozen=True)
 class Transform:
-    """One shard. For each suffix in sorted order: where it starts, and the symbol before it."""
+    """One shard, sorted by bucket and then by suffix: where each starts, its bucket, and the symbol before it."""
 
     starts: np.ndarray
+    buckets: np.ndarray
     preceding: np.ndarray
 
     @classmethod
-    def of(cls, symbols: np.ndarray) -> "Transform":
-        starts = _sorted_suffixes(symbols)
-        return cls(starts, symbols[starts - 1])
+    def of(cls, symbols: np.ndarray, buckets: np.ndarray) -> "Transform":
+        """``buckets`` has an ascending number for each symbol, and changes only after a terminator."""
+        starts = _sorted_suffixes(symbols, buckets)
+        return cls(starts, buckets, symbols[starts - 1])
 
 
-def repeated_runs(strings: Texts, copies: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(string, start, end) of the bytes covered by each run of windows that occur twice or more.
+def repeated_runs(
+    strings: Texts, buckets: np.ndarray, copies: np.ndarray, window: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(string, start, end) of the bytes covered by each run of windows that occur twice or more in their bucket.
 
-    String ``i`` counts as ``copies[i]`` strings. Neighbours go to different shards: given similar strings
-    side by side, each shard is quick to sort, and it is the merge that meets the long matches.
+    String ``i`` counts as ``copies[i]`` strings. Equal ``buckets`` must be neighbours. Neighbours go to
+    different shards, so each shard is quick to sort, and it is the merge that meets the long matches.
     """
     shard_count = min(len(strings), len(strings.data) // SHARD_BYTES + 2)
     symbols = np.insert(strings.data.astype(np.uint16) + 1, strings.offsets[1:], TERMINATOR)
+    buckets = np.cumsum(changes(buckets)).astype(np.min_scalar_type(len(strings)))
     sizes = strings.lengths + 1
     bounds = offsets_of(sizes)
     shards, positions = [], []
     for shard in range(shard_count):
         own = sizes[shard::shard_count]
         places = np.repeat(bounds[shard:-1:shard_count], own) + counting_up(own)
-        shards.append(Transform.of(symbols[places]))
+        shards.append(Transform.of(symbols[places], np.repeat(buckets[shard::shard_count], own)))
         positions.append(places[shards[-1].starts])
 
     interleave, common = merge(shards, window)
-    suffixes = np.concatenate(positions)[interleave]
-    interval = np.cumsum(common < window)
-    occurrences = np.bincount(interval, np.repeat(copies, sizes)[suffixes])
-    repeated = np.zeros(len(symbols), bool)
-    repeated[suffixes] = occurrences[interval] >= 2
-    repeated &= np.arange(len(symbols)) + window < np.repeat(bounds[1:], sizes)
+    in_interval = np.flatnonzero(common == window)
+    repeated = np.repeat(copies > 1, sizes)
+    repeated[np.concatenate(positions)[interleave[np.append(in_interval - 1, in_interval)]]] = True
+    whole_windows = np.maximum(sizes - window, 0)
+    repeated &= np.repeat(np.tile([True, False], len(sizes)), np.ravel([whole_windows, sizes - whole_windows], "F"))
 
     first, beyond = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
     owner = np.searchsorted(bounds, first, "right") - 1
@@ -62,59 +66,62 @@ def repeated_runs(strings: Texts, copies: np.ndarray, window: int) -> tuple[np.n
 
 
 def merge(shards: Sequence[Transform], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Order the rows of all shards by their first ``depth`` symbols, from the transforms alone.
+    """Order the rows of all shards by bucket and by their first ``depth`` symbols, from the transforms alone.
 
     Returns the interleave, as row numbers that run through the shards, and the length of each row's
-    common prefix with the one before it, up to ``depth``.
+    common prefix with the one before it in its bucket, up to ``depth``.
 
-    Rows that agree in ``h`` symbols form a block. When a block splits, so do the blocks of its rows
-    extended to the left by one symbol, and in the same order. Each pass therefore follows only the rows
-    of the blocks that have just split, and no two suffixes are ever compared.
+    Rows that agree in ``h`` symbols form a block of the interleave, named by the place where it ends.
+    When a block splits, so do the blocks of its rows extended to the left by one symbol, in the same order.
+    Its last part keeps the name. Each pass therefore follows only the rows that have just split off,
+    which keeps periodic text cheap, and no two suffixes are ever compared.
     """
-    preceding = np.concatenate([shard.preceding for shard in shards])
-    extended = np.empty(len(preceding), np.int32)
-    for shard, base in zip(shards, offsets_of([len(shard.preceding) for shard in shards])):
-        extended[base + np.argsort(shard.preceding, kind="stable")] = base + np.arange(len(shard.preceding))
-
-    by_symbol = np.argsort(preceding, kind="stable")
-    interleave, leading = extended[by_symbol], preceding[by_symbol]
-    opens = changes(leading) | (leading == TERMINATOR)
-    common = np.where(opens, 0, depth).astype(np.int32)
-    steps = np.arange(len(preceding), dtype=np.int32)
-    rows, blocks = interleave.copy(), np.maximum.accumulate(steps * opens)
-    block_of = np.empty_like(blocks)
-    block_of[rows] = blocks
+    preceding, buckets = map(np.concatenate, zip(*((shard.preceding, shard.buckets) for shard in shards)))
+    bases = offsets_of([len(shard.starts) for shard in shards])
+    sources = np.concatenate([base + np.lexsort([each.preceding, each.buckets]) for each, base in zip(shards, bases)])
+    extended = np.empty_like(sources)
+    extended[sources] = np.arange(len(sources))
+
+    by_symbol = np.lexsort([preceding, buckets])
+    rows, leading = extended[by_symbol], preceding[by_symbol]
+    opens = changes(leading) | changes(buckets[by_symbol]) | (leading == TERMINATOR)
+    common, bounds = ~opens * np.int32(depth), np.flatnonzero(np.append(opens, True)).astype(np.int32)
+    blocks = bounds[1:].repeat(np.diff(bounds))
+    block_of, start_of = np.empty_like(blocks), np.empty(len(rows) + 1, np.int32)
+    block_of[rows], start_of[bounds[1:]] = blocks, bounds[:-1]
 
     for matched in range(1, depth):
-        symbols = preceding.take(rows)
-        by_symbol = np.argsort(symbols, kind="stable")[np.count_nonzero(symbols == TERMINATOR) :]
-        rows, parents = extended.take(rows).take(by_symbol), blocks.take(by_symbol)
-        blocks = block_of.take(rows)
-        opens = changes(blocks)
-        splits = changes(parents) & ~opens
-        if not splits.any():
+        symbols = preceding[rows]
+        by_symbol = symbols.argsort(kind="stable")[len(rows) - np.count_nonzero(symbols) :]
+        if not len(by_symbol):
             break
-        firsts = np.flatnonzero(opens)
-        sizes = np.diff(firsts, append=len(rows))
-        places = steps[: len(rows)] + np.repeat(blocks[firsts] - firsts, sizes)
-        active = np.flatnonzero(np.repeat(np.logical_or.reduceat(splits, firsts), sizes))
-        common[places[splits]] = matched
-        rows, places = rows.take(active), places.take(active)
-        blocks = np.maximum.accumulate(places * (opens | splits).take(active))
-        interleave[places], block_of[rows] = rows, blocks
-    return interleave, common
-
-
-def _sorted_suffixes(symbols: np.ndarray) -> np.ndarray:
-    """The suffix array by prefix doubling, which sorts again only the suffixes that still tie."""
+        rows = extended[rows][by_symbol]
+        wholes = block_of[rows]
+        opens = changes(wholes)
+        firsts = np.flatnonzero(opens | changes(blocks[by_symbol]))
+        wholes, sizes = wholes[firsts].astype(np.intp), np.append(firsts[1:], len(rows)) - firsts
+        starts = start_of[wholes] + firsts - np.maximum.accumulate(firsts * opens[firsts])
+        ends = starts + sizes
+        start_of[wholes] = ends
+        start_of[ends] = starts
+        split_off = ends != wholes
+        rows, ends = rows[split_off.repeat(sizes)], ends[split_off]
+        common[ends] = matched
+        block_of[rows] = blocks = ends.astype(np.int32).repeat(sizes[split_off])
+    return np.argsort(block_of), common
+
+
+def _sorted_suffixes(symbols: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+    """The suffix array of each bucket, by prefix doubling, which sorts again only the suffixes that still tie."""
     ends = np.flatnonzero(symbols == TERMINATOR)
     bits = (len(ends) + _BYTE_VALUES).bit_length()
-    reach = 63 // bits
+    reach = (63 - int(buckets[-1]).bit_length()) // bits
     padded = np.concatenate([symbols.astype(np.int64) + len(ends), np.zeros(reach, np.int64)])
     padded[ends] = np.arange(len(ends))
-    keys = np.zeros(len(symbols), np.int64)
+    keys = buckets.astype(np.int64)
     for skip in range(reach):
-        keys = keys << bits | padded[skip : skip + len(symbols)]
+        keys <<= bits
+        keys |= padded[skip : skip + len(symbols)]
 
     order, rank = np.empty_like(keys), np.empty_like(keys)
     places = suffixes = np.arange(len(symbols))

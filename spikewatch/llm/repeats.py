@@ -90,7 +90,8 @@ def _segments(rows: pa.RecordBatch, hashes: RollingHash, window: int, choices: i
     opens = changes(least)
     opens[texts.offsets[texts.offsets < len(opens)]] = True
     starts = np.flatnonzero(opens)
-    counts = np.minimum(np.append(starts[1:], len(opens)), texts.offsets[texts.owners(starts) + 1] - window + 1) - starts
+    beyond_text = texts.offsets[texts.owners(starts) + 1] - window + 1
+    counts = np.minimum(np.append(starts[1:], len(opens)), beyond_text) - starts
 
     # Periodic text keeps one anchor for long. Cut short, its segments are copies of each other.
     parts = -(-np.maximum(counts, 0) // choices)
@@ -137,7 +138,8 @@ def _distinct_segments(texts: DataFrame, places: DataFrame) -> DataFrame:
 
 def _merge_blocks(batches: Iterator[pa.RecordBatch], window: int, block_bytes: int) -> Iterator[pa.RecordBatch]:
     for block in _whole_anchors(batches, block_bytes):
-        rows, starts, ends = bwt.repeated_runs(Texts.of(block["text"]), block["copies"].to_numpy(), window)
+        anchors, copies = block["anchor"].to_numpy(), block["copies"].to_numpy()
+        rows, starts, ends = bwt.repeated_runs(Texts.of(block["text"]), anchors, copies, window)
         bounds = {"start": starts.astype(np.int32), "end": ends.astype(np.int32)}
         yield pa.record_batch({"owner": block["owner"].take(rows), **bounds})
 

@@ -20,7 +20,8 @@ _STRINGS = st.lists(st.text("ab\0", max_size=30), min_size=1, max_size=5)
 @settings(deadline=None)
 @given(_STRINGS, st.integers(1, 40))
 def test_merged_transforms_give_the_suffix_order_and_the_common_prefixes(strings, depth):
-    shards = [bwt.Transform.of(np.array([*(ord(letter) + 1 for letter in text), 0], np.uint16)) for text in strings]
+    symbols = [np.array([*(ord(letter) + 1 for letter in text), bwt.TERMINATOR], np.uint16) for text in strings]
+    shards = [bwt.Transform.of(each, np.zeros_like(each)) for each in symbols]
     suffixes = [text[start:][:depth] for text, shard in zip(strings, shards) for start in shard.starts]
     interleave, common = bwt.merge(shards, depth)
     merged = [suffixes[row] for row in interleave]
@@ -29,11 +30,13 @@ def test_merged_transforms_give_the_suffix_order_and_the_common_prefixes(strings
 
 
 @settings(deadline=None)
-@given(_STRINGS, st.integers(1, 8))
-def test_a_block_yields_just_the_bytes_of_repeated_windows(strings, window):
-    copies = np.array([2] + [1] * (len(strings) - 1))
-    runs = zip(*bwt.repeated_runs(Texts.of(pa.array(strings)), copies, window))
-    expected = brute_force.without_repeats([*strings, strings[0]], window)[:-1]
+@given(_STRINGS, _STRINGS, st.integers(1, 8))
+def test_a_block_yields_just_the_bytes_of_windows_that_repeat_in_their_bucket(first, second, window):
+    buckets = np.repeat([7, 3], [len(first), len(second)])
+    copies = np.append(np.ones(len(buckets) - 1), 2)
+    runs = zip(*bwt.repeated_runs(Texts.of(pa.array(first + second)), buckets, copies, window))
+    expected = brute_force.without_repeats(first, window)
+    expected += brute_force.without_repeats(second + second[-1:], window)[:-1]
     assert {(row, byte) for row, start, end in runs for byte in range(start, end)} == {
         (row, byte) for row, (spans, _) in enumerate(expected) for span in spans for byte in range(*span)
     }
