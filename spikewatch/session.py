@@ -6,6 +6,8 @@ from contextlib import contextmanager
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -46,15 +48,25 @@ def build_session(app_name: str = "spikewatch", settings: dict[str, str] | None
     # A SparkConf sees what spark-submit passed only once the JVM is attached.
     SparkContext._ensure_initialized(conf=SparkConf().setAll(given))
     conf = SparkConf().setAppName(app_name).setAll(given)
-    single_machine = conf.get("spark.master", "local").split("[")[0] == "local"
+    single_machine = _is_single_machine(conf.get("spark.master", "local"))
     for key, value in (DEFAULTS | (SINGLE_MACHINE_DEFAULTS if single_machine else CLUSTER_DEFAULTS)).items():
         conf.setIfMissing(key, value)
     spark = SparkSession.builder.config(conf=conf).getOrCreate()
-    if single_machine and not conf.contains("spark.sql.shuffle.partitions"):
-        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    spark.conf.set(SHUFFLE_PARTITIONS_SETTING, shuffle_partitions(spark))
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number that the session sets. If it sets none, a single machine is best served by one per core."""
+    if spark.conf.get(SHUFFLE_PARTITIONS_SETTING, None) is None and _is_single_machine(spark.sparkContext.master):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
+
+
+def _is_single_machine(master: str) -> bool:
+    return master.split("[")[0] == "local"
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` for the length of a block, and then give the session its own back."""

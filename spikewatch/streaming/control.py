@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spikewatch.functions.time import add_seconds
 from spikewatch.operators.lateness import ALLOWANCE_SECONDS
 from spikewatch.scratch import cached
-from spikewatch.session import overridden
+from spikewatch.session import SHUFFLE_PARTITIONS_SETTING, overridden, shuffle_partitions
 from spikewatch.sources.event_table import WRITE_SETTINGS
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -32,7 +32,6 @@ _STREAM_SETTINGS = WRITE_SETTINGS | {
     # Otherwise late events meet the mark of one batch earlier, and their fate depends on pauses between intakes.
     "spark.sql.streaming.statefulOperator.allowMultiple": "false",
 }
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _POLL_SECONDS = 0.05
 
 _starting = threading.Lock()
@@ -65,9 +64,9 @@ def start_windowed(
     windows: DataFrame, name: str, sink: str | BatchHandler, checkpoint: str, every: float | None, mode: str = "append"
 ) -> StreamingQuery:
     """Send a windowed aggregate to ``sink``: each row once it has closed, or in ``update`` mode as it changes."""
-    conf = windows.sparkSession.conf
-    partitions = conf.get(STATE_PARTITIONS_SETTING, None) or conf.get(_SHUFFLE_PARTITIONS)
-    settings = _STREAM_SETTINGS | {_SHUFFLE_PARTITIONS: partitions}
+    spark = windows.sparkSession
+    partitions = spark.conf.get(STATE_PARTITIONS_SETTING, None) or shuffle_partitions(spark)
+    settings = _STREAM_SETTINGS | {SHUFFLE_PARTITIONS_SETTING: str(partitions)}
     return _start(windows, name, sink, checkpoint, every, mode, settings)
 
 
