@@ -68,7 +68,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     keys = table.select("length", "doc_id", "piece", content_hash(table.drop(key)).alias("content"), key)
     ranked, _ = numbered(keys, [F.col(name) for name in keys.columns], "number")
     places = ranked.select(key, _place_of(F.col("number"), patterns).alias("place")).select(key, "place.*")
-    return table.join(places, key).drop(key)
+    # The places grow with the corpus, and compress so well that Spark would take them for small enough to broadcast.
+    return table.join(places.hint("merge"), key).drop(key)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
