@@ -1,7 +1,7 @@
 """Sparse vectors of hashed n-grams, for the text classifiers."""
 
 import string
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -111,7 +111,7 @@ def letter_ngrams(column: pa.Array, bits: int) -> Iterator[SparseRows]:
         yield SparseRows.counted(np.concatenate([each.take(telling) for each in cells]), len(texts), bits)
 
 
-def per_text(parts: Iterator[SparseRows], measure: Callable[[SparseRows], np.ndarray]) -> np.ndarray:
+def per_text(parts: Iterable[SparseRows], measure: Callable[[SparseRows], np.ndarray]) -> np.ndarray:
     """``measure`` of each slice of a batch, end to end."""
     return np.concatenate([measure(part) for part in parts])
 

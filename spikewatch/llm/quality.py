@@ -6,6 +6,7 @@ turns its margin into a probability (Platt, 1999).
 """
 
 from dataclasses import dataclass, replace
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ MAX_TRAINING_ROWS = 8_000
 MAX_TRAINING_BYTES = 24 << 20
 MIN_SCORE = 0.3
 
+_TEXTS_AT_ONCE = 64
 _FOLDS = 3
 _MAX_EPOCHS = 50
 _TOLERANCE = 0.1
@@ -80,28 +82,31 @@ def fit(
     sample = bounded_sample(examples.select("text", "quality"), max_rows, max_bytes).toArrow()
     if not len(sample):
         return QualityModel(*np.zeros((2, 1 << FEATURE_BITS), np.float32), bias=0.0)
-    sample = sample.sort_by([("draw", "ascending"), ("quality", "ascending")])
-    ngrams = SparseRows.stacked(list(token_ngrams(sample["text"].combine_chunks(), FEATURE_BITS)))
-    good = sample["quality"].to_numpy() == 1
+    order = np.argsort(sample["draw"].to_numpy())
+    lots = np.array_split(order, -(-len(order) // _TEXTS_AT_ONCE))
+    texts = (pa.array([sample["text"][row] for row in rows]) for rows in lots)
+    ngrams = [part for column in texts for part in token_ngrams(column, FEATURE_BITS)]
+    good = sample["quality"].to_numpy()[order] == 1
 
     # Margins on a model's own examples are too wide, so the sigmoid is fitted to those of held-out folds.
     folds, margins = np.arange(len(good)) % _FOLDS, np.zeros(len(good))
-    for fold in range(_FOLDS):
-        margins[folds == fold] = _fit_margin(ngrams, good, folds != fold, cost).margins(ngrams)[folds == fold]
+    for held_out in (folds == fold for fold in range(_FOLDS)):
+        margins[held_out] = per_text(ngrams, _fit_margin(ngrams, good, ~held_out, cost).margins)[held_out]
     slope, shift = _fit_sigmoid(margins, good)
     return replace(_fit_margin(ngrams, good, np.ones_like(good), cost), slope=slope, shift=shift)
 
 
-def log_count_ratios(ngrams: SparseRows, good: np.ndarray, bad: np.ndarray) -> np.ndarray:
-    """For each n-gram, the log of its smoothed share among the ``good`` rows over that among the ``bad``.
+def log_count_ratios(ngrams: list[SparseRows], good: np.ndarray, used: np.ndarray) -> np.ndarray:
+    """For each n-gram, the log of its smoothed share among the ``used`` rows that are ``good`` over the others'.
 
     One that neither has says nothing, and gets zero.
     """
-    present = (ngrams.columns[np.repeat(rows, ngrams.sizes)] for rows in (good, bad))
-    counts = [np.bincount(columns, minlength=1 << FEATURE_BITS) for columns in present]
-    seen = counts[0] + counts[1] > 0
-    in_good, in_bad = ((count + 1) / (count.sum() + seen.sum() + 1) for count in counts)
-    return (np.log(in_good / in_bad) * seen).astype(np.float32)
+    counts = np.zeros((2, 1 << FEATURE_BITS), np.float32)
+    for (columns, _), is_good in compress(zip((row for part in ngrams for row in part.rows()), good), used):
+        counts[int(is_good), columns] += 1
+    seen = counts.any(axis=0)
+    in_bad, in_good = ((count + 1) / float(count.sum() + seen.sum() + 1) for count in counts)
+    return np.log(in_good / in_bad) * seen
 
 
 def dual_coordinate_descent(
@@ -130,9 +135,9 @@ def dual_coordinate_descent(
     return weights, bias
 
 
-def _fit_margin(ngrams: SparseRows, good: np.ndarray, used: np.ndarray, cost: float) -> QualityModel:
-    ratios = log_count_ratios(ngrams, good & used, ~good & used)
-    examples = [row for row, use in zip(ngrams.normalised(ratios[ngrams.columns]).rows(), used) if use]
+def _fit_margin(ngrams: list[SparseRows], good: np.ndarray, used: np.ndarray, cost: float) -> QualityModel:
+    ratios = log_count_ratios(ngrams, good, used)
+    examples = list(compress((row for part in ngrams for row in part.normalised(ratios[part.columns]).rows()), used))
     signs = np.where(good[used], 1, -1).tolist()
     return QualityModel(ratios, *dual_coordinate_descent(examples, signs, len(ratios), cost))
 

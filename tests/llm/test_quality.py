@@ -47,7 +47,7 @@ def test_log_count_ratios_of_a_worked_example():
     ngrams = SparseRows(np.array([0, 2, 3, 5]), np.array([0, 1, 0, 1, 2]), np.ones(5))
     good = np.array([True, True, False])
     expected = np.log([(3 / 7) / (1 / 6), (2 / 7) / (2 / 6), (1 / 7) / (2 / 6), 1])
-    assert quality.log_count_ratios(ngrams, good, ~good)[:4] == pytest.approx(expected, abs=1e-6)
+    assert quality.log_count_ratios([ngrams], good, np.ones(3, bool))[:4] == pytest.approx(expected, abs=1e-6)
 
 
 def test_coordinate_descent_finds_the_widest_margin_unless_the_cost_bounds_it():
