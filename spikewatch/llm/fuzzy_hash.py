@@ -27,7 +27,8 @@ def fingerprint(text: Column) -> Column:
     """The fingerprint of a whole text's UTF-8 bytes. Null and empty texts have ``3::``.
 
     The block size is the smallest of 3, 6, 12, ... that cuts the text into 64 chunks at most, so the
-    signature covers a text of any length evenly.
+    signature covers a text of any length evenly. A text that only repeats a short phrase has hardly any
+    cuts at that size, and so is like little but itself.
     """
 
     @F.arrow_udf("string")

@@ -49,13 +49,13 @@ class LanguageModel:
         """
         name = unused_name(documents, "nearest")
         nearest = F.col(name)
-        verdict = {
+        prediction = {
             "nearest_lang": nearest["lang"],
             "score": nearest["score"],
             "rejected": nearest["rejected"],
             "lang_pred": F.when(nearest["rejected"], UNDETERMINED).otherwise(nearest["lang"]),
         }
-        return documents.withColumn(name, self._nearest(_lettered_text())).withColumns(verdict).drop(name)
+        return documents.withColumn(name, self._nearest(_lettered_text())).withColumns(prediction).drop(name)
 
     def _nearest(self, text: Column) -> Column:
         names, radii = pa.array([*self.languages, UNDETERMINED]), np.append(self.radii, -1)
