@@ -15,9 +15,11 @@ from spikewatch.jobs.chain import run_chain
 from spikewatch.jobs.compaction import TARGET_FILE_BYTES, compact_event_table
 from spikewatch.jobs.dashboard import OFFERED_KS, refresh_dashboard
 from spikewatch.jobs.hourly import HourlyReport, read_latency_summaries, store_latency_summaries
+from spikewatch.jobs.log_archive import archive_logs
 from spikewatch.jobs.monitor import INGEST_SECONDS, METRICS_SECONDS, MonitorSettings, run_monitor
 from spikewatch.jobs.repair import backfill_alerts, merge_records, quarantine_lines
 from spikewatch.jobs.report import run_report
+from spikewatch.jobs.retention import read_history, summarize_expired
 from spikewatch.jobs.training import retrain_model, train_model
 from spikewatch.jobs.watch import OUTPUTS, WatchSettings, start_watch
 from spikewatch.operators import alert_history, hosts, latency, messages, spikes, summaries, trends
@@ -88,6 +90,8 @@ _ALERTS = _option("--alerts", "--alerts-out", required=True, help="alert table")
 _RECORDS = _option("--records", required=True, help="Parquet table of log records")
 _OUT = _option("--out", required=True, help="folder to write")
 _RESULT = _option("--out", help="write the result to this new folder instead of printing its first rows")
+_SUMMARY = _option("--summary", required=True, help="daily summary of the expired events")
+_PURGE_LIST = _option("--purge-list", required=True, help="new folder for the list of files that may be deleted")
 _ALLOWANCE = _option("--allowance-seconds", type=int, default=ALLOWANCE_SECONDS, help="how long a minute stays open")
 _AHEAD = _option("--max-ahead-seconds", type=int, help="keep events dated further after their file out of the windows")
 _REPEAT = _option("--repeat-seconds", type=float, help="run again after this pause, until interrupted")
@@ -246,6 +250,36 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{merged} files merged")
 
 
+@_command(
+    "expire",
+    _EVENTS,
+    _SUMMARY,
+    _option("--first-kept", required=True, type=date.fromisoformat, help="earlier UTC dates expire"),
+    _PURGE_LIST,
+)
+def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Summarize the event table's old dates, and list the URIs of the files that the summary replaces."""
+    summarize_expired(spark, args.events, args.summary, args.first_kept).write.text(args.purge_list)
+
+
+@_command("history", _EVENTS, _SUMMARY, _RESULT)
+def _history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give daily figures per service and host, over expired and kept dates alike."""
+    _deliver(read_history(spark, args.events, args.summary), args)
+
+
+@_command(
+    "archive-logs",
+    _INPUT,
+    _option("--archive", required=True, help="folder of the archive, outside the watched one"),
+    _option("--before", required=True, type=_instant, help="archive the files that landed earlier"),
+    _PURGE_LIST,
+)
+def _archive_logs(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Pack old log files into a verified archive, and list the names of those that it holds."""
+    archive_logs(spark, args.input_dir, args.archive, args.before).write.text(args.purge_list)
+
+
 @_command("merge", _RECORDS, _EVENTS, _option("--quarantine", required=True, help="table of rejected records"))
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the events of a replayed feed that the event table lacks."""

@@ -4,14 +4,21 @@ from collections.abc import Iterator
 from datetime import date
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spikewatch.operators.joins import join_lookup
 from spikewatch.schemas import EVENT_PARTITIONS, columns_of
 from spikewatch.scratch import checkpointed
 from spikewatch.session import overridden
-from spikewatch.sources.event_table import STORED_SCHEMA, WRITE_SETTINGS, list_files, read_stored
+from spikewatch.sources.event_table import (
+    STORED_SCHEMA,
+    WRITE_SETTINGS,
+    list_files,
+    name_in_table,
+    not_expired,
+    read_stored,
+)
 from spikewatch.sources.file_swap import FileSwap
 from spikewatch.sources.files import Files
 from spikewatch.sources.tables import require_plain_table
@@ -28,13 +35,13 @@ def compact_event_table(
 ) -> int:
     """Merge each partition's small files into files of about ``target_bytes``; return how many went.
 
-    Files of half the target or more are not read. The monitor may keep running, but only one
+    Expired dates and files of half the target or more are not read. The monitor may keep running, but only one
     compaction may work on a table at a time. See :class:`FileSwap` for what a stop leaves behind.
     """
     require_plain_table(spark, table)
     swap = FileSwap(Files(spark), table)
     swap.settle()
-    stored = read_stored(spark, table, first_date, last_date)
+    stored = read_stored(spark, table, first_date, last_date).where(not_expired(spark, table))
     if stored.isEmpty():
         return 0
 
@@ -50,18 +57,14 @@ def compact_event_table(
     _check_row_counts(plan, read_stored(spark, swap.incoming))
 
     def staying(folder: str) -> Iterator[str]:
-        present = list_files(spark, folder).select(_name_in_table("_metadata.file_path"))
-        return _unquoted(present.subtract(plan.select(_name_in_table("file_path"))))
+        present = list_files(spark, folder).select(name_in_table("_metadata.file_path"))
+        return _unquoted(present.subtract(plan.select(name_in_table("file_path"))))
 
-    partitions = plan.select(F.substring_index(_name_in_table("file_path"), "/", len(EVENT_PARTITIONS))).distinct()
+    partitions = plan.select(F.substring_index(name_in_table("file_path"), "/", len(EVENT_PARTITIONS))).distinct()
     swap.commit(_unquoted(partitions), staying)
     return file_count
 
 
-def _name_in_table(uri: str) -> Column:
-    return F.substring_index(uri, "/", -len(EVENT_PARTITIONS) - 1)
-
-
 def _unquoted(names: DataFrame) -> Iterator[str]:
     return (unquote(name) for (name,) in names.toLocalIterator())
 

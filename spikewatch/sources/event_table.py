@@ -26,6 +26,7 @@ STORED_SCHEMA = f"{EVENT_SCHEMA}, other_service_name string"
 # Escaping can triple a name, and file systems allow 255 bytes.
 _LONGEST_FOLDER_NAME = 80
 _DATE_FOLDER = "date="
+_EXPIRED_BEFORE = "_expired_before"
 
 # Spark's reader of whole files insists on its own columns.
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -82,6 +83,22 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.load(path, "binaryFile", f"{_BINARY_FILE_SCHEMA}, date date, service_name string")
 
 
+def name_in_table(uri: str) -> Column:
+    """The partition folders and the name in a file's ``uri``, which stay the same if the table moves."""
+    return F.substring_index(uri, "/", -len(EVENT_PARTITIONS) - 1)
+
+
+def mark_expired(spark: SparkSession, path: str, first_kept: date) -> None:
+    """Record that a summary knows the files of earlier dates by name, so that they must not be rewritten."""
+    Files(spark).touch(f"{path}/{_EXPIRED_BEFORE}/{first_kept}")
+
+
+def not_expired(spark: SparkSession, path: str) -> Column:
+    """Whether a row lies outside the dates that :func:`mark_expired` has recorded."""
+    first_kept = max(Files(spark).names(f"{path}/{_EXPIRED_BEFORE}"), default=None)
+    return F.col("date").isNull() | (F.col("date") >= date.fromisoformat(first_kept)) if first_kept else F.lit(True)
+
+
 def read_stored(
     spark: SparkSession,
     path: str,
