@@ -5,27 +5,38 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spikewatch.llm.staging import stored
-from spikewatch.session import overridden
+from spikewatch.llm.staging import stored, temporary
+
+_BANDS_PER_DOUBLING = 8
 
 
 def bounded_sample(rows: DataFrame, max_rows: int, max_bytes: int, per: Sequence[str] = ()) -> DataFrame:
     """Distinct ``rows``: for each value of ``per``, at most ``max_rows`` with at most ``max_bytes`` of ``text``.
 
     Rows are taken in the order of their hash, which is added as ``draw``, so the sample does not depend
-    on the layout of the input. Only hashes are ranked, and each task passes on only its lowest.
+    on the layout of the input. Only hashes are ranked, and of those little more than ``max_rows`` in a task.
+    The sample's hashes are broadcast, so the caller must bound the number of values of ``per``.
     """
     drawn = rows.withColumn("draw", F.xxhash64(*rows.columns))
     sizes = drawn.select(F.xxhash64(F.lit(0), *per).alias("stratum"), "draw", F.octet_length("text").alias("bytes"))
     in_order = Window.partitionBy("stratum").orderBy("draw")
-    lowest = (
-        sizes.where(F.col("bytes") <= max_bytes)
-        .distinct()
-        .withColumn("rank", F.row_number().over(in_order))
-        .where(F.col("rank") <= max_rows)
-        .withColumn("bytes", F.sum("bytes").over(in_order))
-        .where(F.col("bytes") <= max_bytes)
-    )
-    with overridden(rows.sparkSession, {"spark.sql.optimizer.windowGroupLimitThreshold": str(max_rows)}):
+    with temporary(sizes.where(F.col("bytes") <= max_bytes).distinct(), "all-draws") as distinct:
+        lowest = (
+            _lowest_bands(distinct, max_rows)
+            .withColumns({"rank": F.row_number().over(in_order), "total": F.sum("bytes").over(in_order)})
+            .where((F.col("rank") <= max_rows) & (F.col("total") <= max_bytes))
+        )
         draws = stored(lowest.select("draw"), "draws")
     return drawn.join(F.broadcast(draws), "draw", "left_semi").distinct()
+
+
+def _lowest_bands(draws: DataFrame, count: int) -> DataFrame:
+    """Each stratum's ``count`` lowest draws, and the others in the logarithmic band where those end.
+
+    Hashes are uniform, so that band adds about a tenth at most, however large the stratum.
+    """
+    above_least = F.shiftright("draw", 2) + (1 << 61)
+    banded = draws.withColumn("band", F.floor(F.log2(above_least + 1) * _BANDS_PER_DOUBLING))
+    below = F.sum("count").over(Window.partitionBy("stratum").orderBy("band")) - F.col("count")
+    bands = banded.groupBy("stratum", "band").count().withColumn("below", below).where(F.col("below") < count)
+    return banded.join(F.broadcast(bands), ["stratum", "band"], "left_semi")
