@@ -19,7 +19,10 @@ from spikewatch.operators.joins import join_null_safe
 
 WILDCARD = "<*>"
 
-_TOKEN_WITH_DIGIT = r"(?<!\S)[^\s\d]*+\d\S*+"
+# Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese put no spaces between words. A mask ends at their
+# letters as it does at a space, or one digit would hide a whole line.
+_BOUNDARY = r"\s\u0E00-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF"
+_TOKEN_WITH_DIGIT = rf"(?<![^{_BOUNDARY}])[^{_BOUNDARY}\d]*+\d[^{_BOUNDARY}]*+"
 _IRREGULAR_SPACE = r"\s\s++|[\t\x0B\f\r]"
 
 
@@ -31,17 +34,20 @@ class TemplateRules:
     similarity: the least share of a line's tokens that stay as they are in its template.
     min_documents: the number of different texts from which a template recurs. Exact copies count once,
         so that a copied document is not mistaken for boilerplate.
-    min_literals: the fewest tokens other than wildcards in a recurring template. Shorter lines, such as
-        "Yes." or a row of numbers, recur by chance.
+    min_literals: the fewest tokens other than wildcards for which ``min_documents`` is enough.
+    chance_factor: how many times as many texts a shorter template needs, since a line such as "Yes." also
+        recurs by chance. Wildcards alone, as in a row of numbers, have no wording in common and are no template.
     """
 
     leading_tokens: int = 3
     similarity: float = 0.8
     min_documents: int = 5
     min_literals: int = 3
+    chance_factor: int = 4
 
     def __post_init__(self):
-        if self.leading_tokens < 0 or not 0 < self.similarity <= 1 or self.min_documents < 2 or self.min_literals < 1:
+        too_low = self.leading_tokens < 0 or self.min_documents < 2 or self.min_literals < 1 or self.chance_factor < 1
+        if too_low or not 0 < self.similarity <= 1:
             raise ValueError(f"Unusable rules: {self}")
 
 
@@ -97,11 +103,11 @@ def _recurring_lines(documents: DataFrame, rules: TemplateRules) -> DataFrame:
         lines = candidates.join(templates, "shape")
         first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash"))["text_hash"]
         recurring = (
-            lines.groupBy("template")
+            lines.groupBy("template", "needed")
             .agg(F.count_distinct("text_hash").alias("texts"), first.alias("first_text"))
-            .where(F.col("texts") >= rules.min_documents)
+            .where(F.col("texts") >= F.col("needed"))
         )
-        shapes = stored(join_null_safe(templates, recurring, ["template"]), "recurring-shapes")
+        shapes = stored(join_null_safe(templates, recurring, ["template", "needed"]), "recurring-shapes")
     return candidates.join(shapes, "shape")
 
 
@@ -118,7 +124,7 @@ def _parsed_lines(documents: DataFrame, rules: TemplateRules) -> DataFrame:
 
 
 def _templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The ``template`` of each distinct ``shape``, where it has enough literal tokens.
+    """The ``template`` of each distinct ``shape`` that keeps a literal token, and the texts ``needed`` to recur.
 
     A token's support is how often it stands at its position in the leaf. The best supported tokens of a
     line stay, up to the share ``similarity``, and so do all that tie with them.
@@ -139,9 +145,11 @@ def _templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     generalised = F.zip_with(
         tokens, "supports", lambda token, count: F.when(count >= F.col("least"), token).otherwise(WILDCARD)
     )
+    literals = F.size(F.array_remove("tokens", WILDCARD))
+    needed = F.when(literals >= rules.min_literals, 1).otherwise(rules.chance_factor) * rules.min_documents
     return (
         shapes.join(supports.withColumn("least", F.element_at(F.sort_array("supports", False), staying)), "shape_key")
         .select("shape", evaluated_once(generalised).alias("tokens"))
-        .where(F.size(F.array_remove("tokens", WILDCARD)) >= rules.min_literals)
-        .select("shape", F.array_join("tokens", " ").alias("template"))
+        .where(literals > 0)
+        .select("shape", F.array_join("tokens", " ").alias("template"), needed.alias("needed"))
     )

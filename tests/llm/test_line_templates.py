@@ -53,5 +53,12 @@ def test_the_first_text_and_its_copies_can_keep_their_lines(spark):
     assert {row.doc_id for row in rows if not row.dropped_lines} == {0, 77}
 
 
+def test_short_lines_go_once_they_are_too_frequent_for_chance(spark, unmerged):
+    frequent = "Advertisement\nRead more\nPage {0} of 20\n版权所有\n第{0}页，共20页"
+    staying = [f"{prose(number)}\n{number} 1.5 2024-01-02" + "\nYes." * bool(number) for number in range(20)]
+    table = documents(spark, [(number, f"{frequent.format(number)}\n{text}") for number, text in enumerate(staying)])
+    assert {row.doc_id: row.text for row in drop_recurring_lines(table).collect()} == dict(enumerate(staying))
+
+
 def test_no_documents_have_no_lines(spark):
     assert drop_recurring_lines(documents(spark, [])).collect() == []
