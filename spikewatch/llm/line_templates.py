@@ -4,7 +4,8 @@ Lines are parsed as a log parser would, with a tree of fixed depth (He et al., "
 with a digit are masked. The first level of the tree is the token count, and the next ones are the
 leading tokens. Within a leaf, each line's rarest fields are generalised to a wildcard, as far as the
 similarity allows. That takes the place of the parser's line-by-line merging, so the templates depend on
-no order, and a leaf is never gathered in one task. Only DataFrame functions are used.
+no order, and a leaf is never gathered in one task. The similarity leaves a short line little room to vary,
+so it also has a looser template, which needs more texts to recur. Only DataFrame functions are used.
 """
 
 from dataclasses import dataclass
@@ -25,18 +26,23 @@ _BOUNDARY = r"\s\u0E00-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF"
 _TOKEN_WITH_DIGIT = rf"(?<![^{_BOUNDARY}])[^{_BOUNDARY}\d]*+\d[^{_BOUNDARY}]*+"
 _IRREGULAR_SPACE = r"\s\s++|[\t\x0B\f\r]"
 
+# A loose template generalises up to two tokens, such as a first and a last name, as long as three stay.
+_LOOSE_VARYING, _LOOSE_STAYING = 2, 3
+
 
 @dataclass(frozen=True)
 class TemplateRules:
     """What makes a template, and when it recurs.
 
     leading_tokens: how many tokens choose the leaf, after the token count.
-    similarity: the least share of a line's tokens that stay as they are in its template.
+    similarity: the least share of a line's tokens that stay as they are in its strict template. At 1, there
+        is no loose one either.
     min_documents: the number of different texts from which a template recurs. Exact copies count once,
         so that a copied document is not mistaken for boilerplate.
     min_literals: the fewest tokens other than wildcards for which ``min_documents`` is enough.
     chance_factor: how many times as many texts a shorter template needs, since a line such as "Yes." also
         recurs by chance. Wildcards alone, as in a row of numbers, have no wording in common and are no template.
+        A loose template needs this factor too, and twice over if it is also short.
     """
 
     leading_tokens: int = 3
@@ -107,7 +113,13 @@ def _recurring_lines(documents: DataFrame, rules: TemplateRules) -> DataFrame:
             .agg(F.count_distinct("text_hash").alias("texts"), first.alias("first_text"))
             .where(F.col("texts") >= F.col("needed"))
         )
-        shapes = stored(join_null_safe(templates, recurring, ["template", "needed"]), "recurring-shapes")
+        # Where both templates of a shape recur, its lines belong to the one that more texts have.
+        widest = (
+            join_null_safe(templates, recurring, ["template", "needed"])
+            .groupBy("shape")
+            .agg(F.max(F.struct("texts", "template", "first_text")).alias("widest"))
+        )
+        shapes = stored(widest.select("shape", "widest.*"), "recurring-shapes")
     return candidates.join(shapes, "shape")
 
 
@@ -124,10 +136,11 @@ def _parsed_lines(documents: DataFrame, rules: TemplateRules) -> DataFrame:
 
 
 def _templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The ``template`` of each distinct ``shape`` that keeps a literal token, and the texts ``needed`` to recur.
+    """Each ``template`` with a literal token of each distinct ``shape``, and the texts ``needed`` for it to recur.
 
     A token's support is how often it stands at its position in the leaf. The best supported tokens of a
-    line stay, up to the share ``similarity``, and so do all that tie with them.
+    line stay, up to the share ``similarity``, and so do all that tie with them. A short line has a second
+    row, for the loose template in which fewer stay.
     """
     shapes = lines.groupBy("leaf", "shape").agg(F.count_distinct("text_hash").alias("texts"))
     shapes = stored(shapes.withColumn("shape_key", F.unhex(F.md5("shape"))), "shapes")
@@ -142,14 +155,22 @@ def _templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("position", "support")))["support"].alias("supports"))
     )
     staying = F.ceil(F.size("supports") * F.lit(rules.similarity).cast("decimal(7, 6)")).cast("int")
+    loosely = F.greatest(F.size("supports") - _LOOSE_VARYING, F.lit(_LOOSE_STAYING))
+    has_loose = (loosely < staying) & F.lit(rules.similarity < 1)
+    variants = supports.withColumn(
+        "staying", F.explode(F.when(has_loose, F.array(staying, loosely)).otherwise(F.array(staying)))
+    )
+    least = F.element_at(F.sort_array("supports", False), F.col("staying"))
     generalised = F.zip_with(
         tokens, "supports", lambda token, count: F.when(count >= F.col("least"), token).otherwise(WILDCARD)
     )
     literals = F.size(F.array_remove("tokens", WILDCARD))
-    needed = F.when(literals >= rules.min_literals, 1).otherwise(rules.chance_factor) * rules.min_documents
+    needed = F.lit(rules.min_documents).cast("long")
+    for likelier_by_chance in (literals < rules.min_literals, F.col("loose")):
+        needed *= F.when(likelier_by_chance, rules.chance_factor).otherwise(1)
     return (
-        shapes.join(supports.withColumn("least", F.element_at(F.sort_array("supports", False), staying)), "shape_key")
-        .select("shape", evaluated_once(generalised).alias("tokens"))
+        shapes.join(variants.withColumns({"least": least, "loose": F.col("staying") < staying}), "shape_key")
+        .select("shape", "loose", evaluated_once(generalised).alias("tokens"))
         .where(literals > 0)
         .select("shape", F.array_join("tokens", " ").alias("template"), needed.alias("needed"))
     )

@@ -1,6 +1,6 @@
 """Boilerplate removal, on made-up pages."""
 
-from spikewatch.llm.line_templates import drop_recurring_lines, recurring_templates
+from spikewatch.llm.line_templates import TemplateRules, drop_recurring_lines, recurring_templates
 from tests.llm.corpus import ODD_ROWS, assert_clashing_columns_kept, documents, in_any_order, prose
 
 AUTHORS = ["ann", "bob", "cy", "dee", "eve", "flo"]
@@ -60,5 +60,21 @@ def test_short_lines_go_once_they_are_too_frequent_for_chance(spark, unmerged):
     assert {row.doc_id: row.text for row in drop_recurring_lines(table).collect()} == dict(enumerate(staying))
 
 
+def test_short_lines_may_vary_in_a_further_word_where_many_texts_share_the_rest(spark, unmerged):
+    names = [(first, f"{last}son") for first in AUTHORS[:5] for last in AUTHORS[:4]]
+    credits = [f"This article was written by {first} {last}\nPhoto taken by {first}{last}" for first, last in names]
+    staying = [prose(number) + f"\nWe went to {prose(number, 2)}" * bool(number) for number in range(20)]
+    texts = [f"{credit}\nShare this page with friends\n{text}" for credit, text in zip(credits, staying)]
+    table = documents(spark, list(enumerate(texts)))
+    assert sorted(recurring_templates(table).collect()) == [
+        ("Photo taken by <*>", 20, 20),
+        ("Share this page with friends", 20, 20),
+        ("This article was written by <*> <*>", 20, 20),
+    ]
+    kept = {row.doc_id: row.text for row in drop_recurring_lines(table, keep_first=True).collect()}
+    assert kept == dict(enumerate([texts[0], *staying[1:]]))
+    assert recurring_templates(table, TemplateRules(similarity=1)).count() == 1
+
+
 def test_no_documents_have_no_lines(spark):
     assert drop_recurring_lines(documents(spark, [])).collect() == []
