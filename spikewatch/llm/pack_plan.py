@@ -24,8 +24,9 @@ def plan_patterns(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
 
     From the longest piece down, the gap it leaves is filled exactly by one, two or three available
     pieces, and by no more than it needs. Pieces that nothing completes go to best fit. Exact fills can
-    spend short pieces that are needed later, so the plan is dropped in the rare case that best fit alone
-    takes fewer sequences.
+    spend short pieces that the rest needs. Where that takes more sequences than best fit alone would, the
+    last fills give their pieces back to the rest. Bisection finds a fill that tips the count over, and all
+    before it stay.
     """
     if not all(length is not None and 0 < length <= capacity for length in counts):
         raise ValueError(f"Lengths must be from 1 to {capacity}")
@@ -33,7 +34,18 @@ def plan_patterns(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
     for longest in sorted(counts, reverse=True):
         while stock.counts[longest] and (lengths := next(stock.completions(longest), None)):
             exact.append(Pattern(lengths, stock.take(lengths)))
-    return min(exact + best_fit(stock.counts, capacity), best_fit(counts, capacity), key=sequence_count)
+
+    def keeping(fills: int) -> list[Pattern]:
+        rest = stock.counts.copy()
+        for lengths, repeats in exact[fills:]:
+            for length in lengths:
+                rest[length] += repeats
+        return exact[:fills] + best_fit(rest, capacity)
+
+    plan, limit = keeping(len(exact)), sequence_count(best_fit(counts, capacity))
+    if sequence_count(plan) <= limit:
+        return plan
+    return keeping(bisect_left(range(len(exact)), True, key=lambda fill: sequence_count(keeping(fill + 1)) > limit))
 
 
 def sequence_count(patterns: list[Pattern]) -> int:
