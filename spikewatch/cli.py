@@ -135,6 +135,7 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     _option("--trigger-seconds", type=float, default=INGEST_SECONDS, help="between intakes of the event table"),
     _option("--metrics-seconds", type=float, default=METRICS_SECONDS, help="between intakes of metrics and alerts"),
     _option("--files-per-intake", type=int, help="default: 20, or all with --once"),
+    _option("--spool", action="store_true", help="read each file once for all outputs; needs a new checkpoint"),
     _ONCE,
 )
 def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -154,6 +155,7 @@ def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
         metrics_seconds=args.metrics_seconds,
         files_per_intake=args.files_per_intake,
         once=args.once,
+        spool=args.spool,
     )
     print(settings)
     run_monitor(spark, settings)

@@ -44,3 +44,12 @@ def as_if_large(spark, monkeypatch):
     large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with overridden(spark, large):
         yield
+
+
+@pytest.fixture
+def untuned(spark):
+    """A session that lists and splits files as Spark does by default."""
+    session = spark.newSession()
+    session.conf.unset("spark.sql.files.openCostInBytes")
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", 32)
+    return session

@@ -96,6 +96,14 @@ def scans_of(spark: SparkSession, folder: str) -> Iterator[list[str]]:
             scans.append(found[1])
 
 
+def tasks_per_stage(spark: SparkSession, job_group: str) -> list[int]:
+    """The size of each stage of a job group. That of a stream is its run id."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(job_group) for stage in tracker.getJobInfo(job).stageIds]
+    return [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
+
+
 def data_files(folder: Path) -> set[Path]:
     """The files under ``folder`` that a reader sees, relative to it."""
     files = (path.relative_to(folder) for path in folder.rglob("*") if path.is_file())
