@@ -11,7 +11,7 @@ from spikewatch.operators.lateness import ALLOWANCE_SECONDS
 from spikewatch.operators.spikes import ERROR_THRESHOLD
 from spikewatch.schemas import PROFILE_SCHEMA
 from spikewatch.sources.files import Files
-from spikewatch.sources.log_files import stream_lines
+from spikewatch.sources.log_files import holds_only_small_files, stream_lines
 from spikewatch.streaming import alerts, hosts, ingest, metrics, scoring
 from spikewatch.streaming.control import watermarked
 
@@ -52,7 +52,8 @@ class WatchSettings:
 def start_watch(spark: SparkSession, settings: WatchSettings) -> StreamingQuery:
     """Start the chosen output. A rerun on the same checkpoint resumes it."""
     Files(spark).make_folder(settings.input_dir)
-    lines = stream_lines(spark, settings.input_dir, settings.files_per_intake)
+    small_files = settings.every is None and holds_only_small_files(spark, settings.input_dir)
+    lines = stream_lines(spark, settings.input_dir, settings.files_per_intake, small_files)
     events = events_from_lines(lines)
     timely = watermarked(accepted(screen_lines(lines)), settings.allowance_seconds, settings.max_ahead_seconds)
     target = {"table": settings.table, "checkpoint": settings.checkpoint, "every": settings.every}
