@@ -1,6 +1,7 @@
 """The named queries on the sample corpus: held-out accuracy, digests, and where Python runs."""
 
 import hashlib
+import random
 import zlib
 from unittest import mock
 
@@ -53,6 +54,18 @@ def test_benchmark_overlap_digests_the_items(run, corpus, sample_archive, withou
     ]
 
 
+def test_a_shared_passage_goes_from_400_bytes_on_however_many_words_it_has(spark, tmp_path):
+    # Made-up passages of 80 words each.
+    draw = random.Random(0)
+    short, long = (" ".join(draw.randbytes(2).hex() for _ in range(80)) + end for end in ("", "."))
+    texts = [f"<{short}>", f"[{short}]", f"<{long}>", f"[{long}]"]
+    pd.DataFrame({"doc_id": range(4), "text": texts}).to_parquet(tmp_path / "documents.parquet")
+    expected = [(401, 0, 0, texts[0]), (401, 0, 0, texts[1]), (402, 400, 1, "<>"), (402, 400, 1, "[]")]
+    assert sorted(queries.repeated_passages(spark, str(tmp_path)).collect()) == [
+        (doc_id, *counts, hashlib.sha256(kept.encode()).hexdigest()) for doc_id, (*counts, kept) in enumerate(expected)
+    ]
+
+
 def test_boilerplate_is_a_small_part_of_the_lines(run, corpus, without_python_tasks):
     cleaned = run(queries.boilerplate_lines)
     assert 0 < cleaned.n_dropped.sum() < 0.2 * cleaned.n_lines.sum()
